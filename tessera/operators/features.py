@@ -113,12 +113,17 @@ def trailing_features(
     days: int = 7,
 ) -> DataFrame:
     """Per row and signal over [ts - days, ts] of the same key: mean, sample
-    deviation (0 for one value) and value minus mean.
+    deviation (0 for one value); adds ``<s>__media`` and ``<s>__std``.
+
+    Window statistics are differences of running sums (count, sum, sum of
+    squares) taken at the row and just before the window start.  Running
+    frames from UNBOUNDED PRECEDING are evaluated incrementally, so the cost
+    is linear in the rows however many readings fall in seven days.
 
     A hot key is split by time: rows are grouped in ``days``-wide buckets,
     each bucket also receives the previous bucket's rows as context, and the
-    range window runs per (key, bucket).  No task holds more than two
-    buckets of one key, whatever the key's share of all rows.
+    windows run per (key, bucket).  No task holds more than two buckets of
+    one key, and the running sums never span more than two buckets.
     """
     width = days * 86400 * 1_000_000
     base = df.withColumn("__us", F.unix_micros(F.col(ts))).withColumn(
@@ -127,13 +132,24 @@ def trailing_features(
     own = base.withColumn("__own", F.lit(True))
     context = base.withColumn("__bucket", F.col("__bucket") + 1).withColumn("__own", F.lit(False))
     both = own.unionByName(context)
-    w = Window.partitionBy(key, "__bucket").orderBy("__us").rangeBetween(-width, 0)
+    ordered = Window.partitionBy(key, "__bucket").orderBy("__us")
+    upto = ordered.rangeBetween(Window.unboundedPreceding, 0)
+    before = ordered.rangeBetween(Window.unboundedPreceding, -width - 1)
     stats = {}
     for s in signals:
-        n = F.count(s).over(w)
-        mean = F.avg(s).over(w)
-        std = F.when(n == 1, F.lit(0.0)).otherwise(F.stddev_samp(s).over(w))
-        stats[f"{s}__media"] = mean
-        stats[f"{s}__std"] = std
+        x = F.col(s).cast("double")
+        one = F.when(x.isNotNull(), F.lit(1))
+
+        def window_sum(expr: Column) -> Column:
+            return F.coalesce(F.sum(expr).over(upto), F.lit(0)) - F.coalesce(F.sum(expr).over(before), F.lit(0))
+
+        n = window_sum(one)
+        total = window_sum(x)
+        squares = window_sum(x * x)
+        mean = total / n
+        var = (squares - total * total / n) / (n - 1)
+        stats[f"{s}__n"] = n
+        stats[f"{s}__media"] = F.when(n > 0, mean)
+        stats[f"{s}__std"] = F.when(n == 1, F.lit(0.0)).when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
     out = both.withColumns(stats).where(F.col("__own"))
-    return out.drop("__us", "__bucket", "__own")
+    return out.drop("__us", "__bucket", "__own", *[f"{s}__n" for s in signals])

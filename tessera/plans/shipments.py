@@ -98,7 +98,7 @@ def first_per_code(raw: DataFrame) -> DataFrame:
 
 def code_groups(raw: DataFrame) -> DataFrame:
     """Per folded transaction code: first line, landing rows and distinct lines."""
-    codes = raw.select(fold_text(null_missing("ID_Transacao")).alias("id_transacao"), "linha_origem")
+    codes = raw.select(fold_text("ID_Transacao").alias("id_transacao"), "linha_origem")
     return codes.groupBy("id_transacao").agg(
         F.min("linha_origem").alias("linha_origem"),
         F.count(F.lit(1)).alias("copias"),
@@ -280,11 +280,17 @@ def shipment_dedupe_first(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transaction_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Folded transaction codes that occur on more than one landing line."""
-    groups = code_groups(read_landing(spark, base_dir))
-    return groups.where((F.col("linhas_distintas") > 1) | F.col("id_transacao").isNull()).select(
-        "id_transacao", F.col("linhas_distintas").alias("ocorrencias"), "copias"
+    """Folded transaction codes held by two or more distinct landing rows."""
+    rows = read_landing(spark, base_dir).dropDuplicates(["linha_origem"])
+    codes = rows.select(fold_text("ID_Transacao").alias("id_transacao"), "linha_origem", "Status_Entrega")
+    status_values = F.countDistinct("Status_Entrega") + F.max(F.col("Status_Entrega").isNull().cast("long"))
+    groups = codes.groupBy("id_transacao").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.min("linha_origem").alias("primeira_linha"),
+        F.max("linha_origem").alias("ultima_linha"),
+        status_values.cast("long").alias("status_distintos"),
     )
+    return groups.where(F.col("linhas") >= 2)
 
 
 def freight_median_impute(spark: SparkSession, base_dir: str) -> DataFrame:

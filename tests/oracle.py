@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from datetime import datetime, timezone
 from decimal import Decimal
 
 import duckdb
@@ -22,6 +23,8 @@ def duckdb_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        return v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
