@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tessera.session import run_folder
 
 MAX_DEPTH = 30  # MLlib's deepest tree; stands for "grow as deep as allowed"
+ROWS_PER_TREE_PARTITION = 1_000_000  # partition size of the data each bagged tree scans
 
 
 def forest_pipeline(
@@ -116,13 +117,19 @@ def _poisson_one(u: Column, max_k: int = 20) -> Column:
     return expr
 
 
-def bootstrap_count(id_col: str, tree: int, seed: int) -> Column:
+def bootstrap_count(id_col: str, tree: Column | int, seed: int) -> Column:
     """How many times row ``id`` is drawn for ``tree``: Poisson(1) from a hash."""
-    h = F.xxhash64(F.lit(seed), F.lit(tree), F.col(id_col))
+    t = tree if isinstance(tree, Column) else F.lit(tree)
+    h = F.xxhash64(F.lit(seed), t, F.col(id_col))
     u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
     return _poisson_one(u)
 
 
+def bootstrap_counts(id_col: str, trees: int, seed: int) -> Column:
+    """Array of the row's draw count for each of ``trees`` trees."""
+    return F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: bootstrap_count(id_col, t, seed))
+
+
 def oob_accuracy(
     train: DataFrame,
     id_col: str,
@@ -138,31 +145,50 @@ def oob_accuracy(
 
     Rows drawn by every tree are left out.  A row is predicted 1 when its
     mean class-1 probability over the trees that never drew it exceeds 0.5.
+    Features are assembled and every tree's draw counted once, in one
+    persisted table sized by its row count; each tree then only filters it.
     """
     data = train.withColumn("__label", F.col(label).cast("double"))
     if balanced:
         data = with_class_weights(data, label, "__class_weight")
     else:
         data = data.withColumn("__class_weight", F.lit(1.0))
-    data = data.select(id_col, "__label", "__class_weight", *features).persist(StorageLevel.MEMORY_AND_DISK)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="__features", handleInvalid="keep")
+    draws = bootstrap_counts(id_col, trees, seed)
+    data = assembler.transform(data).select(id_col, "__label", "__class_weight", "__features",
+                                            draws.alias("__draws"))
+    rows = data.count()
+    data = data.repartition(max(1, math.ceil(rows / ROWS_PER_TREE_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
     out = run_folder(train.sparkSession, "oob")
 
-    def one_tree(t: int) -> None:
-        draws = data.withColumn("__draws", bootstrap_count(id_col, t, seed))
-        fitted = draws.where(F.col("__draws") > 0).withColumn(
-            "__w", F.col("__draws").cast("double") * F.col("__class_weight")
+    def one_tree(t: int) -> DataFrame:
+        drawn = F.col("__draws")[t]
+        fitted = data.where(drawn > 0).withColumn("__w", drawn.cast("double") * F.col("__class_weight"))
+        forest = RandomForestClassifier(
+            featuresCol="__features", labelCol="__label", weightCol="__w", numTrees=1,
+            maxDepth=depth or MAX_DEPTH, impurity="gini", featureSubsetStrategy="sqrt",
+            bootstrap=False, seed=seed + t, probabilityCol="__probability", rawPredictionCol="__raw",
+            predictionCol="__prediction",
         )
-        model = forest_pipeline(features, label, 1, depth, "__w", seed + t, bootstrap=False).fit(fitted)
-        unseen = draws.where(F.col("__draws") == 0)
-        scored = positive_probability(model, unseen).select(id_col, "__label", "score")
-        scored.write.parquet(f"{out}/arvore={t}")
-
+        model = forest.fit(fitted)
+        unseen = model.transform(data.where(drawn == 0))
+        return unseen.select(id_col, "__label", vector_to_array(F.col("__probability"))[1].alias("score"))
+
+    def worker(batch: list[int]) -> None:
+        frames = [one_tree(t) for t in batch]
+        merged = frames[0]
+        for f in frames[1:]:
+            merged = merged.unionByName(f)
+        merged.write.parquet(f"{out}/lote={batch[0]}")
+
+    size = math.ceil(trees / parallelism)
+    batches = [list(range(i, min(i + size, trees))) for i in range(0, trees, size)]
     try:
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(one_tree, range(trees)))
+            list(pool.map(worker, batches))
     finally:
         data.unpersist()
-    votes = data.sparkSession.read.parquet(out).groupBy(id_col, "__label").agg(F.avg("score").alias("p"))
+    votes = train.sparkSession.read.parquet(out).groupBy(id_col, "__label").agg(F.avg("score").alias("p"))
     summary = votes.agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(((F.col("p") > 0.5).cast("double") == F.col("__label")).cast("double")).alias("acc"),
