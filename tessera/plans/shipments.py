@@ -478,3 +478,173 @@ CRM_KEY_VIOLATIONS_SQL = """
 SELECT cliente_id, COUNT(*) AS ocorrencias FROM clientes_crm
 GROUP BY cliente_id HAVING cliente_id IS NULL OR COUNT(*) > 1
 """
+
+
+def _sql_missing(col: str) -> str:
+    return f"CASE WHEN {col} NOT IN {_MISSING_LIST} THEN {col} END"
+
+
+def _sql_repair(col: str) -> str:
+    """Mojibake repair in SQL: code points as bytes, decoded as UTF-8 when valid."""
+    return (
+        f"CASE WHEN (strpos({col}, 'Ã') > 0 OR strpos({col}, 'Â') > 0 OR strpos({col}, 'â') > 0) "
+        f"AND NOT regexp_matches({col}, '[^\\x{{00}}-\\x{{FF}}]') "
+        f"THEN coalesce(try(decode(from_hex(array_to_string(list_transform(string_split({col}, ''), "
+        f"lambda ch: printf('%02x', unicode(ch))), '')))), {col}) ELSE {col} END"
+    )
+
+
+def _sql_fold(col: str) -> str:
+    """Folding in SQL.  ``strip_accents`` stands in for NFKD, which agrees on
+    accented Latin letters but not on ligatures or ordinal signs."""
+    return f"regexp_replace(strip_accents(lower({_sql_repair(col)})), '[^\\x{{00}}-\\x{{7F}}]', '', 'g')"
+
+
+def _sql_parse_date(col: str) -> str:
+    return (
+        f"CASE WHEN {col} LIKE '%/%' THEN CASE WHEN regexp_full_match({col}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({col}, '%d/%m/%Y') AS DATE) END "
+        f"ELSE CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
+        f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END END"
+    )
+
+
+MOJIBAKE_REPAIR_SQL = f"""
+SELECT cliente_id, nome_completo AS nome_original, {_sql_repair('nome_completo')} AS nome_reparado
+FROM clientes_crm
+"""
+
+TEXT_FOLD_SQL = f"""
+SELECT cliente_id, nome_completo AS nome_original, {_sql_fold('nome_completo')} AS nome_dobrado
+FROM clientes_crm
+"""
+
+_CRM_CLEAN = f"""
+crm_clean AS (
+  SELECT cliente_id, {_sql_fold('nome_completo')} AS nome_completo,
+    regexp_replace({_sql_fold('documento_cpf_cnpj')}, '[^\\p{{Nd}}]', '', 'g') AS documento_cpf_cnpj,
+    {_sql_fold('regiao_estado')} AS regiao_estado,
+    coalesce({_sql_fold('categoria_conta')}, 'nao informado') AS categoria_conta
+  FROM clientes_crm)"""
+
+_KEPT = f"""
+raw_typed AS (
+  SELECT linha_origem, {_sql_missing('ID_Transacao')} AS t, {_sql_missing('ID_Cliente')} AS c,
+    {_sql_missing('Data_Envio')} AS dt, {_sql_missing('Valor_Frete_USD')} AS v, {_sql_missing('Status_Entrega')} AS st
+  FROM envios_brutos),
+folded AS (
+  SELECT linha_origem, {_sql_fold('t')} AS id_transacao,
+    CASE WHEN regexp_full_match(c, '[+-]?[0-9]+') THEN TRY_CAST(c AS BIGINT) END AS id_cliente,
+    dt AS data_texto,
+    CASE WHEN regexp_full_match(v, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(v AS DECIMAL(12,2)) END AS v,
+    {_sql_fold('st')} AS status_entrega
+  FROM raw_typed),
+kept AS (
+  SELECT id_transacao, linha_origem, id_cliente, {_sql_parse_date(_sql_fold('data_texto'))} AS data_envio, v,
+    status_entrega
+  FROM folded QUALIFY ROW_NUMBER() OVER (PARTITION BY id_transacao ORDER BY linha_origem) = 1),
+ranked AS (
+  SELECT v, ROW_NUMBER() OVER (ORDER BY v) AS rn, COUNT(*) OVER () AS n FROM kept WHERE v IS NOT NULL),
+med AS (
+  SELECT CAST((MIN(v) + MAX(v)) / 2 AS DECIMAL(12,3)) AS m FROM ranked WHERE rn IN ((n + 1) // 2, n // 2 + 1)),
+clean AS (
+  SELECT id_transacao, linha_origem, id_cliente, data_envio,
+    CAST(coalesce(CAST(v AS DECIMAL(12,3)), (SELECT m FROM med)) AS DECIMAL(12,3)) AS valor_frete_usd,
+    status_entrega
+  FROM kept)"""
+
+_STAR = f"""
+{_CRM_CLEAN},
+dim_cliente AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY cliente_id) AS sk_cliente, cliente_id AS nk_cliente, nome_completo,
+    documento_cpf_cnpj, regiao_estado, categoria_conta FROM crm_clean),
+dim_status AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY s NULLS LAST) AS sk_status, s AS descricao_status
+  FROM (SELECT DISTINCT status_entrega AS s FROM clean)),
+fato AS (
+  SELECT ROW_NUMBER() OVER (ORDER BY c.id_transacao) AS sk_envio, c.id_transacao AS nk_transacao,
+    d.sk_cliente, CAST(strftime(c.data_envio, '%Y%m%d') AS INTEGER) AS sk_tempo, s.sk_status,
+    c.valor_frete_usd, CAST(c.valor_frete_usd * 5.20 AS DECIMAL(18,5)) AS valor_frete_brl
+  FROM clean c
+  JOIN dim_cliente d ON c.id_cliente = d.nk_cliente
+  JOIN dim_status s ON c.status_entrega = s.descricao_status
+  WHERE c.data_envio IS NOT NULL)"""
+
+SHIPMENT_CLEAN_SQL = f"WITH {_KEPT}\nSELECT * FROM clean"
+
+FREIGHT_MEDIAN_SQL = f"""WITH {_KEPT}
+SELECT (SELECT m FROM med) AS mediana_usd, COUNT(*) FILTER (WHERE v IS NULL) AS preenchidos,
+  COUNT(*) FILTER (WHERE v IS NOT NULL) AS presentes
+FROM kept
+"""
+
+DEDUPE_FIRST_SQL = f"""
+SELECT {_sql_fold('ID_Transacao')} AS id_transacao, MIN(linha_origem) AS linha_origem, COUNT(*) AS copias,
+  COUNT(DISTINCT linha_origem) AS linhas_distintas
+FROM envios_brutos GROUP BY 1
+"""
+
+TRANSACTION_KEY_VIOLATIONS_SQL = f"""
+SELECT {_sql_fold('ID_Transacao')} AS id_transacao, COUNT(*) AS linhas, MIN(linha_origem) AS primeira_linha,
+  MAX(linha_origem) AS ultima_linha,
+  COUNT(DISTINCT Status_Entrega) + MAX(CASE WHEN Status_Entrega IS NULL THEN 1 ELSE 0 END) AS status_distintos
+FROM (SELECT DISTINCT * FROM envios_brutos) GROUP BY 1 HAVING COUNT(*) >= 2
+"""
+
+LANDING_AUDIT_SQL = f"""WITH {_KEPT}
+SELECT (SELECT COUNT(*) FROM envios_brutos) AS recebidos,
+  (SELECT COUNT(*) FROM envios_brutos) - (SELECT COUNT(DISTINCT linha_origem) FROM envios_brutos) AS cargas_duplas,
+  COUNT(*) AS mantidos, (SELECT COUNT(*) FROM envios_brutos) - COUNT(*) AS removidos,
+  COUNT(*) FILTER (WHERE v IS NULL) AS sem_frete, COUNT(*) FILTER (WHERE data_envio IS NULL) AS data_invalida
+FROM kept
+"""
+
+CRM_CUSTOMER_CLEAN_SQL = f"WITH {_CRM_CLEAN}\nSELECT * FROM crm_clean"
+
+CUSTOMER_DIMENSION_SQL = f"""WITH {_CRM_CLEAN}
+SELECT ROW_NUMBER() OVER (ORDER BY cliente_id) AS sk_cliente, cliente_id AS nk_cliente, nome_completo,
+  documento_cpf_cnpj, regiao_estado, categoria_conta FROM crm_clean
+"""
+
+DATE_DIMENSION_SQL = f"""WITH {_KEPT}
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_tempo, d AS data_completa, CAST(year(d) AS BIGINT) AS ano,
+  CAST(month(d) AS BIGINT) AS mes
+FROM (SELECT DISTINCT data_envio AS d FROM clean)
+"""
+
+STATUS_DIMENSION_SQL = f"""WITH {_KEPT}
+SELECT ROW_NUMBER() OVER (ORDER BY s NULLS LAST) AS sk_status, s AS descricao_status
+FROM (SELECT DISTINCT status_entrega AS s FROM clean)
+"""
+
+ENRICH_BRL_SQL = f"""WITH {_KEPT}, {_CRM_CLEAN}
+SELECT c.id_transacao, c.id_cliente, c.data_envio, c.status_entrega, m.nome_completo, m.regiao_estado,
+  m.categoria_conta, CAST(c.valor_frete_usd * 5.20 AS DECIMAL(18,5)) AS valor_frete_brl
+FROM clean c LEFT JOIN crm_clean m ON c.id_cliente = m.cliente_id
+"""
+
+WAREHOUSE_FACT_SQL = f"WITH {_KEPT}, {_STAR}\nSELECT * FROM fato"
+
+FREIGHT_BY_STATE_SQL = f"""WITH {_KEPT}, {_STAR}
+SELECT d.regiao_estado AS estado, CAST(ROUND(SUM(f.valor_frete_brl), 2) AS DOUBLE) AS total_frete_brl
+FROM fato f JOIN dim_cliente d ON f.sk_cliente = d.sk_cliente GROUP BY d.regiao_estado
+"""
+
+STATUS_SHARE_SQL = f"""WITH {_KEPT}, {_STAR},
+g AS (SELECT substr(CAST(f.sk_tempo AS VARCHAR), 1, 4) || '-' || substr(CAST(f.sk_tempo AS VARCHAR), 5, 2) AS mes,
+        s.descricao_status AS status_entrega, COUNT(*) AS quantidade_envios
+      FROM fato f JOIN dim_status s ON f.sk_status = s.sk_status GROUP BY 1, 2)
+SELECT mes, status_entrega, quantidade_envios,
+  ROUND(100.0 * quantidade_envios / SUM(quantidade_envios) OVER (PARTITION BY mes), 2) AS percentual
+FROM g
+"""
+
+FACT_LOSS_SQL = f"""WITH {_KEPT}
+SELECT motivo, COUNT(*) AS linhas FROM (
+  SELECT CASE WHEN m.cliente_id IS NULL THEN 'unknown_customer'
+              WHEN c.data_envio IS NULL THEN 'null_date'
+              WHEN c.status_entrega IS NULL THEN 'null_status' ELSE 'kept' END AS motivo
+  FROM clean c LEFT JOIN (SELECT DISTINCT cliente_id FROM clientes_crm) m ON c.id_cliente = m.cliente_id)
+GROUP BY motivo
+"""
+

@@ -116,3 +116,47 @@ def test_fact_keys_are_gap_free_and_rerun_stable(spark, sf0001):
     assert keys == list(range(1, len(keys) + 1))
     second = sh.shipment_warehouse_build(spark, sf0001)
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+
+
+SHIPMENT_SQL = [
+    ("mojibake_repair", sh.MOJIBAKE_REPAIR_SQL),
+    ("text_fold", sh.TEXT_FOLD_SQL),
+    ("crm_customer_clean", sh.CRM_CUSTOMER_CLEAN_SQL),
+    ("shipment_customer_dimension", sh.CUSTOMER_DIMENSION_SQL),
+    ("shipment_dedupe_first", sh.DEDUPE_FIRST_SQL),
+    ("transaction_key_violations", sh.TRANSACTION_KEY_VIOLATIONS_SQL),
+    ("shipment_clean", sh.SHIPMENT_CLEAN_SQL),
+    ("freight_median_impute", sh.FREIGHT_MEDIAN_SQL),
+    ("shipment_landing_audit", sh.LANDING_AUDIT_SQL),
+    ("shipment_date_dimension", sh.DATE_DIMENSION_SQL),
+    ("shipment_status_dimension", sh.STATUS_DIMENSION_SQL),
+    ("shipment_enrich_brl", sh.ENRICH_BRL_SQL),
+    ("shipment_warehouse_build", sh.WAREHOUSE_FACT_SQL),
+    ("freight_by_state", sh.FREIGHT_BY_STATE_SQL),
+    ("status_share_by_month", sh.STATUS_SHARE_SQL),
+    ("shipment_fact_loss_audit", sh.FACT_LOSS_SQL),
+]
+
+
+@pytest.mark.parametrize("name, sql", SHIPMENT_SQL)
+def test_pipeline_matches_sql(spark, sf001, name, sql):
+    assert_same_rows(getattr(sh, name)(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("name, sql", SHIPMENT_SQL)
+def test_pipeline_matches_sql_on_odd_rows(spark, data_root, name, sql):
+    odd = f"{data_root}/odd"
+    assert_same_rows(getattr(sh, name)(spark, odd), sql, odd)
+
+
+def test_fold_is_idempotent_ascii_and_nfkd(spark):
+    from tessera.functions.text import fold_text
+    # Made-up names covering mojibake, invisible characters and compatibility forms.
+    names = ["FogaÃ§a", "Câmara", "Ã\u008dsis", "LuÃ­sa", "Ã€", "ßøﬁºé", "  Dois  Espaços ", None]
+    df = spark.createDataFrame([(n,) for n in names], "s STRING")
+    once = df.select(fold_text("s").alias("f"))
+    twice = once.select(fold_text("f").alias("f"))
+    got = [r.f for r in once.collect()]
+    assert got == ["fogaca", "camara", "isis", "luisa", "a", "fioe", "  dois  espacos ", None]
+    assert [r.f for r in twice.collect()] == got
+    assert all(g is None or (g.isascii() and g == g.lower()) for g in got)
