@@ -2,8 +2,8 @@
 
 ``repair_mojibake`` and ``digits_only`` are native Spark expressions.  Only
 ``fold_text`` needs Python, because Spark has no Unicode compatibility
-decomposition (NFKD); it runs as an Arrow-batched pandas UDF that returns
-pure-ASCII values without touching ``unicodedata``.
+decomposition (NFKD); it runs as an Arrow-batched pandas UDF, and only for
+values that are not already plain ASCII.
 """
 
 from __future__ import annotations
@@ -56,9 +56,15 @@ def fold_text(c: Column | str) -> Column:
     """Repair mojibake, lower-case, decompose (NFKD) and keep only ASCII.
 
     No trimming and no collapsing of spaces; null stays null.  The result is
-    idempotent: folding folded text changes nothing.
+    idempotent: folding folded text changes nothing.  Pure-ASCII text (its
+    character count equals its byte count) has nothing to repair or
+    decompose, so it is lower-cased natively and never sent to Python; only
+    the other values cross into the Arrow-batched UDF.
     """
-    return _fold_ascii(repair_mojibake(c))
+    c = F.col(c) if isinstance(c, str) else c
+    ascii_only = F.length(c) == F.octet_length(c)
+    in_python = _fold_ascii(repair_mojibake(F.when(~ascii_only, c)))
+    return F.when(ascii_only, F.lower(c)).otherwise(in_python)
 
 
 def digits_only(c: Column | str) -> Column:

@@ -10,6 +10,7 @@ publishes the star and exports each table as delimited text with a header.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +78,8 @@ def order_dates(pedidos: DataFrame) -> DataFrame:
     return date_dimension(pedidos, "data_pedido", with_month_name=True)
 
 
-def build_fact(tables: OrderEntry, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Order lines with surrogate keys; lines missing an order, customer,
+def fact_lines(tables: OrderEntry, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Order lines with their dimension keys; lines missing an order, customer,
     product or date drop out.  Revenue is the amount paid for the line."""
     orders = tables.pedidos.where(F.col("data_pedido").isNotNull())
     lines = (
@@ -93,6 +94,11 @@ def build_fact(tables: OrderEntry, dim_customer: DataFrame, dim_product: DataFra
             F.col("valor_pago").alias("receita"),
         )
     )
+    return lines
+
+
+def key_fact(lines: DataFrame) -> DataFrame:
+    """Number the fact lines 1..n without gaps, in order-line id order."""
     keyed = surrogate_key(lines, [F.col("item_id").asc()], "sk_venda")
     return keyed.select("sk_venda", "sk_cliente", "sk_produto", "sk_tempo", "nk_pedido_id", "quantidade", "receita")
 
@@ -120,10 +126,17 @@ def loss_reasons(tables: OrderEntry) -> DataFrame:
 
 @dataclass
 class SalesStar:
+    """The sales star.  Fact lines are numbered on first use of the fact."""
+
     dim_cliente: DataFrame
     dim_produto: DataFrame
     dim_tempo: DataFrame
-    fato_vendas: DataFrame
+    lines: DataFrame
+
+    @cached_property
+    def fato_vendas(self) -> DataFrame:
+        with stage("fact keys"):
+            return key_fact(self.lines)
 
 
 def build_star(tables: OrderEntry) -> SalesStar:
@@ -134,13 +147,13 @@ def build_star(tables: OrderEntry) -> SalesStar:
         dim_product = product_dimension(tables.produtos)
         dim_date = order_dates(tables.pedidos)
     with stage("fact"):
-        fact = build_fact(tables, dim_customer, dim_product)
+        fact = fact_lines(tables, dim_customer, dim_product)
     return SalesStar(dim_customer, dim_product, dim_date, fact)
 
 
 def enriched(star: SalesStar) -> DataFrame:
     return (
-        star.fato_vendas.join(star.dim_cliente, "sk_cliente")
+        star.lines.join(star.dim_cliente, "sk_cliente")
         .join(star.dim_produto, "sk_produto")
         .join(star.dim_tempo, "sk_tempo")
         .select(

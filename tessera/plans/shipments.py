@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -181,9 +182,14 @@ def loss_reasons(shipments: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.withColumn("motivo", motivo).drop("__known")
 
 
-def build_fact(shipments: DataFrame, dim_customer: DataFrame, dim_status: DataFrame) -> DataFrame:
-    """Swap natural keys for surrogate keys; unmatched rows drop out silently."""
-    matched = (
+def fact_rows(shipments: DataFrame, dim_customer: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """Shipments that reach the fact, with their dimension keys and BRL freight.
+
+    Rows with an unknown customer, a null date or a null status drop out
+    silently (the loss counts report them).  The date key is the date itself
+    as yyyymmdd, so the date dimension needs no join.
+    """
+    return (
         shipments.join(dim_customer.select("sk_cliente", "nk_cliente"),
                        shipments["id_cliente"] == F.col("nk_cliente"), "inner")
         .join(dim_status, shipments["status_entrega"] == F.col("descricao_status"), "inner")
@@ -194,22 +200,40 @@ def build_fact(shipments: DataFrame, dim_customer: DataFrame, dim_status: DataFr
             date_key("data_envio").alias("sk_tempo"),
             "sk_status",
             F.col("valor_frete_usd").cast(FREIGHT_USD).alias("valor_frete_usd"),
+            convert_currency(F.col("valor_frete_usd").cast(FREIGHT_USD)).cast(FREIGHT_BRL).alias("valor_frete_brl"),
         )
     )
-    keyed = surrogate_key(matched, [F.col("nk_transacao").asc()], "sk_envio")
+
+
+def key_fact(rows: DataFrame) -> DataFrame:
+    """Number fact rows 1..n without gaps in code-point order of the transaction code."""
+    keyed = surrogate_key(rows, [F.col("nk_transacao").asc()], "sk_envio")
     return keyed.select(
-        "sk_envio", "nk_transacao", "sk_cliente", "sk_tempo", "sk_status", "valor_frete_usd",
-        convert_currency("valor_frete_usd").cast(FREIGHT_BRL).alias("valor_frete_brl"),
+        "sk_envio", "nk_transacao", "sk_cliente", "sk_tempo", "sk_status", "valor_frete_usd", "valor_frete_brl"
     )
 
 
-@dataclass
+def build_fact(shipments: DataFrame, dim_customer: DataFrame, dim_status: DataFrame) -> DataFrame:
+    """Swap natural keys for surrogate keys and number the fact rows."""
+    return key_fact(fact_rows(shipments, dim_customer, dim_status))
+
+
 class ShipmentStar:
-    dim_cliente: DataFrame
-    dim_tempo: DataFrame
-    dim_status: DataFrame
-    fato_envios: DataFrame
-    losses: DataFrame
+    """The star's tables.  The fact is numbered on first use only, so reports
+    that aggregate fact rows never pay for the global numbering."""
+
+    def __init__(self, dim_cliente: DataFrame, dim_tempo: DataFrame, dim_status: DataFrame,
+                 fact_rows: DataFrame, losses: DataFrame):
+        self.dim_cliente = dim_cliente
+        self.dim_tempo = dim_tempo
+        self.dim_status = dim_status
+        self.fact_rows = fact_rows
+        self.losses = losses
+
+    @cached_property
+    def fato_envios(self) -> DataFrame:
+        with stage("fact keys"):
+            return key_fact(self.fact_rows)
 
 
 def build_star(raw: DataFrame, crm: DataFrame) -> ShipmentStar:
@@ -224,7 +248,7 @@ def build_star(raw: DataFrame, crm: DataFrame) -> ShipmentStar:
         dim_date = shipment_dates(clean)
         dim_status = status_dimension(clean)
     with stage("fact"):
-        fact = build_fact(clean, dim_customer, dim_status)
+        fact = fact_rows(clean, dim_customer, dim_status)
         losses = loss_reasons(clean, customers).groupBy("motivo").agg(
             F.count(F.lit(1)).alias("linhas")
         )
@@ -246,14 +270,14 @@ def publish_star(spark: SparkSession, star: ShipmentStar, root: str) -> dict[str
 # ---------------------------------------------------------------- reports
 
 def freight_per_state(star: ShipmentStar) -> DataFrame:
-    joined = star.fato_envios.join(star.dim_cliente.select("sk_cliente", "regiao_estado"), "sk_cliente")
+    joined = star.fact_rows.join(star.dim_cliente.select("sk_cliente", "regiao_estado"), "sk_cliente")
     return total_by(joined, "regiao_estado", "valor_frete_brl", "estado", "total_frete_brl").orderBy(
         F.col("total_frete_brl").desc(), F.col("estado").asc_nulls_last()
     )
 
 
 def status_share(star: ShipmentStar) -> DataFrame:
-    joined = star.fato_envios.join(star.dim_status, "sk_status").select(
+    joined = star.fact_rows.join(star.dim_status, "sk_status").select(
         year_month(F.to_date(F.col("sk_tempo").cast("string"), "yyyyMMdd")).alias("mes"),
         F.col("descricao_status").alias("status_entrega"),
     )
