@@ -97,7 +97,7 @@ def failure_cost_threshold_study(spark: SparkSession, base_dir: str) -> DataFram
     return FailureJob(spark, base_dir).metrics()
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL of the results
 
 SCALER_STATS_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS feature, AVG({c}) AS media, STDDEV_POP({c}) AS desvio, "

@@ -121,7 +121,7 @@ def forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL of the results
 
 SERIES_DRIFT_SQL = """
 WITH d AS (SELECT DISTINCT serie_id, "Data", Vendas FROM vendas_mensais WHERE Vendas IS NOT NULL)

@@ -93,7 +93,7 @@ def model_promotion_gate(
     return run
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL of the results
 
 DROP_INCOMPLETE_SQL = """
 SELECT id, idade, renda FROM registros_brutos WHERE idade IS NOT NULL AND renda IS NOT NULL

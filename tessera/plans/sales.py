@@ -239,7 +239,7 @@ def sales_star_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_star(spark, star, f"{output_root(spark)}/warehouse/vendas/export")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL of the results
 
 KEY_CHECK_SQL = """
 SELECT 'oltp_clientes' AS tabela, cliente_id AS chave, COUNT(*) AS ocorrencias FROM oltp_clientes

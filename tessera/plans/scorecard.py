@@ -144,7 +144,7 @@ def credit_balanced_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return balanced_weights(complete_credit(spark, base_dir), CREDIT_LABEL)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL of the results
 
 _SCORE = (
     "1.0 / (1.0 + exp(-((0.0::DOUBLE + (-0.0003)::DOUBLE * RendaMensal) "

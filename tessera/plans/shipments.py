@@ -451,7 +451,7 @@ def shipment_fact_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return loss_reasons(clean, customers).groupBy("motivo").agg(F.count(F.lit(1)).alias("linhas"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL of the results
 # Plain SQL statements of what some of the queries above return, over the
 # source tables registered under their own names.  Tests run them on an
 # independent engine and compare the results.

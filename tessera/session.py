@@ -44,12 +44,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder for published tables, exports, models and stream state.
 
-    ``tessera.output.dir`` wins when set; otherwise a ``tessera`` folder next
-    to the session's checkpoint data is used.
+    ``tessera.output.dir`` wins when set; otherwise a ``tessera`` folder in
+    the configured ``spark.checkpoint.dir`` (stable across sessions), and
+    only without that setting one inside this session's checkpoint folder.
     """
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return shared.rstrip("/") + "/tessera"
     return checkpoint_dir(spark).rstrip("/") + "/tessera"
 
 

@@ -6,7 +6,7 @@ import math
 from datetime import datetime, timedelta
 
 import pytest
-from oracle import assert_same_rows
+from sqlcheck import assert_same_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
-from oracle import assert_same_rows
+from sqlcheck import assert_same_rows
 
 from tessera.plans import forecasting as fc
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from oracle import assert_same_rows
+from sqlcheck import assert_same_rows
 
 from tessera.operators.quality import cleaning_audit, drop_incomplete, filter_positive_ints
 from tessera.plans import intake

@@ -6,7 +6,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
-from oracle import assert_same_rows
+from sqlcheck import assert_same_rows
 
 from tessera.operators.quality import KeyViolationError
 from tessera.plans import sales

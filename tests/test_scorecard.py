@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from oracle import assert_same_rows
+from sqlcheck import assert_same_rows
 from pyspark.sql import functions as F
 
 from tessera.operators import evaluate as ev
