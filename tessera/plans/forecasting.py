@@ -22,6 +22,7 @@ SCENARIOS = {"base": 1.0, "otimista": 1.15, "pessimista": 0.75}
 SEASONAL_FACTORS = {11: 1.35, 12: 1.35}
 # Half-width of the uncertainty band at h = 1; it grows with sqrt(h).
 BAND_SCALE = 800.0
+RUNNING_DECIMAL = "decimal(28,10)"
 
 
 def read_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,9 +62,15 @@ def month_spine(drift: DataFrame, horizon: int = HORIZON) -> DataFrame:
 
 
 def running_total(df: DataFrame, keys: str, order: str, value: str, out: str) -> DataFrame:
-    """Cumulative sum of non-null ``value`` per series through each row."""
+    """Cumulative sum of non-null ``value`` per series through each row.
+
+    Summed exactly in decimal (values kept to 10 places) and converted to a
+    double once, so long series do not accumulate rounding error.  The
+    window is per series: its rows are bounded by the months observed.
+    """
     w = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.coalesce(F.sum(value).over(w), F.lit(0.0)))
+    exact = F.sum(F.col(value).cast(RUNNING_DECIMAL)).over(w)
+    return df.withColumn(out, F.coalesce(exact.cast("double"), F.lit(0.0)))
 
 
 def scenario_forecast(drift: DataFrame, horizon: int = HORIZON) -> DataFrame:
@@ -143,8 +150,8 @@ FROM d, range(1, 13) r(h)
 RUNNING_TOTAL_SQL = """
 WITH d AS (SELECT DISTINCT serie_id, "Data", Vendas FROM vendas_mensais)
 SELECT serie_id, "Data", Vendas,
-  COALESCE(SUM(Vendas) OVER (PARTITION BY serie_id ORDER BY "Data"
-    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS acumulado
+  COALESCE(CAST(SUM(CAST(Vendas AS DECIMAL(28,10))) OVER (PARTITION BY serie_id ORDER BY "Data"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE), 0.0) AS acumulado
 FROM d
 """
 

@@ -25,7 +25,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.plans.compressor import LATEST, RegimeModels, ensure_models, load_models, model_store, score_readings
+from tessera.plans.compressor import (
+    LATEST,
+    RegimeModels,
+    ensure_models,
+    first_received,
+    load_models,
+    model_store,
+    score_readings,
+)
 from tessera.session import run_folder
 from tessera.sources.tables import SCHEMAS
 
@@ -72,11 +80,12 @@ def reading_stream(
 
 
 def scored_view(readings: DataFrame, models: RegimeModels) -> DataFrame:
-    """The per-reading output: time, status, outlet pressure (2 places), alert."""
-    scored = score_readings(readings.drop("recebido_em"), models)
+    """The per-reading output: time, status, outlet pressure (2 places), alert,
+    plus the arrival time that decides between readings sharing an id."""
+    scored = score_readings(readings, models)
     return scored.select(
         "reading_id", "device_id", "ts", "status_operacao",
-        F.round("pressao_saida", 2).alias("pressao_saida"), "alerta",
+        F.round("pressao_saida", 2).alias("pressao_saida"), "alerta", "recebido_em",
     )
 
 
@@ -107,8 +116,8 @@ def start_scoring(
 
 
 def read_scores(spark: SparkSession, sink: str) -> DataFrame:
-    """Committed scores, one row per reading (re-sends score identically)."""
-    return spark.read.parquet(sink).select(*SCORED_COLUMNS).dropDuplicates(["reading_id"])
+    """Committed scores, one row per reading_id: the first received, as in batch."""
+    return first_received(spark.read.parquet(sink)).select(*SCORED_COLUMNS)
 
 
 def _keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -129,7 +138,7 @@ def _keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
             "pressao_saida": pdf["pressao_saida"],
             "alerta": pdf["alerta"],
         }))
-    merged = pd.concat(frames, ignore_index=True).drop_duplicates(subset=["reading_id"])
+    merged = pd.concat(frames, ignore_index=True).drop_duplicates(subset=["reading_id", "ts_us"])
     top = merged.sort_values(["ts_us", "reading_id"], ascending=False).head(LATEST)
     version += 1
     state.update((

@@ -106,7 +106,8 @@ def test_stream_equals_batch_across_batches_and_restart(spark, sf0001, trained,
               st.start_latest(spark, src, store, latest_sink, latest_ckpt, every=None, files_per_batch=1)):
         q.awaitTermination()
     streamed = st.read_scores(spark, sink)
-    batch = st.scored_view(cp.distinct_readings(readings), cp.load_models(spark, store))
+    scored = cp.score_readings(cp.distinct_readings(readings), cp.load_models(spark, store))
+    batch = scored.withColumn("pressao_saida", F.round("pressao_saida", 2))
     assert streamed.count() == readings.select("reading_id").distinct().count()
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*st.SCORED_COLUMNS).collect()))
     final = {(r.device_id, r.posicao): (r.reading_id, r.alerta) for r in st.read_latest(spark, latest_sink).collect()}
