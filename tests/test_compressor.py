@@ -113,3 +113,9 @@ def test_stream_equals_batch_across_batches_and_restart(spark, sf0001, trained,
     final = {(r.device_id, r.posicao): (r.reading_id, r.alerta) for r in st.read_latest(spark, latest_sink).collect()}
     expected = cp.latest_readings(batch.select("device_id", "reading_id", "ts", "status_operacao", "pressao_saida", "alerta"))
     assert final == {(r.device_id, r.posicao): (r.reading_id, r.alerta) for r in expected.collect()}
+
+
+def test_stream_refuses_to_start_without_models(spark, sf0001, scratch):
+    with pytest.raises(cp.ModelMissingError):
+        st.start_scoring(spark, sf0001, f"{scratch}/no-models", f"{scratch}/out", f"{scratch}/ckpt",
+                         every=None, pattern=st.SOURCE_FILE)

@@ -113,3 +113,18 @@ def test_credit_variants_obey_their_laws(spark, sf001):
     imp = study.importances().collect()
     assert sum(r.importancia for r in imp) == pytest.approx(1.0, abs=1e-9)
     assert sorted(r.posicao for r in imp) == [1, 2, 3]
+
+
+def test_failure_study_obeys_its_laws(spark, sf001):
+    job = failures.FailureJob(spark, sf001)
+    metrics = {r.metrica: r.valor for r in job.metrics().collect()}
+    for name in ("acuracia", "precisao", "recall", "f1", "f2", "f0_5"):
+        assert 0.0 <= metrics[name] <= 1.0
+    assert metrics["menor_custo"] <= metrics["custo_padrao"]
+    assert metrics["economia"] == metrics["custo_padrao"] - metrics["menor_custo"]
+    assert 0.0 <= metrics["melhor_limiar"] <= 1.0
+    scores = job.scores()
+    assert scores.select("id").subtract(job.split.where("teste").select("id")).count() == 0
+    assert scores.count() == job.split.where("teste").count()
+    lo, hi = scores.agg(F.min("score"), F.max("score")).first()
+    assert 0.0 <= lo <= hi <= 1.0
