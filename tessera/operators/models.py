@@ -75,6 +75,16 @@ def train_forest(
     return forest_pipeline(features, label, trees, depth, weight_col, seed).fit(data)
 
 
+def train_together(*jobs) -> list[PipelineModel]:
+    """Run independent ``train_forest`` calls as concurrent Spark jobs.
+
+    Each job is a zero-argument callable.  The fits share the cluster instead
+    of waiting for each other's small final stages.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        return list(pool.map(lambda job: job(), jobs))
+
+
 def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus ``score``: the class-1 probability, the mean over trees."""
     out = model.transform(df)

@@ -23,6 +23,7 @@ from tessera.operators.models import (
     oob_accuracy,
     positive_probability,
     train_forest,
+    train_together,
     with_class_weights,
 )
 from tessera.plans.scorecard import CREDIT_FEATURES, CREDIT_LABEL, complete_credit
@@ -57,13 +58,24 @@ class CreditStudy:
         return self.split.where(F.col("teste"))
 
     @cached_property
+    def _forests(self) -> tuple[PipelineModel, PipelineModel]:
+        train = self.train
+        weighted = with_class_weights(train, CREDIT_LABEL)
+        plain, balanced = train_together(
+            lambda: train_forest(train, CREDIT_FEATURES, CREDIT_LABEL, TREES, DEPTH, seed=SEED),
+            lambda: train_forest(weighted, CREDIT_FEATURES, CREDIT_LABEL, TREES, DEPTH, "__weight", SEED),
+        )
+        return plain, balanced
+
+    @property
     def plain(self) -> PipelineModel:
-        return train_forest(self.train, CREDIT_FEATURES, CREDIT_LABEL, TREES, DEPTH, seed=SEED)
+        """200 trees, depth 8, Gini, bootstrap, sqrt features, seed 42."""
+        return self._forests[0]
 
-    @cached_property
+    @property
     def balanced(self) -> PipelineModel:
-        weighted = with_class_weights(self.train, CREDIT_LABEL)
-        return train_forest(weighted, CREDIT_FEATURES, CREDIT_LABEL, TREES, DEPTH, "__weight", SEED)
+        """The same forest trained with balanced class weights."""
+        return self._forests[1]
 
     def scores(self) -> DataFrame:
         """variante, id, Inadimplente, score and previsao for both forests."""
