@@ -36,7 +36,8 @@ from tessera.operators.quality import (
 from tessera.operators.star import date_dimension, enrich, entity_dimension, value_dimension
 from tessera.session import output_root
 from tessera.sources.store import TableStore
-from tessera.sources.tables import read_table
+from tessera.sources.files import read_csv_text, read_json_records
+from tessera.sources.tables import SCHEMAS, read_table
 
 FREIGHT_USD = "decimal(12,3)"
 FREIGHT_BRL = "decimal(18,5)"
@@ -65,6 +66,26 @@ def read_crm(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "clientes_crm")
 
 
+LANDING_COLUMNS = ["ID_Transacao", "ID_Cliente", "Data_Envio", "Valor_Frete_USD", "Status_Entrega"]
+
+
+def read_landing_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The landing as delivered, a CSV extract: text columns plus line order."""
+    return read_csv_text(spark, path, LANDING_COLUMNS, line_column="linha_origem")
+
+
+def read_crm_json(spark: SparkSession, path: str) -> DataFrame:
+    """The CRM as delivered, one JSON array of customer records."""
+    return read_json_records(spark, path, SCHEMAS["clientes_crm"])
+
+
+def warehouse_from_files(spark: SparkSession, landing_csv: str, crm_json: str, root: str) -> dict[str, str]:
+    """Whole job from the delivered files: read, clean, build and publish the star."""
+    with stage("read sources"):
+        raw, crm = read_landing_csv(spark, landing_csv), read_crm_json(spark, crm_json)
+    return publish_star(spark, build_star(raw, crm), root)
+
+
 # ---------------------------------------------------------------- landing
 
 def type_landing_rows(raw: DataFrame) -> DataFrame:
