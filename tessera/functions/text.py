@@ -11,7 +11,9 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +69,12 @@ def fold_text(c: Column | str) -> Column:
     return F.when(ascii_only, F.lower(c)).otherwise(in_python)
 
 
+def normalize_strings(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Fold every string column of ``df`` (or only ``cols``), in one projection."""
+    names = cols if cols is not None else [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: fold_text(c) for c in names})
+
+
 def digits_only(c: Column | str) -> Column:
     """Keep only the decimal digits of a text, in order (Unicode digits count).
 

@@ -73,16 +73,26 @@ def running_total(df: DataFrame, keys: str, order: str, value: str, out: str) ->
     return df.withColumn(out, F.coalesce(exact.cast("double"), F.lit(0.0)))
 
 
-def scenario_forecast(drift: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def scenario_forecast(drift: DataFrame, horizon: int = HORIZON, shocks: DataFrame | None = None) -> DataFrame:
     """Per series with a drift: base, optimistic and pessimistic paths,
-    year-end uplift for that month only, and a band of 800 sqrt(h)."""
+    year-end uplift for that month only, and a band of 800 sqrt(h).
+
+    ``shocks`` (serie_id, mes, choque) is optional: the scenarios share the
+    shocks, accumulated month by month over the horizon; absent months add 0.
+    """
     usable = drift.where(F.col("drift").isNotNull())
     spine = month_spine(usable, horizon).join(usable.select("serie_id", "ultimo_valor", "drift"), "serie_id")
+    if shocks is None:
+        spine = spine.withColumn("__choques", F.lit(0.0))
+    else:
+        joined = spine.join(shocks.select("serie_id", "mes", "choque"), ["serie_id", "mes"], "left")
+        upto = Window.partitionBy("serie_id").orderBy("h").rowsBetween(Window.unboundedPreceding, 0)
+        spine = joined.withColumn("__choques", F.sum(F.coalesce("choque", F.lit(0.0))).over(upto)).drop("choque")
     uplift = F.lit(1.0)
     for month, factor in SEASONAL_FACTORS.items():
         uplift = F.when(F.month("mes") == month, F.lit(factor)).otherwise(uplift)
     paths = {
-        name: (F.col("ultimo_valor") + F.col("h") * F.col("drift") * F.lit(m)) * uplift
+        name: (F.col("ultimo_valor") + F.col("h") * F.col("drift") * F.lit(m) + F.col("__choques")) * uplift
         for name, m in SCENARIOS.items()
     }
     margin = F.lit(BAND_SCALE) * F.sqrt(F.col("h").cast("double"))

@@ -50,3 +50,16 @@ def test_report_text(spark):
 ])
 def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001, digits=6)
+
+
+def test_shocks_are_shared_and_accumulate(spark):
+    series = spark.createDataFrame(
+        [(1, date(2026, 7, 1), 100.0), (1, date(2026, 8, 1), 130.0), (1, date(2026, 9, 1), 120.0)],
+        "serie_id BIGINT, Data DATE, Vendas DOUBLE")
+    shocks = spark.createDataFrame([(1, date(2026, 10, 1), 5.0), (1, date(2027, 1, 1), -2.0)],
+                                   "serie_id BIGINT, mes DATE, choque DOUBLE")
+    drift = fc.mean_step(series, "serie_id", "Data", "Vendas")
+    rows = {r.h: r for r in fc.scenario_forecast(drift, shocks=shocks).collect()}
+    assert rows[1].base == pytest.approx(135.0) and rows[1].otimista == pytest.approx(136.5)
+    assert rows[2].base == pytest.approx((120 + 20 + 5) * 1.35)
+    assert rows[4].pessimista == pytest.approx(120 + 30 + 5 - 2)

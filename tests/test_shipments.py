@@ -160,3 +160,11 @@ def test_fold_is_idempotent_ascii_and_nfkd(spark):
     assert got == ["fogaca", "camara", "isis", "luisa", "a", "fioe", "  dois  espacos ", None]
     assert [r.f for r in twice.collect()] == got
     assert all(g is None or (g.isascii() and g == g.lower()) for g in got)
+
+
+def test_normalize_strings_folds_every_text_column(spark):
+    from tessera.functions.text import normalize_strings
+    # Made-up record with text in several columns and one number.
+    df = spark.createDataFrame([("ÁGUA", "São Paulo ", 3)], "a STRING, b STRING, n INT")
+    row = normalize_strings(df).first()
+    assert (row.a, row.b, row.n) == ("agua", "sao paulo ", 3)
