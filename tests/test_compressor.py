@@ -119,3 +119,17 @@ def test_stream_refuses_to_start_without_models(spark, sf0001, scratch):
     with pytest.raises(cp.ModelMissingError):
         st.start_scoring(spark, sf0001, f"{scratch}/no-models", f"{scratch}/out", f"{scratch}/ckpt",
                          every=None, pattern=st.SOURCE_FILE)
+
+
+def test_continuous_scoring_starts_and_stops_on_demand(spark, sf0001, trained, scratch):
+    store, _ = trained
+    query = st.start_scoring(spark, sf0001, store, f"{scratch}/out", f"{scratch}/ckpt",
+                             every="1 second", pattern=st.SOURCE_FILE)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert not query.isActive
+    readings = cp.read_readings(spark, sf0001)
+    assert st.read_scores(spark, f"{scratch}/out").count() == readings.select("reading_id").distinct().count()
