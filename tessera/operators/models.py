@@ -27,10 +27,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import run_folder
+from tessera.session import checkpoint_dir, run_folder
 
 MAX_DEPTH = 30  # MLlib's deepest tree; stands for "grow as deep as allowed"
-ROWS_PER_TREE_PARTITION = 1_000_000  # partition size of the data each bagged tree scans
+ROWS_PER_TREE_PARTITION = 1_000_000
+DEEP_TREE = 12  # above this depth node ids are cached during training
 
 
 def forest_pipeline(
@@ -58,6 +59,10 @@ def forest_pipeline(
     )
     if weight_col:
         forest.setWeightCol(weight_col)
+    if (depth or MAX_DEPTH) > DEEP_TREE:
+        # Deep trees re-route every row through many levels; keeping each
+        # row's node id cached (and periodically checkpointed) avoids that.
+        forest.setCacheNodeIds(True).setCheckpointInterval(10)
     return Pipeline(stages=[assembler, forest])
 
 
@@ -71,6 +76,7 @@ def train_forest(
     seed: int = 42,
 ) -> PipelineModel:
     """Fit a Gini forest with bootstrap and sqrt feature sampling."""
+    checkpoint_dir(train.sparkSession)
     data = train.withColumn("__label", F.col(label).cast("double"))
     return forest_pipeline(features, label, trees, depth, weight_col, seed).fit(data)
 
