@@ -161,9 +161,27 @@ def _keep_latest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
     })
 
 
+def _partial_latest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within one input partition, only each device's five newest readings."""
+    kept = None
+    for pdf in batches:
+        frame = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
+        frame = frame.drop_duplicates(subset=["device_id", "reading_id", "ts"])
+        kept = frame.sort_values(["device_id", "ts", "reading_id"], ascending=[True, False, False]).groupby(
+            "device_id", sort=False).head(LATEST)
+    if kept is not None:
+        yield kept
+
+
 def latest_view(scored: DataFrame) -> DataFrame:
-    """Per-device bounded state of the five newest scored readings."""
-    return scored.groupBy("device_id").applyInPandasWithState(
+    """Per-device bounded state of the five newest scored readings.
+
+    Each input partition first keeps its own five newest readings per device
+    (a stateless map-side step), so a device sending a third of a batch still
+    hands the state update at most five rows per partition.
+    """
+    reduced = scored.mapInPandas(_partial_latest, scored.schema)
+    return reduced.groupBy("device_id").applyInPandasWithState(
         _keep_latest, LATEST_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
