@@ -14,7 +14,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "tessera.output.dir"
 
@@ -41,6 +41,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, which is set up first if needed."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=eager)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for published tables, exports, models and stream state.
 
