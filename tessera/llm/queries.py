@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import licenses, mixing, packing, quality, simhash, toxicity
+from tessera.llm import (
+    ball_tree, embedding_links, language_model, licenses, mixing, packing, quality, simhash, token_matrix, toxicity,
+)
 from tessera.sources.tables import read_table
 
 TOXIC = 0.5
@@ -103,3 +105,33 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
         licenses.joined_labels(F.col("matches")).alias("labels"),
         licenses.confidence(F.col("matches")).alias("score"),
     )
+
+
+def linked_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Near-duplicate links of each embedding at a cosine of 0.9, its group, and whether it stays."""
+    linked = embedding_links.link_embeddings(read_table(spark, base_dir, "embeddings"))
+    return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product, in steps of 1/64, for one embedding in twenty."""
+    x = F.col("embedding").cast("array<double>")
+    finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    whole = read_table(spark, base_dir, "embeddings").where(finite).select(
+        "vec_id", F.transform(x, lambda v: F.floor(64 * v)).alias("vector")
+    )
+    return ball_tree.top_inner_products(whole, F.col("vec_id") % 20 == 0, 20)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of each document under a bigram model; one document in seven is held out."""
+    learn = _fold("doc_id", 7) != 2
+    scores = language_model.score_texts(read_table(spark, base_dir, "documents"), learn)
+    return scores.withColumn("held_out", ~F.col("learned")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def token_matrices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as packed matrices of token ids, 2048 wide."""
+    return token_matrix.pack_token_ids(read_table(spark, base_dir, "documents"))
