@@ -1,7 +1,7 @@
 """Hashed features of texts and bounded training samples for text classifiers.
 
 A text's features are the distinct buckets of its words, of each word's first
-four and last three characters, and of binned statistics of its structure.
+four and last three bytes, and of binned statistics of its structure.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.text import coded_words, hashes, slices
+from tessera.llm.text import coded_words, hashes, slices, word_edges
 
-BUCKETS = 1 << 18
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
 SAMPLE_ROWS = 12_000
 BATCH_ROWS = 500
 LEAST_DOCUMENTS = 5  # features of fewer sample documents are noise and get no weight
@@ -30,30 +31,39 @@ class Sparse(NamedTuple):
     column: np.ndarray
 
 
-def _buckets(words: pa.Array, seed: int) -> np.ndarray:
-    return (hashes(words, seed) % np.uint64(BUCKETS)).astype(np.int64)
+def _buckets(codes: np.ndarray) -> np.ndarray:
+    return (codes & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+_BYTES = np.arange(256)
+_LETTERS = (_BYTES | 32 >= ord("a")) & (_BYTES | 32 <= ord("z"))
+_DIGITS = (_BYTES >= ord("0")) & (_BYTES <= ord("9"))
+_KINDS = {
+    "marks": (_BYTES > 32) & (_BYTES < 127) & ~_LETTERS & ~_DIGITS,
+    "digits": _DIGITS,
+    "capitals": _LETTERS & (_BYTES < ord("a")),
+}
 
 
 def structure(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Statistics of each text's shape: size, marks, letters, lines and repetition."""
-    texts = pc.fill_null(texts, "")
-    size = np.asarray(pc.binary_length(texts), dtype=float)
+    """Statistics of each text's shape: size, marks, digits, capitals and repeated lines."""
+    texts = pa.concat_arrays([pc.fill_null(texts, "")])
+    size = np.asarray(pc.binary_length(texts), dtype=np.int64)
     lines = pc.split_pattern(texts, "\n")
     of_line = np.repeat(np.arange(len(texts)), np.asarray(lines.value_lengths()))
     codes = np.asarray(lines.flatten().dictionary_encode().indices, dtype=np.int64)
-    different = np.bincount(np.unique(of_line * (codes.max(initial=0) + 1) + codes) // (codes.max(initial=0) + 1),
-                            minlength=len(texts))
-
-    def share(pattern: str) -> np.ndarray:
-        return np.asarray(pc.count_substring_regex(texts, pattern), dtype=float) / np.maximum(size, 1)
-
-    return {
-        "size": np.log2(size + 1),
-        "marks": 40 * np.sqrt(share(r"[!-/:-@\[-`{-~]")),
-        "digits": 20 * np.sqrt(share("[0-9]")),
-        "capitals": 20 * np.sqrt(share("[A-Z]")),
-        "lines": 8 * different / np.maximum(np.asarray(lines.value_lengths()), 1),
-    }
+    many = codes.max(initial=0) + 1
+    different = np.bincount(np.unique(of_line * many + codes) // many, minlength=len(texts))
+    stats = {"size": np.log2(size + 1.0), "lines": 8 * different / np.maximum(np.asarray(lines.value_lengths()), 1)}
+    memory = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    memory, full = memory[ends[0] : ends[-1]], size > 0
+    for name, kind in _KINDS.items():
+        count = np.zeros(len(texts))
+        if full.any():
+            count[full] = np.add.reduceat(kind[memory], (ends[:-1] - ends[0])[full], dtype=np.int64)
+        stats[name] = 30 * np.sqrt(count / np.maximum(size, 1))
+    return stats
 
 
 def text_features(texts: pa.Array, swaps: dict[str, str] | None = None,
@@ -66,8 +76,8 @@ def text_features(texts: pa.Array, swaps: dict[str, str] | None = None,
     vocabulary = words.vocabulary
     if swaps:
         vocabulary = pa.array([swaps.get(w, w) for w in vocabulary.to_pylist()], pa.string())
-    kinds = [vocabulary, pc.utf8_slice_codeunits(vocabulary, 0, 4), pc.utf8_slice_codeunits(vocabulary, -3)]
-    pairs = [words.doc * BUCKETS + _buckets(kind, seed)[words.code] for seed, kind in enumerate(kinds)]
+    kinds = [hashes(vocabulary), *word_edges(vocabulary, 4, 3)]
+    pairs = [(words.doc << BUCKET_BITS) + _buckets(kind)[words.code] for kind in kinds]
     shape = structure(texts)
     words_per_text = np.bincount(words.doc, minlength=len(texts))
     shape["length"] = 3 * np.log2(1 + np.exp2(shape["size"]) / (words_per_text + 1))
@@ -78,9 +88,10 @@ def text_features(texts: pa.Array, swaps: dict[str, str] | None = None,
         bins = values.astype(np.int64)
         levels, place = np.unique(bins, return_inverse=True)
         names = pa.array([f"{name} {level}" for level in levels], pa.string())
-        pairs.append(np.arange(len(texts)) * BUCKETS + _buckets(names, 99)[place])
-    distinct = np.unique(np.concatenate(pairs))
-    return Sparse(len(texts), distinct // BUCKETS, distinct % BUCKETS)
+        pairs.append((np.arange(len(texts)) << BUCKET_BITS) + _buckets(hashes(names))[place])
+    ordered = np.sort(np.concatenate(pairs))
+    distinct = ordered[np.diff(ordered, prepend=-1) > 0]
+    return Sparse(len(texts), distinct >> BUCKET_BITS, distinct & (BUCKETS - 1))
 
 
 def as_lists(found: Sparse) -> pa.Array:

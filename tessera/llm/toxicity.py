@@ -43,7 +43,8 @@ mujeres hombres niñas niños
 musulmanes cristianos judíos
 """
 SWAP_WEIGHT = 1.0
-DECAY = 1e-5
+DECAY = 1e-4
+TOXIC_WEIGHT = 3.0  # of a toxic text's error, as such texts are rare
 STEPS = 600
 
 
@@ -102,7 +103,8 @@ def fit_weights(x: Sparse, changed: Sparse, y: np.ndarray, swap_weight: float =
     steps, parts = Adam([w, bias], 0.05), max(1, len(y) // BATCH_ROWS)
     for i, part in enumerate(islice(cycle(batches(x, parts)), STEPS)):
         z = bias + np.bincount(part.row, w[part.column], minlength=part.rows)
-        error = (sigmoid(z) - y[i % parts :: parts]) / part.rows
+        label = y[i % parts :: parts]
+        error = (sigmoid(z) - label) * np.where(label > 0, TOXIC_WEIGHT, 1) / part.rows
         g = np.bincount(part.column, error[part.row], minlength=len(w))
         change = np.bincount(swap_row, sign * w[swap_column], minlength=x.rows)
         pull = 2 * swap_weight / len(y) * np.bincount(swap_column, sign * change[swap_row], minlength=len(w))
