@@ -11,6 +11,9 @@ their counts in it, to the task that owns their hash; the owner adds up all
 blocks and answers each with the totals that differ from its own.  An n-gram
 is sent once for a block however often it occurs there, so a frequent one is
 no hot key, and one that a single block knows is never sent back.
+
+All of it is one query: counts, weights and scores share the shuffled texts
+and messages, and nothing but the number of blocks is computed beforehand.
 """
 
 from __future__ import annotations
@@ -24,7 +27,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.text import MIX, coded_words, hashes, slices
-from tessera.session import checkpointed
 
 ORDER = 2
 BLOCK_BYTES = 12 << 20
@@ -37,8 +39,8 @@ START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 ONE = np.uint64(1)
 
 SCORED, KEPT, HELD = 0, 1, 2  # roles of a document
-COUNTS = "owner int, block int, grams array<long>, kept array<int>, held array<int>"
-ANSWERS = "block int, grams array<long>, kept array<int>, held array<int>, distinct long, tokens long, distinct_kept long, tokens_kept long"
+MESSAGE = "{to} int, block int, n int, grams binary, kept binary, held binary"
+SUMS = "distinct long, tokens long, distinct_kept long, tokens_kept long"
 
 
 class Grams(NamedTuple):
@@ -88,8 +90,43 @@ def _block(texts: pa.ChunkedArray, role: np.ndarray, order: int) -> Block:
     return Block(doc, token, grams)
 
 
-def _lists(values: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers as compressed planes of equal bytes, the high ones of which are mostly zero."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, -1).T).view(kind).ravel()
+
+
+def _messages(to: str, by: np.ndarray, everyone: np.ndarray, block: int | np.ndarray, grams, kept, held) -> pa.Table:
+    """A message for each of ``everyone`` with the n-grams, ascending, whose ``by`` it is."""
+    order = np.lexsort((grams, by))
+    grams, kept, held = grams[order], kept[order].astype(np.int32), held[order].astype(np.int32)
+    low, high = (np.searchsorted(by[order], everyone, side) for side in ("left", "right"))
+    parts = [slice(a, b) for a, b in zip(low, high)]
+    return pa.table({
+        to: pa.array(everyone, pa.int32()), "block": pa.array(np.broadcast_to(block, len(everyone)), pa.int32()),
+        "n": pa.array(high - low, pa.int32()),
+        "grams": pa.array([_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+        "kept": pa.array([_packed(kept[p]) for p in parts], pa.binary()),
+        "held": pa.array([_packed(held[p]) for p in parts], pa.binary()),
+    })
+
+
+def _read(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Block, n-gram and both counts of everything in some messages."""
+    rows = messages.select(["block", "n", "grams", "kept", "held"]).to_pylist()
+    join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
+    return (
+        np.repeat(np.array([r["block"] for r in rows], np.int32), [r["n"] for r in rows]),
+        join((np.cumsum(_unpacked(r["grams"], r["n"], np.uint64), dtype=np.uint64) for r in rows), np.uint64),
+        join((_unpacked(r["kept"], r["n"], np.int32) for r in rows), np.int32),
+        join((_unpacked(r["held"], r["n"], np.int32) for r in rows), np.int32),
+    )
 
 
 def _send(docs: pa.Table, order: int, owners: int) -> pa.Table:
@@ -97,45 +134,40 @@ def _send(docs: pa.Table, order: int, owners: int) -> pa.Table:
     grams = _block(docs["text"], np.asarray(docs["role"]), order).grams
     distinct, kept, held = (np.concatenate([getattr(g, f) for g in grams]) for f in ("distinct", "kept", "held"))
     owner = ((distinct >> ONE) % np.uint64(owners)).astype(np.int32)
-    by = np.argsort(owner, kind="stable")
-    present, first = np.unique(owner[by], return_index=True)
-    ends = np.concatenate([first, [len(by)]])
-    return pa.table({
-        "owner": pa.array(present, pa.int32()), "block": pa.array(np.full(len(present), docs["block"][0].as_py()), pa.int32()),
-        "grams": _lists(distinct[by].view(np.int64), ends, pa.int64()),
-        "kept": _lists(kept[by], ends, pa.int32()), "held": _lists(held[by], ends, pa.int32()),
-    })
+    return _messages("owner", owner, np.unique(owner), docs["block"][0].as_py(), distinct, kept, held)
 
 
-def _answer(sent: pa.Table) -> pa.Table:
-    """Totals over all blocks, to each block for which they differ from its own; and the owner's sums."""
-    flat = lambda name: np.asarray(pc.list_flatten(sent[name]))
-    grams, kept, held = flat("grams").view(np.uint64), flat("kept"), flat("held")
-    block = np.repeat(np.asarray(sent["block"]), np.asarray(pc.list_value_length(sent["grams"])))
+def _totals(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    block, grams, kept, held = _read(sent)
     distinct, place = np.unique(grams, return_inverse=True)
-    all_kept, all_held = (np.bincount(place, x, len(distinct)).astype(np.int64) for x in (kept, held))
-    single = (distinct & ONE == ONE) & (distinct != START | ONE)
-    total = (all_kept + all_held)[single]
-    other = (all_kept[place] != kept) | (all_held[place] != held)
-    by = np.flatnonzero(other)[np.argsort(block[other], kind="stable")]
-    present, first = np.unique(block[by], return_index=True)
-    ends = np.concatenate([first, [len(by)]])
+    sums = (np.bincount(place, x, len(distinct)).astype(np.int64) for x in (kept, held))
+    return block, grams, kept, held, place, *sums
+
+
+def _answer(sent: pa.Table) -> pa.Table:
+    """Totals over all blocks, to each block for the n-grams where they differ from its own."""
+    block, grams, kept, held, place, all_kept, all_held = _totals(sent)
     most = np.iinfo(np.int32).max
-    sums = [int((total > 0).sum()), int(total.sum()), int((all_kept[single] > 0).sum()), int(all_kept[single].sum())]
-    names = [field.split()[0] for field in ANSWERS.split(", ")]
-    # The owner's sums stand in a row without a block.
-    ends = np.concatenate([ends, ends[-1:]])
-    return pa.table([
-        pa.array([*present.tolist(), None], pa.int32()), _lists(grams[by].view(np.int64), ends, pa.int64()),
-        *(_lists(np.minimum(x[place[by]], most), ends, pa.int32()) for x in (all_kept, all_held)),
-        *(pa.array([0] * len(present) + [x], pa.int64()) for x in sums),
-    ], names)
+    all_kept, all_held = (np.minimum(x, most)[place] for x in (all_kept, all_held))
+    other = (all_kept != kept) | (all_held != held)
+    everyone = np.unique(np.asarray(sent["block"]))
+    return _messages("owner", block[other], everyone, everyone, grams[other], all_kept[other], all_held[other])
+
+
+def _sums(sent: pa.Table) -> pa.Table:
+    """How many single tokens an owner has, distinct and in all, with and without deleted texts."""
+    _, grams, kept, held = _read(sent)
+    single = (grams & ONE == ONE) & (grams != START | ONE)
+    distinct, place = np.unique(grams[single], return_inverse=True)
+    all_kept, all_held = (np.bincount(place, x[single], len(distinct)).astype(np.int64) for x in (kept, held))
+    total = all_kept + all_held
+    sums = [(total > 0).sum(), total.sum(), (all_kept > 0).sum(), all_kept.sum()]
+    return pa.table([pa.array([int(x)], pa.int64()) for x in sums], [field.split()[0] for field in SUMS.split(", ")])
 
 
 def _with_totals(block: Block, answers: pa.Table) -> list[Grams]:
     """The block's n-grams with counts over all blocks."""
-    told = np.asarray(pc.list_flatten(answers["grams"]), dtype=np.int64).view(np.uint64)
-    kept, held = (np.asarray(pc.list_flatten(answers[name]), dtype=np.int32) for name in ("kept", "held"))
+    _, told, kept, held = _read(answers)
     out = []
     for g in block.grams:
         at = np.minimum(np.searchsorted(g.distinct, told), max(len(g.distinct) - 1, 0))
@@ -169,16 +201,22 @@ class Sums(NamedTuple):
     tokens_kept: int
 
 
-def _histogram(docs: pa.Table, answers: pa.Table, order: int, sums: Sums) -> pa.Table:
+def _of_all(answers: pa.Table) -> Sums:
+    return Sums(*(answers[name][0].as_py() for name in Sums._fields))
+
+
+def _histogram(docs: pa.Table, answers: pa.Table, order: int) -> pa.Table:
     """How many deleted tokens have which context bucket and estimates, in bins."""
-    block = _block(docs["text"], np.asarray(docs["role"]), order)
+    role, sums = np.asarray(docs["role"]), _of_all(answers)
+    block = _block(docs["text"], role, order)
     grams = _with_totals(block, answers)
     at, bucket, estimates = _estimates(block, [g.kept for g in grams], sums.tokens_kept, sums.distinct_kept)
-    mine = np.asarray(docs["role"])[block.doc[at]] == HELD
+    mine = role[block.doc[at]] == HELD
     with np.errstate(divide="ignore"):
         bins = np.maximum(np.round(STEPS * np.log2(estimates[1:, mine])), NEVER).astype(np.int64)
     rows, n = np.unique(np.vstack([bucket[mine], bins]).T, axis=0, return_counts=True)
-    return pa.table([_lists(rows.ravel(), np.arange(len(rows) + 1) * (order + 1), pa.int64()), pa.array(n, pa.int64())], ["bins", "n"])
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (order + 1), pa.int32()), pa.array(rows.ravel()))
+    return pa.table([lists, pa.array(n, pa.int64())], ["bins", "n"])
 
 
 def fit_weights(bins: np.ndarray, n: np.ndarray, order: int, uniform: float) -> np.ndarray:
@@ -200,7 +238,8 @@ def fit_weights(bins: np.ndarray, n: np.ndarray, order: int, uniform: float) ->
     return weights
 
 
-def _score(docs: pa.Table, answers: pa.Table, order: int, sums: Sums, weights: np.ndarray) -> pa.Table:
+def _score(docs: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+    sums, weights = _of_all(answers), np.array(answers["weights"][0].as_py()).reshape(BUCKETS, order + 1)
     block = _block(docs["text"], np.asarray(docs["role"]), order)
     counts = [g.kept.astype(np.int64) + g.held for g in _with_totals(block, answers)]
     at, bucket, estimates = _estimates(block, counts, sums.tokens, sums.distinct)
@@ -209,6 +248,7 @@ def _score(docs: pa.Table, answers: pa.Table, order: int, sums: Sums, weights: n
     return pa.table({
         "key": docs["key"], "learned": pc.not_equal(docs["role"], SCORED),
         "n_tokens": pa.array(by_doc(None), pa.int64()), "n_known": pa.array(by_doc(seen > 0).astype(np.int64)),
+        "train_tokens": pa.array(np.full(len(docs), sums.tokens), pa.int64()),
         "base_score": pa.array(by_doc(np.log10((seen + 1) / (sums.tokens + sums.distinct + 1)))),
         "score": pa.array(by_doc(np.log10(np.einsum("it,ti->t", estimates, weights[bucket])))),
     })
@@ -225,31 +265,39 @@ def score_texts(
     Null and blank texts are an end mark alone; a null ``learn`` is false.
     """
     size = docs.agg(F.sum(F.octet_length(text) + 1)).first()[0] or 0
-    blocks = -(-size // BLOCK_BYTES) or 1
-    mixed = F.xxhash64(key, text)
-    deleted = F.pmod(F.xxhash64(mixed), F.lit(DELETED)) == 0
+    blocks = max(DELETED, -(-size // BLOCK_BYTES))
+    block = F.pmod(F.xxhash64(key, text), F.lit(blocks)).cast("int")
+    learned = F.when(F.col("block") % DELETED == 0, HELD).otherwise(KEPT)
     dealt = docs.select(
-        F.col(key).alias("key"), F.col(text).alias("text"), F.pmod(mixed, F.lit(blocks)).cast("int").alias("block"),
-        F.when(learn, F.when(deleted, HELD).otherwise(KEPT)).otherwise(SCORED).alias("role"),
-    )
-    sent = dealt.select("text", "block", "role").groupBy("block").applyInArrow(lambda t: _send(t, order, blocks), COUNTS)
-    answers = checkpointed(sent.groupBy("owner").applyInArrow(_answer, ANSWERS))
-    sums = Sums(*(x or 0 for x in answers.agg(*[F.sum(c) for c in Sums._fields]).first()))
-    told = answers.where("block is not null").select("block", "grams", "kept", "held")
-    with_told = lambda some: some.groupBy("block").cogroup(told.groupBy("block"))
-    table = (
-        with_told(dealt.where(F.col("role") == HELD))
-        .applyInArrow(lambda d, a: _histogram(d, a, order, sums), "bins array<long>, n long")
-        .groupBy("bins").agg(F.sum("n").alias("n")).toArrow()
-    )
-    bins = np.asarray(pc.list_flatten(table["bins"]), dtype=np.int64).reshape(-1, order + 1)
-    weights = fit_weights(bins, np.asarray(table["n"], dtype=float), order, 1 / (sums.distinct_kept + 1))
-    kind = docs.schema[key].dataType.simpleString()
-    scores = with_told(dealt).applyInArrow(
-        lambda d, a: _score(d, a, order, sums, weights),
-        f"key {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double",
+        F.col(key).alias("key"), F.col(text).alias("text"), block.alias("block"), learn.alias("learn"),
+    ).select("key", "text", "block", F.when(F.col("learn"), learned).otherwise(SCORED).alias("role"))
+    sent = dealt.groupBy("block").applyInArrow(lambda t: _send(t, order, blocks), MESSAGE.format(to="owner"))
+    by_owner = sent.groupBy("owner")
+    # One row of sums and one of weights: safe to hand to every task.
+    sums = by_owner.applyInArrow(_sums, SUMS).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in Sums._fields])
+    answers = by_owner.applyInArrow(_answer, MESSAGE.format(to="owner")).crossJoin(F.broadcast(sums))
+
+    @F.arrow_udf("array<double>")
+    def weigh(tables: pa.Array, distinct: pa.Array) -> pa.Array:
+        out = []
+        for table, size in zip(tables, distinct.to_pylist()):
+            bins = np.asarray(table.values.field("bins").flatten(), dtype=np.int64).reshape(-1, order + 1)
+            n = np.asarray(table.values.field("n"), dtype=float)
+            out.append(fit_weights(bins, n, order, 1 / (size + 1)).ravel())
+        return pa.array(out, pa.list_(pa.float64()))
+
+    weights = (
+        dealt.where(F.col("block") % DELETED == 0).groupBy("block")
+        .cogroup(answers.where(F.col("block") % DELETED == 0).groupBy("block"))
+        .applyInArrow(lambda d, a: _histogram(d, a, order), "bins array<long>, n long")
+        .groupBy("bins").agg(F.sum("n").alias("n"))
+        .agg(F.collect_list(F.struct("bins", "n")).alias("table"))  # as many as there are bins
+        .crossJoin(sums.select(F.col("distinct_kept").alias("size")))
+        .select(weigh("table", "size").alias("weights"))
     )
-    return scores.select(
-        F.col("key").alias(key), "learned", "n_tokens", "n_known", F.lit(sums.tokens).cast("long").alias("train_tokens"),
-        "base_score", "score",
+    scores = dealt.groupBy("block").cogroup(answers.crossJoin(F.broadcast(weights)).groupBy("block")).applyInArrow(
+        lambda d, a: _score(d, a, order),
+        f"key {docs.schema[key].dataType.simpleString()}, learned boolean, n_tokens long, n_known long, "
+        "train_tokens long, base_score double, score double",
     )
+    return scores.withColumnRenamed("key", key)
