@@ -8,9 +8,9 @@ documents deleted from the counts; the final counts cover all of them.
 Counts grow with the corpus, so no task holds all of them.  Documents are
 dealt into blocks of bounded text.  A block sends its distinct n-grams, with
 their counts in it, to the task that owns their hash; the owner adds up all
-blocks and answers each with the totals that differ from its own.  An n-gram
-is sent once for a block however often it occurs there, so a frequent one is
-no hot key, and one that a single block knows is never sent back.
+blocks and answers each with the totals alone, in the order it was asked.  An
+n-gram is sent once for a block however often it occurs there, so a frequent
+one is no hot key.
 
 All of it is one query: counts, weights and scores share the shuffled texts
 and messages, and nothing but the number of blocks is computed beforehand.
@@ -39,7 +39,8 @@ START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 ONE = np.uint64(1)
 
 SCORED, KEPT, HELD = 0, 1, 2  # roles of a document
-MESSAGE = "{to} int, block int, n int, grams binary, kept binary, held binary"
+COUNTS = "owner int, block int, n int, grams binary, kept binary, held binary"
+TOTALS = "owner int, block int, n int, kept binary, held binary"
 SUMS = "distinct long, tokens long, distinct_kept long, tokens_kept long"
 
 
@@ -102,61 +103,58 @@ def _unpacked(packed: bytes, n: int, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(size, -1).T).view(kind).ravel()
 
 
-def _messages(to: str, by: np.ndarray, everyone: np.ndarray, block: int | np.ndarray, grams, kept, held) -> pa.Table:
-    """A message for each of ``everyone`` with the n-grams, ascending, whose ``by`` it is."""
-    order = np.lexsort((grams, by))
-    grams, kept, held = grams[order], kept[order].astype(np.int32), held[order].astype(np.int32)
-    low, high = (np.searchsorted(by[order], everyone, side) for side in ("left", "right"))
-    parts = [slice(a, b) for a, b in zip(low, high)]
-    return pa.table({
-        to: pa.array(everyone, pa.int32()), "block": pa.array(np.broadcast_to(block, len(everyone)), pa.int32()),
-        "n": pa.array(high - low, pa.int32()),
-        "grams": pa.array([_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
-        "kept": pa.array([_packed(kept[p]) for p in parts], pa.binary()),
-        "held": pa.array([_packed(held[p]) for p in parts], pa.binary()),
-    })
+def _parts(sizes: np.ndarray) -> list[slice]:
+    ends = np.cumsum(sizes).tolist()
+    return [slice(a, b) for a, b in zip([0, *ends], ends)]
 
 
-def _read(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Block, n-gram and both counts of everything in some messages."""
-    rows = messages.select(["block", "n", "grams", "kept", "held"]).to_pylist()
-    join = lambda parts, kind: np.concatenate([np.zeros(0, kind), *parts])
-    return (
-        np.repeat(np.array([r["block"] for r in rows], np.int32), [r["n"] for r in rows]),
-        join((np.cumsum(_unpacked(r["grams"], r["n"], np.uint64), dtype=np.uint64) for r in rows), np.uint64),
-        join((_unpacked(r["kept"], r["n"], np.int32) for r in rows), np.int32),
-        join((_unpacked(r["held"], r["n"], np.int32) for r in rows), np.int32),
-    )
+def _counts(messages: pa.Table, name: str) -> np.ndarray:
+    packed = zip(messages[name].to_pylist(), messages["n"].to_pylist())
+    return np.concatenate([np.zeros(0, np.int32), *(_unpacked(x, n, np.int32) for x, n in packed)])
+
+
+def _grams(messages: pa.Table) -> np.ndarray:
+    packed = zip(messages["grams"].to_pylist(), messages["n"].to_pylist())
+    parts = (np.cumsum(_unpacked(x, n, np.uint64), dtype=np.uint64) for x, n in packed)
+    return np.concatenate([np.zeros(0, np.uint64), *parts])
+
+
+def _by_owner(grams: list[Grams], owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """Owner of each n-gram of all orders, and the order in which they are sent."""
+    owner = ((np.concatenate([g.distinct for g in grams]) >> ONE) % np.uint64(owners)).astype(np.int32)
+    return owner, np.argsort(owner, kind="stable")
 
 
 def _send(docs: pa.Table, order: int, owners: int) -> pa.Table:
     """The distinct n-grams of a block with their counts in it, for each owner."""
     grams = _block(docs["text"], np.asarray(docs["role"]), order).grams
-    distinct, kept, held = (np.concatenate([getattr(g, f) for g in grams]) for f in ("distinct", "kept", "held"))
-    owner = ((distinct >> ONE) % np.uint64(owners)).astype(np.int32)
-    return _messages("owner", owner, np.unique(owner), docs["block"][0].as_py(), distinct, kept, held)
-
-
-def _totals(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    block, grams, kept, held = _read(sent)
-    distinct, place = np.unique(grams, return_inverse=True)
-    sums = (np.bincount(place, x, len(distinct)).astype(np.int64) for x in (kept, held))
-    return block, grams, kept, held, place, *sums
+    owner, sending = _by_owner(grams, owners)
+    distinct, kept, held = (np.concatenate([getattr(g, f) for g in grams])[sending] for f in ("distinct", "kept", "held"))
+    present, sizes = np.unique(owner, return_counts=True)
+    parts = _parts(sizes)
+    return pa.table({
+        "owner": pa.array(present), "block": pa.array([docs["block"][0].as_py()] * len(present), pa.int32()),
+        "n": pa.array(sizes, pa.int32()),
+        "grams": pa.array([_packed(np.diff(distinct[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+        "kept": pa.array([_packed(kept[p]) for p in parts], pa.binary()),
+        "held": pa.array([_packed(held[p]) for p in parts], pa.binary()),
+    })
 
 
 def _answer(sent: pa.Table) -> pa.Table:
-    """Totals over all blocks, to each block for the n-grams where they differ from its own."""
-    block, grams, kept, held, place, all_kept, all_held = _totals(sent)
-    most = np.iinfo(np.int32).max
-    all_kept, all_held = (np.minimum(x, most)[place] for x in (all_kept, all_held))
-    other = (all_kept != kept) | (all_held != held)
-    everyone = np.unique(np.asarray(sent["block"]))
-    return _messages("owner", block[other], everyone, everyone, grams[other], all_kept[other], all_held[other])
+    """Totals over all blocks, to each block for what it has sent."""
+    distinct, place = np.unique(_grams(sent), return_inverse=True)
+    answers, parts = sent.select(["owner", "block", "n"]), _parts(np.asarray(sent["n"]))
+    for name in ("kept", "held"):
+        total = np.bincount(place, _counts(sent, name), len(distinct))
+        told = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)[place]
+        answers = answers.append_column(name, pa.array([_packed(told[p]) for p in parts], pa.binary()))
+    return answers
 
 
 def _sums(sent: pa.Table) -> pa.Table:
     """How many single tokens an owner has, distinct and in all, with and without deleted texts."""
-    _, grams, kept, held = _read(sent)
+    grams, kept, held = _grams(sent), _counts(sent, "kept"), _counts(sent, "held")
     single = (grams & ONE == ONE) & (grams != START | ONE)
     distinct, place = np.unique(grams[single], return_inverse=True)
     all_kept, all_held = (np.bincount(place, x[single], len(distinct)).astype(np.int64) for x in (kept, held))
@@ -165,16 +163,17 @@ def _sums(sent: pa.Table) -> pa.Table:
     return pa.table([pa.array([int(x)], pa.int64()) for x in sums], [field.split()[0] for field in SUMS.split(", ")])
 
 
-def _with_totals(block: Block, answers: pa.Table) -> list[Grams]:
+def _with_totals(block: Block, answers: pa.Table, owners: int) -> list[Grams]:
     """The block's n-grams with counts over all blocks."""
-    _, told, kept, held = _read(answers)
-    out = []
-    for g in block.grams:
-        at = np.minimum(np.searchsorted(g.distinct, told), max(len(g.distinct) - 1, 0))
-        mine = g.distinct[at] == told if len(g.distinct) else np.zeros(len(told), dtype=bool)
-        g.kept[at[mine]], g.held[at[mine]] = kept[mine], held[mine]
-        out.append(g)
-    return out
+    _, sending = _by_owner(block.grams, owners)
+    answers = answers.sort_by("owner")
+    ends = np.cumsum([len(g.distinct) for g in block.grams])[:-1]
+    totals = []
+    for name in ("kept", "held"):
+        total = np.empty(len(sending), dtype=np.int32)
+        total[sending] = _counts(answers, name)
+        totals.append(np.split(total, ends))
+    return [g._replace(kept=kept, held=held) for g, kept, held in zip(block.grams, *totals)]
 
 
 def _estimates(block: Block, counts: list[np.ndarray], tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -205,11 +204,11 @@ def _of_all(answers: pa.Table) -> Sums:
     return Sums(*(answers[name][0].as_py() for name in Sums._fields))
 
 
-def _histogram(docs: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+def _histogram(docs: pa.Table, answers: pa.Table, order: int, owners: int) -> pa.Table:
     """How many deleted tokens have which context bucket and estimates, in bins."""
     role, sums = np.asarray(docs["role"]), _of_all(answers)
     block = _block(docs["text"], role, order)
-    grams = _with_totals(block, answers)
+    grams = _with_totals(block, answers, owners)
     at, bucket, estimates = _estimates(block, [g.kept for g in grams], sums.tokens_kept, sums.distinct_kept)
     mine = role[block.doc[at]] == HELD
     with np.errstate(divide="ignore"):
@@ -238,10 +237,10 @@ def fit_weights(bins: np.ndarray, n: np.ndarray, order: int, uniform: float) ->
     return weights
 
 
-def _score(docs: pa.Table, answers: pa.Table, order: int) -> pa.Table:
+def _score(docs: pa.Table, answers: pa.Table, order: int, owners: int) -> pa.Table:
     sums, weights = _of_all(answers), np.array(answers["weights"][0].as_py()).reshape(BUCKETS, order + 1)
     block = _block(docs["text"], np.asarray(docs["role"]), order)
-    counts = [g.kept.astype(np.int64) + g.held for g in _with_totals(block, answers)]
+    counts = [g.kept.astype(np.int64) + g.held for g in _with_totals(block, answers, owners)]
     at, bucket, estimates = _estimates(block, counts, sums.tokens, sums.distinct)
     seen = counts[0][block.grams[0].place[at]]
     by_doc = lambda x: np.bincount(block.doc[at], x, len(docs))
@@ -271,11 +270,11 @@ def score_texts(
     dealt = docs.select(
         F.col(key).alias("key"), F.col(text).alias("text"), block.alias("block"), learn.alias("learn"),
     ).select("key", "text", "block", F.when(F.col("learn"), learned).otherwise(SCORED).alias("role"))
-    sent = dealt.groupBy("block").applyInArrow(lambda t: _send(t, order, blocks), MESSAGE.format(to="owner"))
+    sent = dealt.groupBy("block").applyInArrow(lambda t: _send(t, order, blocks), COUNTS)
     by_owner = sent.groupBy("owner")
     # One row of sums and one of weights: safe to hand to every task.
     sums = by_owner.applyInArrow(_sums, SUMS).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in Sums._fields])
-    answers = by_owner.applyInArrow(_answer, MESSAGE.format(to="owner")).crossJoin(F.broadcast(sums))
+    answers = by_owner.applyInArrow(_answer, TOTALS).crossJoin(F.broadcast(sums))
 
     @F.arrow_udf("array<double>")
     def weigh(tables: pa.Array, distinct: pa.Array) -> pa.Array:
@@ -289,14 +288,14 @@ def score_texts(
     weights = (
         dealt.where(F.col("block") % DELETED == 0).groupBy("block")
         .cogroup(answers.where(F.col("block") % DELETED == 0).groupBy("block"))
-        .applyInArrow(lambda d, a: _histogram(d, a, order), "bins array<long>, n long")
+        .applyInArrow(lambda d, a: _histogram(d, a, order, blocks), "bins array<long>, n long")
         .groupBy("bins").agg(F.sum("n").alias("n"))
         .agg(F.collect_list(F.struct("bins", "n")).alias("table"))  # as many as there are bins
         .crossJoin(sums.select(F.col("distinct_kept").alias("size")))
         .select(weigh("table", "size").alias("weights"))
     )
     scores = dealt.groupBy("block").cogroup(answers.crossJoin(F.broadcast(weights)).groupBy("block")).applyInArrow(
-        lambda d, a: _score(d, a, order),
+        lambda d, a: _score(d, a, order, blocks),
         f"key {docs.schema[key].dataType.simpleString()}, learned boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double",
     )
