@@ -30,21 +30,21 @@ def null_missing(c: Column | str) -> Column:
 def strict_long(c: Column | str) -> Column:
     """64-bit integer when the text is an optional sign and ASCII digits."""
     c = _col(c)
-    return F.when(c.rlike("^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike("^[+-]?[0-9]+\\z"), c.try_cast("bigint"))
 
 
 def strict_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
     """Exact decimal when the text is a plain number: sign, digits, point, digits."""
     c = _col(c)
     return F.when(
-        c.rlike("^[+-]?[0-9]+([.][0-9]+)?$"), c.try_cast(f"decimal({precision},{scale})")
+        c.rlike("^[+-]?[0-9]+([.][0-9]+)?\\z"), c.try_cast(f"decimal({precision},{scale})")
     )
 
 
 def positive_whole(c: Column | str) -> Column:
     """64-bit integer when the text is only ASCII digits with a value above 0."""
     c = _col(c)
-    v = F.when(c.rlike("^[0-9]+$"), c.try_cast("bigint"))
+    v = F.when(c.rlike("^[0-9]+\\z"), c.try_cast("bigint"))
     return F.when(v > 0, v)
 
 

@@ -26,7 +26,7 @@ from tessera.operators.models import (
     train_together,
     with_class_weights,
 )
-from tessera.plans.scorecard import CREDIT_FEATURES, CREDIT_LABEL, complete_credit
+from tessera.plans.scorecard import CREDIT_FEATURES, CREDIT_LABEL, complete_credit, read_credit
 from tessera.session import output_root
 from tessera.sources.store import TableStore
 
@@ -166,7 +166,7 @@ def credit_imbalance_study(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole study: metrics per variant; side tables are published."""
     study = CreditStudy(spark, base_dir)
     store = TableStore(spark, f"{output_root(spark)}/estudos/credito")
-    store.publish(class_distribution(study.rows, CREDIT_LABEL), "distribuicao_classes")
+    store.publish(class_distribution(read_credit(spark, base_dir), CREDIT_LABEL), "distribuicao_classes")
     store.publish(study.importances(), "importancias")
     store.publish(study.comparison(), "comparacao_variantes")
     return study.metrics()

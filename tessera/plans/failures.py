@@ -23,6 +23,7 @@ from tessera.operators.evaluate import (
 )
 from tessera.operators.features import fit_scaler, scale, stratified_split
 from tessera.operators.models import positive_probability, train_forest, with_class_weights
+from tessera.session import checkpointed
 from tessera.sources.tables import FAILURE_SENSORS, read_table
 
 LABEL = "falha"
@@ -59,7 +60,7 @@ class FailureJob:
         return scored.select("id", LABEL, "score", argmax_class(F.col("score")).alias("previsao"))
 
     def metrics(self) -> DataFrame:
-        scores = self.scores().checkpoint(eager=True)
+        scores = checkpointed(self.scores())
         pred = scores.withColumn("__pred", apply_threshold(F.col("score"), 0.5))
         ratios = binary_metrics(confusion(pred, LABEL, "__pred")).first().asDict()
         auc = roc_auc(scores, LABEL, "score").first()["auc"]

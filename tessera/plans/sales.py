@@ -20,7 +20,7 @@ from tessera.operators.keys import surrogate_key
 from tessera.operators.quality import KeyViolationError, key_violations
 from tessera.operators.star import date_dimension, entity_dimension
 from tessera.plans.shipments import stage
-from tessera.session import output_root
+from tessera.session import output_root, run_folder
 from tessera.sources.store import TableStore
 from tessera.sources.tables import read_table
 
@@ -167,16 +167,17 @@ STAR_TABLES = ("fato_vendas", "dim_cliente", "dim_produto", "dim_tempo")
 
 
 def export_star(spark: SparkSession, star: SalesStar, root: str) -> DataFrame:
-    """Each star table as delimited text with a header row under its own name.
+    """Each star table as delimited text with a header row in ``root/<table>``.
 
-    Returns tabela and linhas, the data rows found in the written folder.
+    ``root`` should be a new folder: an export never removes an earlier one.
+    Quotes are doubled, as spreadsheets expect.  Returns tabela and linhas.
     """
-    store = TableStore(spark, root)
     counts = []
     for name in STAR_TABLES:
         with stage(f"export {name}"):
-            path = store.publish(getattr(star, name), name, fmt="csv", header="true")
-            counts.append((name, spark.read.option("header", "true").csv(path).count()))
+            table = getattr(star, name)
+            table.write.csv(f"{root}/{name}", header=True, escape='"')
+            counts.append((name, table.count()))
     return spark.createDataFrame(counts, "tabela STRING, linhas BIGINT")
 
 
@@ -218,7 +219,7 @@ def sales_warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     star = build_star(tables)
     root = f"{output_root(spark)}/warehouse/vendas"
     written = publish_star(spark, star, root)
-    export_star(spark, star, f"{root}/export")
+    export_star(spark, star, run_folder(spark, "warehouse", "vendas", "export"))
     return spark.read.parquet(written["fato_vendas"])
 
 
@@ -236,7 +237,7 @@ def sales_fact_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def sales_star_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the sales star as text with headers; rows written per table."""
     star = build_star(read_order_entry(spark, base_dir))
-    return export_star(spark, star, f"{output_root(spark)}/warehouse/vendas/export")
+    return export_star(spark, star, run_folder(spark, "warehouse", "vendas", "export"))
 
 
 # ---------------------------------------------------------------- plain SQL of the results

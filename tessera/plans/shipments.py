@@ -34,7 +34,7 @@ from tessera.operators.quality import (
     require_key,
 )
 from tessera.operators.star import date_dimension, enrich, entity_dimension, value_dimension
-from tessera.session import output_root
+from tessera.session import checkpointed, output_root
 from tessera.sources.store import TableStore
 from tessera.sources.files import read_csv_text, read_json_records
 from tessera.sources.tables import SCHEMAS, read_table
@@ -146,14 +146,14 @@ def clean_shipments(raw: DataFrame) -> CleanShipments:
     The deduplicated table is checkpointed once: the median, the output and
     the later star all read it, and a lost executor cannot change it.
     """
-    kept = first_per_code(raw).select(
+    kept = checkpointed(first_per_code(raw).select(
         "id_transacao",
         "linha_origem",
         "id_cliente",
         parse_mixed_date(fold_text("data_texto")).alias("data_envio"),
         "valor_frete_usd",
         F.col("status_texto").alias("status_entrega"),
-    ).checkpoint(eager=True)
+    ))
     median, present, filled = exact_median(kept, "valor_frete_usd")
     rows = impute_constant(kept, "valor_frete_usd", median, FREIGHT_USD)
     return CleanShipments(rows, median, filled, present, raw, kept)

@@ -35,10 +35,10 @@ from tessera.plans.compressor import (
     score_readings,
 )
 from tessera.session import run_folder
-from tessera.sources.tables import SCHEMAS
+from tessera.sources.tables import SCHEMAS, table_path
 
 TRIGGER = "10 seconds"
-SOURCE_FILE = "leituras_compressor.parquet"
+SOURCE = "leituras_compressor"
 
 SCORED_COLUMNS = ["reading_id", "device_id", "ts", "status_operacao", "pressao_saida", "alerta"]
 
@@ -71,7 +71,7 @@ def reading_stream(
     ``pattern`` limits the stream to file names matching a glob, so a folder
     shared with other tables can be watched for one table's files.
     """
-    reader = spark.readStream.schema(SCHEMAS["leituras_compressor"])
+    reader = spark.readStream.schema(SCHEMAS[SOURCE])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
@@ -79,6 +79,16 @@ def reading_stream(
     return reader.parquet(source)
 
 
+def table_stream_path(base_dir: str) -> str:
+    """Path of the readings table for a stream, whether it is one file or a folder of part files.
+
+    A stream takes a single file only from a pattern, so the last letter is
+    written as one; it matches nothing else.
+    """
+    path = table_path(base_dir, SOURCE)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def scored_view(readings: DataFrame, models: RegimeModels) -> DataFrame:
     """The per-reading output: time, status, outlet pressure (2 places), alert,
     plus the arrival time that decides between readings sharing an id."""
@@ -223,8 +233,8 @@ def compressor_stream_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the readings through the scorer until drained; the committed scores."""
     ensure_models(spark, base_dir)
     run = run_folder(spark, "streams", "compressor_scoring")
-    query = start_scoring(spark, base_dir, model_store(spark, base_dir), f"{run}/saida", f"{run}/checkpoint",
-                          every=None, pattern=SOURCE_FILE)
+    query = start_scoring(spark, table_stream_path(base_dir), model_store(spark, base_dir), f"{run}/saida", f"{run}/checkpoint",
+                          every=None)
     query.awaitTermination()
     return read_scores(spark, f"{run}/saida")
 
@@ -233,7 +243,7 @@ def compressor_latest_five_stream(spark: SparkSession, base_dir: str) -> DataFra
     """Stream the readings into per-device state; the final five per device."""
     ensure_models(spark, base_dir)
     run = run_folder(spark, "streams", "compressor_latest")
-    query = start_latest(spark, base_dir, model_store(spark, base_dir), f"{run}/saida", f"{run}/checkpoint",
-                         every=None, pattern=SOURCE_FILE)
+    query = start_latest(spark, table_stream_path(base_dir), model_store(spark, base_dir), f"{run}/saida", f"{run}/checkpoint",
+                         every=None)
     query.awaitTermination()
     return read_latest(spark, f"{run}/saida")

@@ -118,13 +118,13 @@ def test_stream_equals_batch_across_batches_and_restart(spark, sf0001, trained,
 def test_stream_refuses_to_start_without_models(spark, sf0001, scratch):
     with pytest.raises(cp.ModelMissingError):
         st.start_scoring(spark, sf0001, f"{scratch}/no-models", f"{scratch}/out", f"{scratch}/ckpt",
-                         every=None, pattern=st.SOURCE_FILE)
+                         every=None, pattern="leituras_compressor.parquet")
 
 
 def test_continuous_scoring_starts_and_stops_on_demand(spark, sf0001, trained, scratch):
     store, _ = trained
     query = st.start_scoring(spark, sf0001, store, f"{scratch}/out", f"{scratch}/ckpt",
-                             every="1 second", pattern=st.SOURCE_FILE)
+                             every="1 second", pattern="leituras_compressor.parquet")
     try:
         query.processAllAvailable()
         assert query.isActive
@@ -133,3 +133,36 @@ def test_continuous_scoring_starts_and_stops_on_demand(spark, sf0001, trained, s
     assert not query.isActive
     readings = cp.read_readings(spark, sf0001)
     assert st.read_scores(spark, f"{scratch}/out").count() == readings.select("reading_id").distinct().count()
+
+
+def test_steady_meter_has_no_deviation(spark):
+    # Made-up readings: an hour meter standing still, one reading every ten minutes over 16 days.
+    t0 = datetime(2026, 5, 1)
+    df = spark.createDataFrame(
+        [(1, t0 + timedelta(minutes=10 * k), 30000.1) for k in range(2300)], "device_id LONG, ts TIMESTAMP, x DOUBLE"
+    )
+    row = trailing_features(df, "device_id", "ts", ["x"]).agg(F.max("x__std"), F.min("x__media")).first()
+    assert row[0] == 0.0 and row[1] == pytest.approx(30000.1)
+
+
+def test_stream_reads_file_and_folder_tables(spark, sf0001, scratch):
+    table = f"{sf0001}/leituras_compressor.parquet"
+    spark.read.parquet(table).repartition(3).write.parquet(f"{scratch}/leituras_compressor.parquet")
+    counts = []
+    for i, folder in enumerate((sf0001, scratch)):
+        query = (
+            st.reading_stream(spark, st.table_stream_path(folder)).select("reading_id").writeStream.format("parquet")
+            .option("path", f"{scratch}/out{i}").option("checkpointLocation", f"{scratch}/log{i}")
+            .trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        counts.append(spark.read.schema("reading_id LONG").parquet(f"{scratch}/out{i}").count())
+    assert counts == [spark.read.parquet(table).count()] * 2
+
+
+def test_store_that_lost_a_model_is_not_retrained(spark, scratch, monkeypatch):
+    monkeypatch.setattr(cp, "model_store", lambda *_: scratch)
+    log = spark.createDataFrame([(f"{scratch}/lost",)], "folder STRING")
+    log.write.json(f"{scratch}/_log")
+    with pytest.raises(cp.ModelMissingError):
+        cp.ensure_models(spark, scratch)

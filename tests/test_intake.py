@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from sqlcheck import assert_same_rows
 
+from tessera.functions.values import positive_whole, strict_decimal, strict_long
 from tessera.operators.quality import cleaning_audit, drop_incomplete, filter_positive_ints
 from tessera.plans import intake
 
@@ -44,3 +45,10 @@ def test_promotion_gate_decides_on_measured_accuracy(spark, sf001):
     assert strict.decisao == "reprovado" and lenient.decisao == "aprovado"
     dirty = intake.model_promotion_gate(spark, sf001, limpar=False).first()
     assert dirty.status_dados == "sujos" and dirty.removidos == 0
+
+
+def test_digits_before_a_line_break_are_not_a_number(spark):
+    # Made-up field with a line break at its end.
+    df = spark.createDataFrame([("41\n",), ("41",)], "x STRING")
+    row = df.select(positive_whole("x"), strict_long("x"), strict_decimal("x")).collect()
+    assert list(row[0]) == [None] * 3 and None not in row[1]

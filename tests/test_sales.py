@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from sqlcheck import assert_same_rows
@@ -72,3 +73,12 @@ def test_build_publishes_and_exports(spark, sf0001):
     exported = {r["tabela"]: r["linhas"] for r in sales.sales_star_export(spark, sf0001).collect()}
     assert exported["fato_vendas"] == fact.count()
     assert set(exported) == {"fato_vendas", "dim_cliente", "dim_produto", "dim_tempo"}
+
+
+def test_export_reads_back_as_the_same_rows(spark, scratch):
+    # Made-up names with the characters that delimited text must protect.
+    names = spark.createDataFrame([(1, 'a "quoted", name'), (2, "two\nlines")], "k LONG, nome STRING")
+    counts = sales.export_star(spark, SimpleNamespace(**dict.fromkeys(sales.STAR_TABLES, names)), f"{scratch}/export")
+    assert {r["linhas"] for r in counts.collect()} == {2}
+    back = spark.read.csv(f"{scratch}/export/dim_cliente", header=True, escape='"', multiLine=True, schema=names.schema)
+    assert sorted(back.collect()) == sorted(names.collect())
