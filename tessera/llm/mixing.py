@@ -23,7 +23,7 @@ BLOCK_ROWS = 32
 CYCLE_SLOTS = 1000
 NAMED_SOURCES = 64  # the largest sources are scheduled apart, all others as one
 SMOOTHING = 0.5
-RANGE_ROWS = 20_000
+RANGE_ROWS = 2_000
 
 
 def _let(value: Column, then) -> Column:
