@@ -89,23 +89,30 @@ def _masks(max_bits: int) -> list[int]:
 
 
 def _spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links within ``max_bits`` that connect all fingerprints such links can connect."""
-    found, rest = [], prints
+    """One link from the smallest member of each group that links within ``max_bits`` connect to every other.
+
+    Such stars leave the component search few steps to do.
+    """
+    found, rest = [], np.sort(prints)
     while len(rest) > 1:
-        queue, rest = [rest[0]], rest[1:]
+        smallest, rest = int(rest[0]), rest[1:]
+        queue = [rest.dtype.type(smallest)]
         while queue and len(rest):
             one = queue.pop()
             differ = rest ^ one
             shared = (differ.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
             near = (shared >= 8 - max_bits) & (np.bitwise_count(differ.view(np.uint64)) <= max_bits)
             hits, rest = rest[near], rest[~near]
-            found += [(int(one), int(h)) for h in hits]
+            found += [(smallest, int(h)) for h in hits]
             queue += list(hits)
     return found
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) between distinct longs in ``fingerprint``, enough to connect every group."""
+    """Pairs (a, b) of distinct longs in ``fingerprint`` that join every group of near fingerprints, and only those.
+
+    The two ends of a pair may be joined through others of their posting.
+    """
     if not 0 <= max_bits < 8:
         raise ValueError("max_bits must be from 0 to 7")
     keys = F.array(*[
