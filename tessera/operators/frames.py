@@ -2,24 +2,24 @@
 
 Frames are rows ``(frame_id, height, width, data)`` with row-major B, G, R
 bytes.  The per-frame work (colour threshold, morphology, border following)
-runs inside ``mapInPandas`` on the executors that scanned the frames, so
-pixels are never shuffled; only the small per-region rows move on.
+runs on the executors that scanned the frames, so pixels are never shuffled;
+only the small per-region rows move on.
 
 Kernels, in NumPy:
 - BGR to 8-bit HSV (hue 0-179), inclusive range test;
 - one 3x3 erosion that does not eat in from the image edge, two dilations;
-- 8-connected regions, keeping those not inside a hole of another region;
+- 8-connected regions, put together from runs of pixels, keeping those not inside a hole of another region;
 - each kept region's outer border traced in Suzuki-Abe order, with the
   shoelace area of the closed path through the border-pixel centres.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,14 +35,10 @@ MASK_SCHEMA = T.StructType([
     T.StructField("pixels_mascara", T.LongType()),
 ])
 
-REGION_SCHEMA = T.StructType([
-    T.StructField("frame_id", T.LongType()),
+REGIONS = T.ArrayType(T.StructType([
     T.StructField("area", T.DoubleType()),
-    T.StructField("x", T.IntegerType()),
-    T.StructField("y", T.IntegerType()),
-    T.StructField("w", T.IntegerType()),
-    T.StructField("h", T.IntegerType()),
-])
+    *(T.StructField(name, T.IntegerType()) for name in "xywh"),
+]))
 
 # Neighbour offsets (row, col), counter-clockwise on screen starting east.
 _DIRS = [(0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1), (1, 0), (1, 1)]
@@ -108,25 +104,33 @@ def clean_mask(pixels: np.ndarray) -> np.ndarray:
     return dilate(dilate(erode(color_mask(pixels))))
 
 
-def _label(grid: np.ndarray, neighbours: list[tuple[int, int]]) -> np.ndarray:
-    """Connected-component labels (0 = not in ``grid``), breadth first."""
-    rows, cols = grid.shape
-    labels = np.zeros(grid.shape, dtype=np.int32)
-    current = 0
-    for start in zip(*np.nonzero(grid)):
-        if labels[start]:
-            continue
-        current += 1
-        labels[start] = current
-        queue = deque([start])
-        while queue:
-            r, c = queue.popleft()
-            for dr, dc in neighbours:
-                rr, cc = r + dr, c + dc
-                if 0 <= rr < rows and 0 <= cc < cols and grid[rr, cc] and not labels[rr, cc]:
-                    labels[rr, cc] = current
-                    queue.append((rr, cc))
-    return labels
+def _runs(grid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end (exclusive) of each run of on pixels within a row, as places in row-major order."""
+    edges = np.diff(np.pad(grid, ((0, 0), (1, 1))).astype(np.int8), axis=1)
+    columns = grid.shape[1]
+    (row, start), (_, end) = np.nonzero(edges == 1), np.nonzero(edges == -1)
+    return row * columns + start, row * columns + end
+
+
+def _joined_runs(starts: np.ndarray, ends: np.ndarray, columns: int, reach: int) -> np.ndarray:
+    """For each run the first run of its region.
+
+    Runs of neighbouring rows touch if they share a column (``reach`` 0), or
+    also if they only meet at a corner (``reach`` 1).
+    """
+    low = np.searchsorted(ends, starts + columns - reach, side="right")
+    high = np.searchsorted(starts, ends + columns + reach, side="left")
+    count = np.maximum(high - low, 0)
+    above = np.repeat(np.arange(len(starts)), count)
+    below = np.arange(len(above)) - np.repeat(np.cumsum(count) - count - low, count)
+    first = np.arange(len(starts))
+    while (first[above] != first[below]).any():
+        lowest = np.minimum(first[above], first[below])
+        for run in (above, below):
+            np.minimum.at(first, first[run], lowest)
+        while (first[first] != first).any():
+            first = first[first]
+    return first
 
 
 def _follow_outer_border(img: np.ndarray, i: int, j: int) -> list[tuple[int, int]]:
@@ -178,27 +182,18 @@ def shoelace(points: list[tuple[int, int]]) -> float:
 def outer_regions(mask: np.ndarray) -> list[tuple[float, int, int, int, int]]:
     """(area, x, y, w, h) of every region that is not inside another's hole."""
     img = np.pad(mask, 1, constant_values=False)
-    eight = [d for d in _DIRS]
-    four = [(0, 1), (-1, 0), (0, -1), (1, 0)]
-    fg = _label(img, eight)
-    bg = _label(~img, four)
-    outside = bg[0, 0]
-    touches = np.zeros(fg.max() + 1, dtype=bool)
-    rows, cols = img.shape
-    for dr, dc in four:
-        src = fg[max(0, -dr):rows - max(0, dr), max(0, -dc):cols - max(0, dc)]
-        nb = bg[max(0, dr):rows - max(0, -dr), max(0, dc):cols - max(0, -dc)]
-        touches[np.unique(src[(src > 0) & (nb == outside)])] = True
+    columns = img.shape[1]
+    starts, ends = _runs(img)
+    off_starts, off_ends = _runs(~img)
+    background = _joined_runs(off_starts, off_ends, columns, reach=0)
     regions = []
-    seen = set()
-    for r, c in zip(*np.nonzero(fg)):
-        lab = fg[r, c]
-        if lab in seen:
+    for run in np.unique(_joined_runs(starts, ends, columns, reach=1)):
+        # What lies left of a region's first pixel surrounds the region.
+        around = np.searchsorted(off_starts, starts[run] - 1, side="right") - 1
+        if background[around] != 0:
             continue
-        seen.add(lab)
-        if not touches[lab]:
-            continue
-        border = _follow_outer_border(img, int(r), int(c))
+        row, column = divmod(int(starts[run]), columns)
+        border = _follow_outer_border(img, row, column)
         ys = [p[0] - 1 for p in border]
         xs = [p[1] - 1 for p in border]
         regions.append((shoelace(border), min(xs), min(ys), max(xs) - min(xs) + 1, max(ys) - min(ys) + 1))
@@ -232,30 +227,36 @@ def _mask_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _region_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for row in pdf.itertuples(index=False):
-            for area, x, y, w, h in outer_regions(clean_mask(_pixels(row))):
-                out.append((int(row.frame_id), area, x, y, w, h))
-        yield pd.DataFrame(out, columns=["frame_id", "area", "x", "y", "w", "h"]).astype(
-            {"frame_id": "int64", "area": "float64", "x": "int32", "y": "int32", "w": "int32", "h": "int32"}
-        )
-
-
 def blue_mask(frames: DataFrame) -> DataFrame:
     """frame_id, valido and pixels_mascara (null for an invalid frame)."""
     return frames.select("frame_id", "height", "width", "data").mapInPandas(_mask_batches, MASK_SCHEMA)
 
 
+@F.arrow_udf(REGIONS)
+def _regions_of(data: pa.Array, height: pa.Array, width: pa.Array) -> pa.Array:
+    found = []
+    for pixels, rows, columns in zip(data, height.to_pylist(), width.to_pylist()):
+        frame = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(rows, columns, 3)
+        found.append([dict(zip(("area", *"xywh"), region)) for region in outer_regions(clean_mask(frame))])
+    kinds = [("area", pa.float64()), *((name, pa.int32()) for name in "xywh")]
+    return pa.array(found, pa.list_(pa.struct(kinds)))
+
+
+def _with_regions(frames: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return frames.where(valid_frame()).select(*keep, _regions_of("data", "height", "width").alias("regions"))
+
+
 def regions(frames: DataFrame) -> DataFrame:
     """One row per outer blue region of each valid frame: area and bounding box."""
-    valid = frames.where(valid_frame()).select("frame_id", "height", "width", "data")
-    return valid.mapInPandas(_region_batches, REGION_SCHEMA)
+    return _with_regions(frames, ["frame_id"]).select("frame_id", F.inline("regions"))
 
 
-def largest_region(found: DataFrame, min_area: float = MIN_AREA) -> DataFrame:
-    """Per frame the largest region (ties: smaller y, then x) if above ``min_area``."""
-    order = F.struct(F.col("area"), -F.col("y"), -F.col("x"))
-    best = found.groupBy("frame_id").agg(F.max_by(F.struct("area", "x", "y", "w", "h"), order).alias("b"))
-    return best.select("frame_id", "b.*").where(F.col("area") > F.lit(min_area))
+def largest_region(frames: DataFrame, keep: Sequence[str] = ("frame_id",), min_area: float = MIN_AREA) -> DataFrame:
+    """Columns ``keep`` of each frame and its largest region (ties: smaller y, then x) if above ``min_area``.
+
+    The region is chosen within the row, so nothing is shuffled.
+    """
+    ranked = F.transform("regions", lambda r: F.struct(r.area, -r.y, -r.x, r.alias("region")))
+    best = F.slice(F.sort_array(ranked, asc=False), 1, 1)
+    found = _with_regions(frames, keep).select(*keep, F.explode(best).alias("best"))
+    return found.select(*keep, "best.region.*").where(F.col("area") > min_area)

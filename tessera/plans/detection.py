@@ -30,9 +30,4 @@ def frame_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blue_object_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """The largest blue object of each frame, when its area exceeds 100."""
-    frames = read_frames(spark, base_dir)
-    best = largest_region(regions(frames))
-    meta = frames.select("frame_id", "camera_id", "capturado_em")
-    return best.join(meta, "frame_id").select(
-        "frame_id", "camera_id", "capturado_em", "area", "x", "y", "w", "h"
-    )
+    return largest_region(read_frames(spark, base_dir), ["frame_id", "camera_id", "capturado_em"])

@@ -65,5 +65,40 @@ def test_spark_job_on_made_up_frames(spark):
     df = spark.createDataFrame(rows, "frame_id BIGINT, camera_id BIGINT, height INT, width INT, data BINARY")
     masks = {r.frame_id: (r.valido, r.pixels_mascara) for r in fr.blue_mask(df).collect()}
     assert masks[1] == (True, 22 * 22) and masks[3] == (False, None)
-    best = {r.frame_id: (r.area, r.x, r.y, r.w, r.h) for r in fr.largest_region(fr.regions(df)).collect()}
+    best = {r.frame_id: (r.area, r.x, r.y, r.w, r.h) for r in fr.largest_region(df).collect()}
     assert best == {1: (441.0, 9, 9, 22, 22)}
+    assert {r.frame_id for r in fr.regions(df).collect()} == {1, 2}
+    assert "Exchange" not in fr.largest_region(df)._jdf.queryExecution().toString()
+
+
+def _plain_regions(mask: np.ndarray) -> set[tuple[int, int, int, int]]:
+    """Boxes of regions outside all holes, by flooding pixel by pixel."""
+    def flood(todo, on, steps):
+        seen = set(todo)
+        while todo:
+            r, c = todo.pop()
+            near = {(r + dr, c + dc) for dr, dc in steps} & on - seen
+            seen |= near
+            todo += near
+        return seen
+
+    cross = [(0, 1), (1, 0), (0, -1), (-1, 0)]
+    rows, cols = mask.shape
+    on = {(int(r), int(c)) for r, c in zip(*np.nonzero(mask))}
+    everything = {(r, c) for r in range(-1, rows + 1) for c in range(-1, cols + 1)}
+    outside, boxes = flood([(-1, -1)], everything - on, cross), set()
+    while on:
+        region = flood([min(on)], on, [*cross, (1, 1), (1, -1), (-1, 1), (-1, -1)])
+        on -= region
+        if any((r + dr, c + dc) in outside for r, c in region for dr, dc in cross):
+            ys, xs = zip(*region)
+            boxes.add((min(xs), min(ys), max(xs) - min(xs) + 1, max(ys) - min(ys) + 1))
+    return boxes
+
+
+@pytest.mark.parametrize("share", [0.1, 0.4, 0.6, 0.9])
+def test_regions_equal_flooding_on_random_masks(share):
+    rng = np.random.default_rng(3)
+    for size in [(1, 1), (1, 9), (9, 1), (12, 17), (30, 20)]:
+        mask = rng.random(size) < share
+        assert {r[1:] for r in fr.outer_regions(mask)} == _plain_regions(mask)
