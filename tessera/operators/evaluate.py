@@ -83,9 +83,9 @@ def as_metric_table(wide: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
-    """Per-class precision, recall, F1, support; accuracy; macro and weighted means."""
-    conf = confusion(df, label, pred)
+def classification_report(df: DataFrame, label: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
+    """Per-class precision, recall, F1, support; accuracy; macro and weighted means, per ``by`` group."""
+    conf = confusion(df, label, pred, by)
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
     p1, r1 = _ratio(tp, tp + fp), _ratio(tp, tp + fn)
     p0, r0 = _ratio(tn, tn + fn), _ratio(tn, tn + fp)
@@ -105,6 +105,7 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
 
     none = F.lit(None).cast("double")
     stacked = conf.select(
+        *by,
         F.inline(F.array(
             entry("0", p0, r0, f1(p0, r0), s0),
             entry("1", p1, r1, f1(p1, r1), s1),
@@ -115,7 +116,7 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
         ))
     )
     return stacked.select(
-        "classe", F.col("precisao").cast("double").alias("precisao"),
+        *by, "classe", F.col("precisao").cast("double").alias("precisao"),
         F.col("recall").cast("double").alias("recall"), F.col("f1").cast("double").alias("f1"),
         F.col("suporte").cast("long").alias("suporte"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import class_distribution
-from tessera.operators.evaluate import argmax_class, confusion, roc_auc, with_ratios
+from tessera.operators.evaluate import apply_threshold, argmax_class, classification_report, confusion, roc_auc, with_ratios
 from tessera.operators.features import stratified_split
 from tessera.operators.models import (
     feature_importances,
@@ -90,12 +90,13 @@ class CreditStudy:
 
     def decisions(self) -> DataFrame:
         """The three variants' predictions on the same test rows."""
-        scores = self.scores()
-        lowered = scores.where(F.col("variante") == "simples").select(
-            F.lit("limiar_0_20").alias("variante"), "id", CREDIT_LABEL, "score",
-            (F.col("score") >= F.lit(LOWERED_THRESHOLD)).cast("int").alias("previsao"),
-        )
-        return scores.unionByName(lowered)
+        def decided(variant, prediction):
+            return F.struct(variant.alias("variante"), prediction.alias("previsao"))
+
+        own = decided(F.col("variante"), F.col("previsao"))
+        lowered = decided(F.lit("limiar_0_20"), apply_threshold(F.col("score"), LOWERED_THRESHOLD))
+        rules = F.when(F.col("variante") == "simples", F.array(own, lowered)).otherwise(F.array(own))
+        return self.scores().select("id", CREDIT_LABEL, "score", F.inline(rules))
 
     def comparison(self) -> DataFrame:
         conf = confusion(self.decisions(), CREDIT_LABEL, "previsao", by=["variante"])
@@ -152,6 +153,11 @@ def credit_variant_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return CreditStudy(spark, base_dir).comparison()
 
 
+def credit_variant_class_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per class of the three variants."""
+    return classification_report(CreditStudy(spark, base_dir).decisions(), CREDIT_LABEL, "previsao", by=["variante"])
+
+
 def credit_forest_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impurity importance of each credit feature in the plain forest."""
     return CreditStudy(spark, base_dir).importances()

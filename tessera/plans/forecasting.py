@@ -9,6 +9,8 @@ calendar table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,13 +53,13 @@ def mean_step(df: DataFrame, keys: str, time: str, value: str) -> DataFrame:
     return agg.withColumn("drift", drift).drop("__first")
 
 
-def month_spine(drift: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """serie_id, h, mes: the ``horizon`` month starts after each last month."""
+def month_spine(drift: DataFrame, horizon: int = HORIZON, keep: Sequence[str] = ()) -> DataFrame:
+    """serie_id, h, mes: the ``horizon`` month starts after each last month, with columns ``keep`` of its row."""
     h = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h")
-    spine = drift.select("serie_id", "ultimo_mes", h)
+    spine = drift.select("serie_id", "ultimo_mes", *keep, h)
     return spine.select(
         "serie_id", F.col("h").cast("int").alias("h"),
-        F.add_months(F.trunc("ultimo_mes", "month"), F.col("h")).alias("mes"),
+        F.add_months(F.trunc("ultimo_mes", "month"), F.col("h")).alias("mes"), *keep,
     )
 
 
@@ -73,15 +75,17 @@ def running_total(df: DataFrame, keys: str, order: str, value: str, out: str) ->
     return df.withColumn(out, F.coalesce(exact.cast("double"), F.lit(0.0)))
 
 
-def scenario_forecast(drift: DataFrame, horizon: int = HORIZON, shocks: DataFrame | None = None) -> DataFrame:
+def scenario_forecast(
+    drift: DataFrame, horizon: int = HORIZON, shocks: DataFrame | None = None, keep: Sequence[str] = (),
+) -> DataFrame:
     """Per series with a drift: base, optimistic and pessimistic paths,
     year-end uplift for that month only, and a band of 800 sqrt(h).
 
     ``shocks`` (serie_id, mes, choque) is optional: the scenarios share the
     shocks, accumulated month by month over the horizon; absent months add 0.
+    Columns ``keep`` of the spine come last.
     """
-    usable = drift.where(F.col("drift").isNotNull())
-    spine = month_spine(usable, horizon).join(usable.select("serie_id", "ultimo_valor", "drift"), "serie_id")
+    spine = month_spine(drift.where(F.col("drift").isNotNull()), horizon, ["ultimo_valor", "drift"])
     if shocks is None:
         spine = spine.withColumn("__choques", F.lit(0.0))
     else:
@@ -96,11 +100,37 @@ def scenario_forecast(drift: DataFrame, horizon: int = HORIZON, shocks: DataFram
         for name, m in SCENARIOS.items()
     }
     margin = F.lit(BAND_SCALE) * F.sqrt(F.col("h").cast("double"))
-    out = spine.select("serie_id", "h", "mes", *[v.alias(k) for k, v in paths.items()], margin.alias("margem"))
-    return out.withColumns({
-        "inferior": F.col("base") - F.col("margem"),
-        "superior": F.col("base") + F.col("margem"),
-    })
+    out = spine.select("serie_id", "h", "mes", *[v.alias(k) for k, v in paths.items()], margin.alias("margem"), *keep)
+    low, high = F.col("base") - F.col("margem"), F.col("base") + F.col("margem")
+    return out.select(
+        "serie_id", "h", "mes", *paths, "margem", low.alias("inferior"), high.alias("superior"), *keep
+    )
+
+
+def backtest(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Errors, by horizon, of the forecasts each series would have had in each of its past months.
+
+    Every month but the first is the origin of a forecast made from the months
+    up to it.  ``erro_repetir`` is the error of repeating the origin's value.
+    """
+    observed = series.where(F.col("Vendas").isNotNull())
+    upto = Window.partitionBy("serie_id").orderBy("Data").rowsBetween(Window.unboundedPreceding, 0)
+    steps = F.count(F.lit(1)).over(upto) - 1
+    drift = F.when(steps > 0, (F.col("Vendas") - F.first("Vendas").over(upto)) / steps.cast("double"))
+    origins = observed.select(
+        "serie_id", F.col("Data").alias("ultimo_mes"), F.col("Vendas").alias("ultimo_valor"), drift.alias("drift")
+    )
+    sold = observed.select("serie_id", F.col("Data").alias("mes"), F.col("Vendas").alias("vendido"))
+    error = F.col("base") - F.col("vendido")
+    return scenario_forecast(origins, horizon, keep=["ultimo_valor"]).join(sold, ["serie_id", "mes"]).groupBy(
+        "serie_id", "h"
+    ).agg(
+        F.count(F.lit(1)).alias("comparacoes"),
+        F.avg(error).alias("vies"),
+        F.avg(F.abs(error)).alias("erro_medio"),
+        F.avg(F.abs(F.col("ultimo_valor") - F.col("vendido"))).alias("erro_repetir"),
+        F.avg(F.col("vendido").between(F.col("inferior"), F.col("superior")).cast("double")).alias("cobertura"),
+    )
 
 
 # ---------------------------------------------------------------- queries
@@ -126,6 +156,11 @@ def sales_scenario_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenario_forecast(series_drift(spark, base_dir))
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the base forecast from each past month was from what was sold, by series and horizon."""
+    return backtest(read_series(spark, base_dir))
+
+
 def forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The base projection as MM/yyyy and whole units with dot separators."""
     forecast = sales_scenario_forecast(spark, base_dir)
@@ -181,3 +216,17 @@ SELECT serie_id, h, mes,
   (l + h * dr * 1.0) * f + 800.0 * sqrt(h) AS superior
 FROM u
 """
+
+BACKTEST_SQL = """
+WITH d AS (SELECT DISTINCT serie_id, "Data", Vendas FROM vendas_mensais WHERE Vendas IS NOT NULL),
+o AS (SELECT serie_id, "Data", Vendas AS l, ROW_NUMBER() OVER w - 1 AS n, first_value(Vendas) OVER w AS f
+      FROM d WINDOW w AS (PARTITION BY serie_id ORDER BY "Data")),
+p AS (SELECT serie_id, CAST(h AS INTEGER) AS h, l, (l - f) / n AS dr,
+        CAST(date_trunc('month', "Data") + to_months(CAST(h AS INTEGER)) AS DATE) AS mes
+      FROM o, range(1, 13) r(h) WHERE n > 0),
+b AS (SELECT *, (l + h * dr) * CASE WHEN month(mes) IN (11, 12) THEN 1.35 ELSE 1.0 END AS base FROM p)
+SELECT b.serie_id, h, COUNT(*) AS comparacoes, AVG(base - Vendas) AS vies, AVG(abs(base - Vendas)) AS erro_medio,
+  AVG(abs(l - Vendas)) AS erro_repetir,
+  AVG(CASE WHEN Vendas BETWEEN base - 800.0 * sqrt(h) AND base + 800.0 * sqrt(h) THEN 1.0 ELSE 0.0 END) AS cobertura
+FROM b JOIN d ON b.serie_id = d.serie_id AND b.mes = d."Data" GROUP BY b.serie_id, h
+"""

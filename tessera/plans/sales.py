@@ -12,10 +12,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import date_key
+from tessera.functions.dates import date_key, year_month
 from tessera.operators.keys import surrogate_key
 from tessera.operators.quality import KeyViolationError, key_violations
 from tessera.operators.star import date_dimension, entity_dimension
@@ -163,6 +163,33 @@ def enriched(star: SalesStar) -> DataFrame:
     )
 
 
+def revenue_by_category(star: SalesStar) -> DataFrame:
+    """Monthly revenue, units, orders and customers of each product category.
+
+    The share of the month and the revenue a year earlier come from windows
+    over the aggregated rows only.
+    """
+    date = F.to_date(F.col("sk_tempo").cast("string"), "yyyyMMdd")
+    monthly = (
+        star.lines.join(star.dim_produto.select("sk_produto", "categoria"), "sk_produto")
+        .groupBy(F.trunc(date, "month").alias("inicio"), "categoria")
+        .agg(
+            F.sum("receita").alias("receita"),
+            F.coalesce(F.sum("quantidade"), F.lit(0)).alias("quantidade"),
+            F.countDistinct("nk_pedido_id").alias("pedidos"),
+            F.countDistinct("sk_cliente").alias("clientes"),
+        )
+    )
+    total = F.sum("receita").over(Window.partitionBy("inicio")).cast("double")
+    month_number = 12 * F.year("inicio") + F.month("inicio")
+    year_earlier = Window.partitionBy("categoria").orderBy(month_number).rangeBetween(-12, -12)
+    return monthly.select(
+        year_month("inicio").alias("mes"), "categoria", "receita", "quantidade", "pedidos", "clientes",
+        F.when(total != 0, 100 * F.col("receita").cast("double") / total).alias("percentual"),
+        F.max("receita").over(year_earlier).alias("receita_ano_anterior"),
+    )
+
+
 STAR_TABLES = ("fato_vendas", "dim_cliente", "dim_produto", "dim_tempo")
 
 
@@ -228,6 +255,11 @@ def sales_fact_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     return enriched(build_star(read_order_entry(spark, base_dir)))
 
 
+def sales_revenue_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue per product category, with its share and the year-earlier revenue."""
+    return revenue_by_category(build_star(read_order_entry(spark, base_dir)))
+
+
 def sales_fact_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines per reason they miss the fact ('kept' when they do not)."""
     reasons = loss_reasons(read_order_entry(spark, base_dir))
@@ -299,6 +331,22 @@ JOIN oltp_produtos p ON i.produto_id = p.produto_id
 WHERE o.data_pedido IS NOT NULL
 """
 
+REVENUE_BY_CATEGORY_SQL = """
+WITH g AS (
+  SELECT date_trunc('month', o.data_pedido) AS m, p.categoria, SUM(i.valor_pago) AS receita,
+    COALESCE(SUM(i.quantidade), 0) AS quantidade, COUNT(DISTINCT o.pedido_id) AS pedidos,
+    COUNT(DISTINCT c.cliente_id) AS clientes
+  FROM oltp_itens_pedido i
+  JOIN oltp_pedidos o ON i.pedido_id = o.pedido_id
+  JOIN oltp_clientes c ON o.cliente_id = c.cliente_id
+  JOIN oltp_produtos p ON i.produto_id = p.produto_id
+  WHERE o.data_pedido IS NOT NULL GROUP BY 1, 2)
+SELECT strftime(g.m, '%Y-%m') AS mes, g.categoria, g.receita, g.quantidade, g.pedidos, g.clientes,
+  100.0 * CAST(g.receita AS DOUBLE) / NULLIF(CAST(SUM(g.receita) OVER (PARTITION BY g.m) AS DOUBLE), 0) AS percentual,
+  a.receita AS receita_ano_anterior
+FROM g LEFT JOIN g a ON a.categoria = g.categoria AND a.m = g.m - INTERVAL 1 YEAR
+"""
+
 FACT_LOSS_SQL = """
 SELECT motivo, COUNT(*) AS linhas FROM (
   SELECT CASE WHEN o.pedido_id IS NULL THEN 'unknown_order'

@@ -15,7 +15,7 @@ result table.
 from __future__ import annotations
 
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from tessera.functions.dates import date_key, parse_mixed_date, year_month
 from tessera.functions.text import digits_only, fold_text, repair_mojibake
 from tessera.functions.values import convert_currency, null_missing, strict_decimal, strict_long
 from tessera.operators.aggregates import count_with_share, total_by
-from tessera.operators.keys import surrogate_key
+from tessera.operators.keys import prefix_sum, surrogate_key
 from tessera.operators.quality import (
     dedupe_keep_first,
     exact_median,
@@ -239,22 +239,20 @@ def build_fact(shipments: DataFrame, dim_customer: DataFrame, dim_status: DataFr
     return key_fact(fact_rows(shipments, dim_customer, dim_status))
 
 
+@dataclass
 class ShipmentStar:
-    """The star's tables.  The fact is numbered on first use only, so reports
-    that aggregate fact rows never pay for the global numbering."""
+    """The star's tables.  The fact is joined and numbered on first use."""
 
-    def __init__(self, dim_cliente: DataFrame, dim_tempo: DataFrame, dim_status: DataFrame,
-                 fact_rows: DataFrame, losses: DataFrame):
-        self.dim_cliente = dim_cliente
-        self.dim_tempo = dim_tempo
-        self.dim_status = dim_status
-        self.fact_rows = fact_rows
-        self.losses = losses
+    dim_cliente: DataFrame
+    dim_tempo: DataFrame
+    dim_status: DataFrame
+    shipments: DataFrame  # cleaned, with their natural keys
+    losses: DataFrame
 
     @cached_property
     def fato_envios(self) -> DataFrame:
-        with stage("fact keys"):
-            return key_fact(self.fact_rows)
+        with stage("fact"):
+            return build_fact(self.shipments, self.dim_cliente, self.dim_status)
 
 
 def build_star(raw: DataFrame, crm: DataFrame) -> ShipmentStar:
@@ -268,21 +266,26 @@ def build_star(raw: DataFrame, crm: DataFrame) -> ShipmentStar:
         dim_customer = customer_dimension(customers)
         dim_date = shipment_dates(clean)
         dim_status = status_dimension(clean)
-    with stage("fact"):
-        fact = fact_rows(clean, dim_customer, dim_status)
+    with stage("losses"):
         losses = loss_reasons(clean, customers).groupBy("motivo").agg(
             F.count(F.lit(1)).alias("linhas")
         )
-    return ShipmentStar(dim_customer, dim_date, dim_status, fact, losses)
+    return ShipmentStar(dim_customer, dim_date, dim_status, clean, losses)
 
 
 def publish_star(spark: SparkSession, star: ShipmentStar, root: str) -> dict[str, str]:
-    """Write the four star tables and the loss counts as new current versions."""
+    """Write the four star tables and the loss counts as new current versions.
+
+    The fact is built on the dimensions as written, whose size Spark knows.
+    """
     store = TableStore(spark, root)
     written = {}
-    for name in ("dim_cliente", "dim_tempo", "dim_status", "fato_envios"):
+    for name in ("dim_cliente", "dim_tempo", "dim_status"):
         with stage(f"write {name}"):
             written[name] = store.publish(getattr(star, name), name)
+    star = replace(star, **{name: spark.read.parquet(path) for name, path in written.items()})
+    with stage("write fato_envios"):
+        written["fato_envios"] = store.publish(star.fato_envios, "fato_envios")
     with stage("write perdas_fato"):
         written["perdas_fato"] = store.publish(star.losses, "perdas_fato")
     return written
@@ -290,23 +293,63 @@ def publish_star(spark: SparkSession, star: ShipmentStar, root: str) -> dict[str
 
 # ---------------------------------------------------------------- reports
 
-def freight_per_state(star: ShipmentStar) -> DataFrame:
-    joined = star.fact_rows.join(star.dim_cliente.select("sk_cliente", "regiao_estado"), "sk_cliente")
-    return total_by(joined, "regiao_estado", "valor_frete_brl", "estado", "total_frete_brl").orderBy(
-        F.col("total_frete_brl").desc(), F.col("estado").asc_nulls_last()
+def reported_shipments(raw: DataFrame, crm: DataFrame) -> DataFrame:
+    """The shipments that reach the fact, with what the reports need of them.
+
+    They join the customers once, on the customer id, and need no surrogate keys.
+    """
+    clean = clean_shipments(raw).rows.where(F.col("data_envio").isNotNull() & F.col("status_entrega").isNotNull())
+    require_key(crm, ["cliente_id"], "clientes_crm")
+    states = crm.select(F.col("cliente_id").alias("nk_cliente"), fold_text("regiao_estado").alias("estado"))
+    return clean.join(states, clean["id_cliente"] == states["nk_cliente"]).select(
+        F.col("id_transacao").alias("nk_transacao"), "nk_cliente", "estado", "status_entrega",
+        year_month("data_envio").alias("mes"),
+        convert_currency(F.col("valor_frete_usd").cast(FREIGHT_USD)).cast(FREIGHT_BRL).alias("valor_frete_brl"),
     )
 
 
-def status_share(star: ShipmentStar) -> DataFrame:
-    joined = star.fact_rows.join(star.dim_status, "sk_status").select(
-        year_month(F.to_date(F.col("sk_tempo").cast("string"), "yyyyMMdd")).alias("mes"),
-        F.col("descricao_status").alias("status_entrega"),
+def freight_per_state(shipments: DataFrame) -> DataFrame:
+    return total_by(shipments, "estado", "valor_frete_brl", "estado", "total_frete_brl").orderBy(
+        F.col("total_frete_brl").desc(), F.col("estado").asc_nulls_last()
     )
-    return count_with_share(joined, "mes", "status_entrega", "quantidade_envios", "percentual").orderBy(
+
+
+def status_share(shipments: DataFrame) -> DataFrame:
+    return count_with_share(shipments, "mes", "status_entrega", "quantidade_envios", "percentual").orderBy(
         "mes", "status_entrega"
     )
 
 
+def freight_outliers(shipments: DataFrame) -> DataFrame:
+    """Shipments far in the long tail of the freight of their state and month.
+
+    The limit lies three quartile distances above the upper quartile on a
+    logarithmic scale.  Quartiles are exact: freights are counted by value and
+    the counts summed in order over all groups at once, so a state with much
+    of the freight is spread over many tasks.
+    """
+    # A struct is never null itself, so customers without a state form a group too.
+    group = F.struct("estado", "mes").alias("grupo")
+    paid = checkpointed(shipments.where("valor_frete_brl > 0").select(
+        group, "nk_transacao", "nk_cliente", "estado", "mes", "valor_frete_brl"
+    ))
+    values = paid.groupBy("grupo", "valor_frete_brl").agg(F.count(F.lit(1)).alias("vezes"))
+    ordered = prefix_sum(values, [F.col("grupo").asc(), F.col("valor_frete_brl").asc()], "vezes", "antes")
+    sizes = ordered.groupBy("grupo").agg(F.min("antes").alias("inicio"), F.sum("vezes").alias("n"))
+    upto = F.col("antes") + F.col("vezes") - F.col("inicio")
+
+    def quartile(k: int):
+        return F.min(F.when(4 * upto >= k * F.col("n"), F.col("valor_frete_brl")))
+
+    q1, q3 = F.col("q1_brl").cast("double"), F.col("q3_brl").cast("double")
+    limits = (
+        ordered.join(sizes, "grupo")
+        .groupBy("grupo").agg(quartile(1).alias("q1_brl"), quartile(3).alias("q3_brl"))
+        .withColumn("limite_brl", q3 * F.pow(q3 / q1, F.lit(3.0)))
+    )
+    return paid.join(limits, "grupo").where(F.col("valor_frete_brl").cast("double") > F.col("limite_brl")).drop("grupo")
+
+
 # ---------------------------------------------------------------- queries
 
 def shipment_landing_typed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -457,12 +500,17 @@ def shipment_warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def freight_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total freight in BRL per customer state, largest first."""
-    return freight_per_state(build_star(read_landing(spark, base_dir), read_crm(spark, base_dir)))
+    return freight_per_state(reported_shipments(read_landing(spark, base_dir), read_crm(spark, base_dir)))
 
 
 def status_share_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shipments per month and status with each status's share of its month."""
-    return status_share(build_star(read_landing(spark, base_dir), read_crm(spark, base_dir)))
+    return status_share(reported_shipments(read_landing(spark, base_dir), read_crm(spark, base_dir)))
+
+
+def shipment_freight_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shipments whose freight is far above what is usual in their state and month."""
+    return freight_outliers(reported_shipments(read_landing(spark, base_dir), read_crm(spark, base_dir)))
 
 
 def shipment_fact_loss_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -684,6 +732,19 @@ SELECT mes, status_entrega, quantidade_envios,
 FROM g
 """
 
+FREIGHT_OUTLIERS_SQL = f"""WITH {_KEPT}, {_STAR},
+f AS (SELECT f.nk_transacao, d.nk_cliente, d.regiao_estado AS estado, f.valor_frete_brl,
+        substr(CAST(f.sk_tempo AS VARCHAR), 1, 4) || '-' || substr(CAST(f.sk_tempo AS VARCHAR), 5, 2) AS mes
+      FROM fato f JOIN dim_cliente d ON f.sk_cliente = d.sk_cliente WHERE f.valor_frete_brl > 0),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY estado, mes ORDER BY valor_frete_brl) AS i,
+        COUNT(*) OVER (PARTITION BY estado, mes) AS n FROM f),
+q AS (SELECT *, MIN(CASE WHEN 4 * i >= n THEN valor_frete_brl END) OVER (PARTITION BY estado, mes) AS q1_brl,
+        MIN(CASE WHEN 4 * i >= 3 * n THEN valor_frete_brl END) OVER (PARTITION BY estado, mes) AS q3_brl FROM r),
+l AS (SELECT *, CAST(q3_brl AS DOUBLE) * pow(CAST(q3_brl AS DOUBLE) / CAST(q1_brl AS DOUBLE), 3) AS limite_brl FROM q)
+SELECT nk_transacao, nk_cliente, estado, mes, valor_frete_brl, q1_brl, q3_brl, limite_brl
+FROM l WHERE CAST(valor_frete_brl AS DOUBLE) > limite_brl
+"""
+
 FACT_LOSS_SQL = f"""WITH {_KEPT}
 SELECT motivo, COUNT(*) AS linhas FROM (
   SELECT CASE WHEN m.cliente_id IS NULL THEN 'unknown_customer'

@@ -47,6 +47,7 @@ def test_report_text(spark):
     (fc.forecast_month_spine, fc.MONTH_SPINE_SQL),
     (fc.sales_running_total, fc.RUNNING_TOTAL_SQL),
     (fc.sales_scenario_forecast, fc.SCENARIO_FORECAST_SQL),
+    (fc.forecast_backtest, fc.BACKTEST_SQL),
 ])
 def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001, digits=6)
@@ -63,3 +64,12 @@ def test_shocks_are_shared_and_accumulate(spark):
     assert rows[1].base == pytest.approx(135.0) and rows[1].otimista == pytest.approx(136.5)
     assert rows[2].base == pytest.approx((120 + 20 + 5) * 1.35)
     assert rows[4].pessimista == pytest.approx(120 + 30 + 5 - 2)
+
+
+def test_backtest_of_three_made_up_months(spark):
+    # Made-up sales: one forecast (160 for the third month) can be compared.
+    rows = [(1, "2026-07-01", 100.0), (1, "2026-08-01", 130.0), (1, "2026-09-01", 120.0)]
+    series = spark.createDataFrame(rows, "serie_id BIGINT, Data STRING, Vendas DOUBLE").selectExpr(
+        "serie_id", "CAST(Data AS DATE) AS Data", "Vendas"
+    )
+    assert [tuple(r) for r in fc.backtest(series).collect()] == [(1, 1, 1, 40.0, 40.0, 10.0, 1.0)]

@@ -62,6 +62,7 @@ def test_repeated_key_stops_the_build(spark, order_entry):
     (sales.sales_date_dimension, sales.DATE_DIMENSION_SQL),
     (sales.sales_fact_enriched, sales.FACT_ENRICHED_SQL),
     (sales.sales_fact_loss_audit, sales.FACT_LOSS_SQL),
+    (sales.sales_revenue_by_category, sales.REVENUE_BY_CATEGORY_SQL),
 ])
 def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001)

@@ -72,3 +72,16 @@ def test_report_texts(spark):
 ])
 def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001)
+
+
+def test_classification_report_by_group(spark):
+    # Made-up decisions: group a has tn 2, fp 1, fn 1, tp 1; group b never sees class 1.
+    rows = [("a", 0, 0), ("a", 0, 0), ("a", 0, 1), ("a", 1, 0), ("a", 1, 1), ("b", 0, 0)]
+    decisions = spark.createDataFrame(rows, "grupo STRING, y INT, p INT")
+    report = {(r.grupo, r.classe): r[2:] for r in ev.classification_report(decisions, "y", "p", by=["grupo"]).collect()}
+    assert report["a", "0"] == pytest.approx((2 / 3, 2 / 3, 2 / 3, 3))
+    assert report["a", "1"] == (0.5, 0.5, 0.5, 2)
+    assert report["a", "acuracia"] == (None, None, 0.6, 5)
+    assert report["a", "media_macro"] == pytest.approx((7 / 12, 7 / 12, 7 / 12, 5))
+    assert report["a", "media_ponderada"] == pytest.approx((0.6, 0.6, 0.6, 5))
+    assert report["b", "1"] == (0.0, 0.0, 0.0, 0) and len(report) == 10

@@ -67,9 +67,10 @@ def test_star_and_reports(small):
     fact = star.fato_envios.orderBy("sk_envio").collect()
     assert [r["nk_transacao"] for r in fact] == ["t1", "t2", "t3", "t7"]
     assert [r["sk_envio"] for r in fact] == [1, 2, 3, 4]
-    freight = {r["estado"]: r["total_frete_brl"] for r in sh.freight_per_state(star).collect()}
+    reported = sh.reported_shipments(raw, crm)
+    freight = {r["estado"]: r["total_frete_brl"] for r in sh.freight_per_state(reported).collect()}
     assert freight == {"pr": 208.0, "df": 130.0, "rj": 26.0}
-    share = {(r[0], r[1]): (r[2], r[3]) for r in sh.status_share(star).collect()}
+    share = {(r[0], r[1]): (r[2], r[3]) for r in sh.status_share(reported).collect()}
     assert share == {
         ("2026-01", "em transito"): (1, 33.33),
         ("2026-01", "entregue"): (2, 66.67),
@@ -79,6 +80,15 @@ def test_star_and_reports(small):
     assert losses == {"kept": 4, "unknown_customer": 1, "null_date": 1, "null_status": 1}
 
 
+def test_freight_outliers_of_a_made_up_month(spark):
+    # Made-up freights of two groups: one with an outlier, and one too small to have any.
+    rows = [(f"t{i}", 1, None, "2026-01", Decimal(v)) for i, v in enumerate([10, 20, 20, 30, 1000, 0])]
+    rows += [(f"u{i}", 2, "pr", "2026-01", Decimal(v)) for i, v in enumerate([1, 1, 900])]
+    made = "nk_transacao STRING, nk_cliente BIGINT, estado STRING, mes STRING, valor_frete_brl DECIMAL(18,5)"
+    found = sh.freight_outliers(spark.createDataFrame(rows, made)).collect()
+    assert [(r.nk_transacao, r.q1_brl, r.q3_brl, r.limite_brl) for r in found] == [("t4", 20, 30, 101.25)]
+
+
 def test_clean_customers(small):
     _, crm = small
     rows = {r["cliente_id"]: r for r in sh.clean_customers(crm).collect()}
@@ -134,6 +144,7 @@ SHIPMENT_SQL = [
     ("shipment_warehouse_build", sh.WAREHOUSE_FACT_SQL),
     ("freight_by_state", sh.FREIGHT_BY_STATE_SQL),
     ("status_share_by_month", sh.STATUS_SHARE_SQL),
+    ("shipment_freight_outliers", sh.FREIGHT_OUTLIERS_SQL),
     ("shipment_fact_loss_audit", sh.FACT_LOSS_SQL),
 ]
 
