@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key, parse_mixed_date, year_month
@@ -88,6 +88,10 @@ def warehouse_from_files(spark: SparkSession, landing_csv: str, crm_json: str, r
 
 # ---------------------------------------------------------------- landing
 
+def typed_freight() -> Column:
+    return strict_decimal(null_missing("Valor_Frete_USD"), 12, 2)
+
+
 def type_landing_rows(raw: DataFrame) -> DataFrame:
     """Missing markers to null and strict typing, one output row per input row."""
     return raw.select(
@@ -95,7 +99,7 @@ def type_landing_rows(raw: DataFrame) -> DataFrame:
         null_missing("ID_Transacao").alias("id_transacao"),
         strict_long(null_missing("ID_Cliente")).alias("id_cliente"),
         null_missing("Data_Envio").alias("data_texto"),
-        strict_decimal(null_missing("Valor_Frete_USD"), 12, 2).alias("valor_frete_usd"),
+        typed_freight().alias("valor_frete_usd"),
         null_missing("Status_Entrega").alias("status_texto"),
     )
 
@@ -338,7 +342,7 @@ def freight_outliers(shipments: DataFrame) -> DataFrame:
     sizes = ordered.groupBy("grupo").agg(F.min("antes").alias("inicio"), F.sum("vezes").alias("n"))
     upto = F.col("antes") + F.col("vezes") - F.col("inicio")
 
-    def quartile(k: int):
+    def quartile(k: int) -> Column:
         return F.min(F.when(4 * upto >= k * F.col("n"), F.col("valor_frete_brl")))
 
     q1, q3 = F.col("q1_brl").cast("double"), F.col("q3_brl").cast("double")
@@ -383,7 +387,11 @@ def transaction_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def freight_median_impute(spark: SparkSession, base_dir: str) -> DataFrame:
     """The exact freight median and how many kept rows it fills."""
-    kept = first_per_code(read_landing(spark, base_dir)).select("valor_frete_usd")
+    narrow = read_landing(spark, base_dir).select(
+        fold_text(null_missing("ID_Transacao")).alias("id_transacao"), "linha_origem",
+        typed_freight().alias("valor_frete_usd"),
+    )
+    kept = checkpointed(dedupe_keep_first(narrow, ["id_transacao"], "linha_origem").select("valor_frete_usd"))
     median, present, filled = exact_median(kept, "valor_frete_usd")
     return spark.createDataFrame(
         [(median, filled, present)], f"mediana_usd {FREIGHT_USD}, preenchidos BIGINT, presentes BIGINT"

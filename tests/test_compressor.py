@@ -166,3 +166,32 @@ def test_store_that_lost_a_model_is_not_retrained(spark, scratch, monkeypatch):
     log.write.json(f"{scratch}/_log")
     with pytest.raises(cp.ModelMissingError):
         cp.ensure_models(spark, scratch)
+
+
+def test_signal_drift_of_made_up_readings(spark, sf0001):
+    # Made-up values on real columns: earlier 1, 2, 3 and null, then 3 and 4 in the newest week.
+    template = cp.read_readings(spark, sf0001).limit(1)
+    made = [("2026-05-01", 1.0), ("2026-05-01", 2.0), ("2026-05-02", 3.0), ("2026-05-02", None),
+            ("2026-05-20", 3.0), ("2026-05-21", 4.0)]
+    values = spark.createDataFrame(made, "dia STRING, corrente DOUBLE")
+    readings = template.drop("ts", "corrente", "status_operacao").crossJoin(values).selectExpr(
+        "*", "CAST(dia AS TIMESTAMP) AS ts", "0 AS status_operacao"
+    )
+    rows = {r.sinal: r for r in cp.signal_drift(readings).collect()}
+    found = rows["corrente"]
+    assert len(rows) == len(cp.SIGNALS) and found.regime == cp.STOPPED
+    assert tuple(found)[2:] == pytest.approx((3, 2, 1, 0, 2.0, 3.5, 2 / 3))
+
+
+def test_model_quality_keeps_its_laws_and_finds_a_planted_signal(spark, sf0001):
+    # Made-up label: failures are exactly the readings with a high current.
+    readings = cp.distinct_readings(cp.read_readings(spark, sf0001))
+    middle = readings.approxQuantile("corrente", [0.5], 0)[0]
+    planted = readings.withColumn(cp.LABEL, F.coalesce((F.col("corrente") > middle).cast("int"), F.lit(0)))
+    rows = {(r.regime, r.entradas): r for r in cp.model_quality(planted).collect()}
+    assert len(rows) == 4
+    for r in rows.values():
+        assert r.tn + r.fp + r.fn + r.tp == r.linhas_teste
+        assert r.linhas_teste == -(-(r.linhas_treino + r.linhas_teste) // 5)
+    assert rows["parado", "historico"][2:] == rows["parado", "proxy"][2:]
+    assert rows["rodando", "historico"].auc > 0.8
