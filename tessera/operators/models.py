@@ -91,10 +91,15 @@ def train_together(*jobs) -> list[PipelineModel]:
         return list(pool.map(lambda job: job(), jobs))
 
 
+def _class_one(probability: str) -> Column:
+    """Probability of class 1, which is 0 for a model that saw class 0 alone."""
+    return F.coalesce(F.get(vector_to_array(F.col(probability)), F.lit(1)), F.lit(0.0))
+
+
 def positive_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``df`` plus ``score``: the class-1 probability, the mean over trees."""
     out = model.transform(df)
-    return out.withColumn("score", vector_to_array(F.col("__probability"))[1]).drop(
+    return out.withColumn("score", _class_one("__probability")).drop(
         "__features", "__probability", "__raw", "__prediction"
     )
 
@@ -188,7 +193,7 @@ def oob_accuracy(
         )
         model = forest.fit(fitted)
         unseen = model.transform(data.where(drawn == 0))
-        return unseen.select(id_col, "__label", vector_to_array(F.col("__probability"))[1].alias("score"))
+        return unseen.select(id_col, "__label", _class_one("__probability").alias("score"))
 
     def worker(batch: list[int]) -> None:
         frames = [one_tree(t) for t in batch]

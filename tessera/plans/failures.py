@@ -22,7 +22,7 @@ from tessera.operators.evaluate import (
     roc_auc,
 )
 from tessera.operators.features import fit_scaler, scale, stratified_split
-from tessera.operators.models import positive_probability, train_forest, with_class_weights
+from tessera.operators.models import oob_accuracy, positive_probability, train_forest, with_class_weights
 from tessera.session import checkpointed
 from tessera.sources.tables import FAILURE_SENSORS, read_table
 
@@ -59,6 +59,17 @@ class FailureJob:
         scored = positive_probability(self.model, test.select("id", LABEL, *FAILURE_SENSORS))
         return scored.select("id", LABEL, "score", argmax_class(F.col("score")).alias("previsao"))
 
+    def oob(self) -> DataFrame:
+        train = checkpointed(scale(self.split.where(~F.col("teste")), self.stats))
+        rows, scored, accuracy = train.count(), 0, None
+        if rows:
+            scored, accuracy = oob_accuracy(
+                train, "id", FAILURE_SENSORS, LABEL, TREES, None, balanced=True, seed=SEED
+            )
+        return self.spark.createDataFrame(
+            [(rows, scored, accuracy)], "linhas_treino BIGINT, avaliados BIGINT, oob_acuracia DOUBLE"
+        )
+
     def metrics(self) -> DataFrame:
         scores = checkpointed(self.scores())
         pred = scores.withColumn("__pred", apply_threshold(F.col("score"), 0.5))
@@ -98,6 +109,11 @@ def failure_cost_threshold_study(spark: SparkSession, base_dir: str) -> DataFram
     return FailureJob(spark, base_dir).metrics()
 
 
+def failure_oob_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy on training snapshots, each scored only by the trees that never drew it."""
+    return FailureJob(spark, base_dir).oob()
+
+
 # ---------------------------------------------------------------- plain SQL of the results
 
 SCALER_STATS_SQL = " UNION ALL ".join(

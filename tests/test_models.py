@@ -74,6 +74,12 @@ def test_forest_finds_a_planted_signal_and_reloads(spark, planted, tmp_path):
     assert sorted(r.score for r in scored.collect()) == sorted(r.score for r in again.collect())
 
 
+def test_forest_of_a_single_class_gives_no_chance_to_the_other(spark, planted):
+    rows = planted.where("y = 0")
+    model = md.train_forest(rows, ["a", "b"], "y", trees=2, depth=2)
+    assert md.positive_probability(model, rows).agg(F.max("score")).first()[0] == 0.0
+
+
 def test_oob_accuracy_on_planted_signal(spark, planted):
     n, acc = md.oob_accuracy(planted, "id", ["a", "b"], "y", trees=12, depth=5)
     assert 0 < n <= 600
@@ -128,3 +134,16 @@ def test_failure_study_obeys_its_laws(spark, sf001):
     assert scores.count() == job.split.where("teste").count()
     lo, hi = scores.agg(F.min("score"), F.max("score")).first()
     assert 0.0 <= lo <= hi <= 1.0
+
+
+def test_failure_out_of_bag_accuracy_covers_the_training_part(spark, sf0001):
+    row = failures.failure_oob_accuracy(spark, sf0001).first()
+    train = failures.failure_stratified_split(spark, sf0001).where("not teste").count()
+    assert row.linhas_treino == train
+    assert 0.95 * train <= row.avaliados <= train
+    assert 0.5 < row.oob_acuracia <= 1
+
+
+def test_failure_out_of_bag_accuracy_of_an_empty_table(spark, sf0001, scratch):
+    failures.read_failures(spark, sf0001).limit(0).write.parquet(f"{scratch}/falhas_equipamento.parquet")
+    assert tuple(failures.failure_oob_accuracy(spark, scratch).first()) == (0, 0, None)
