@@ -1,87 +1,100 @@
-"""Mix sources to target weights by Pfair scheduling.
-
-Documents of a source form blocks.  A source with weight w gets its i-th block
-(from 0) between slot ``floor(i / w)`` and slot ``ceil((i + 1) / w)``; every
-slot goes to the released block with the earliest deadline.  While no source
-has run out, the blocks any source has had differ from its target by less
-than one.  Weights are whole numbers of slots in a cycle, so the schedule of
-one cycle serves a corpus of any size.  When a source runs out its slots stay
-empty and the others keep their proportions; no document is dropped or
-repeated.
-
-Everything is a DataFrame expression.  Documents are numbered within their
-source in hash order: each source is cut into ranges of the hash, ranges are
-numbered apart and shifted by the sizes of those before them.
+"""Mix sources to target weights by merging them two at a time.
+
+Documents of a source form blocks, and each slot of the mixture takes one
+block.  The two lightest streams are merged into one that takes from both in
+proportion to their weights, then the next two, until one stream is left.  In
+a merge of weights a and b, a has had ``round(t * a / (a + b))`` of the first t
+blocks, so the slot of any block follows from its number and the weights alone,
+for any number of sources and blocks.
+
+While no source has run out, the blocks a source has had differ from its
+target by a fixed bound that no corpus size changes: less than one for up to
+three sources and for most mixtures, and less than 1.7 for any.  When a source
+runs out its slots stay empty and the others keep their proportions; no
+document is dropped or repeated.
+
+Documents are numbered within their source in hash order: each source is cut
+into ranges of the hash, ranges are numbered apart and shifted by the sizes of
+those before them.  Only the list of sources is held in one place.
 """
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 32
-CYCLE_SLOTS = 1000
-NAMED_SOURCES = 64  # the largest sources are scheduled apart, all others as one
+WEIGHT_UNITS = 1 << 30  # weights are whole numbers of these; products of two fit a long
 SMOOTHING = 0.5
 RANGE_ROWS = 2_000
 
+_STREAMS = pa.schema([
+    ("name", pa.string()), ("stream", pa.int64()), ("n", pa.int64()),
+    ("merges", pa.list_(pa.struct([("own", pa.int64()), ("whole", pa.int64()), ("first", pa.int64())]))),
+])
 
-def _let(value: Column, then) -> Column:
-    """``then(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), then)[0]
-
-
-def _earliest_deadline_first(shares: Column, slots: Column) -> Column:
-    """Array of the stream (place in ``shares``) that has each slot of a cycle."""
-
-    def step(state: Column, slot: Column) -> Column:
-        def window(done: Column, i: Column) -> Column:
-            released = (done < shares[i]) & (F.floor(done * slots / shares[i]) <= slot)
-            deadline = F.ceil((done + 1) * slots / shares[i])
-            return F.when(released, F.struct(deadline.alias("deadline"), i.alias("stream")))
 
-        return _let(F.array_min(F.transform(state.done, window)).stream, lambda chosen: F.struct(
-            F.transform(state.done, lambda done, i: done + (i == chosen).cast("int")).alias("done"),
-            F.concat(state.order, F.array(chosen)).alias("order"),
-        ))
+def source_weights(sizes: dict[str | None, int], targets: dict[str, float] | None = None) -> dict[str | None, float]:
+    """Weight of each source, adding up to 1.
 
-    nothing = F.struct(
-        F.transform(shares, lambda _: F.lit(0)).alias("done"), F.array().cast("array<int>").alias("order")
-    )
-    return F.aggregate(F.sequence(F.lit(0), slots - 1), nothing, step, lambda state: state.order)
+    Sources without a target share what the targets leave of 1, by the square
+    roots of their sizes.
+    """
+    targets = targets or {}
+    roots = {name: n**SMOOTHING for name, n in sizes.items() if name not in targets}
+    rest = max(0.0, 1 - sum(targets.values())) / (sum(roots.values()) or 1)
+    weights = {name: targets[name] if name in targets else rest * roots[name] for name in sizes}
+    total = sum(weights.values()) or 1
+    return {name: weight / total for name, weight in weights.items()}
+
+
+def merge_paths(weights: list[float]) -> list[list[dict[str, int]]]:
+    """The merges each stream goes through: its side's weight, that of both sides, and whether it goes first."""
+    whole = [max(1, round(WEIGHT_UNITS * weight)) for weight in weights]
+    lightest = [(weight, i) for i, weight in enumerate(whole)]
+    heapify(lightest)
+    merged: dict[int, tuple[int, int]] = {}
+    while len(lightest) > 1:
+        (a, i), (b, j) = heappop(lightest), heappop(lightest)
+        merged[i], merged[j] = (len(whole), 1), (len(whole), 0)
+        heappush(lightest, (a + b, len(whole)))
+        whole.append(a + b)
+    paths = []
+    for at in range(len(weights)):
+        path = []
+        while at in merged:
+            into, first = merged[at]
+            path.append({"own": whole[at], "whole": whole[into], "first": first})
+            at = into
+        paths.append(path)
+    return paths
+
+
+def _slot(block: Column, merges: Column) -> Column:
+    """Slot of a source's ``block`` (from 0): its place in each merged stream in turn, in whole numbers."""
+
+    def place(at: Column, merge: Column) -> Column:
+        # floor(((2 * at + 1) * whole - first) / (2 * own)), without a product that could overflow
+        odd, own = 2 * at + 1, 2 * merge.own
+        return F.call_function("div", odd, own) * merge.whole + F.call_function(
+            "div", odd % own * merge.whole - merge.first, own
+        )
+
+    return F.aggregate(merges, block.cast("long"), place)
 
 
 def source_streams(docs: DataFrame, source: str, targets: dict[str, float] | None) -> DataFrame:
-    """``name``, ``stream``, ``n`` and ``weight`` of each scheduled source; ``name`` is null for all others."""
-    sizes = docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.count(F.lit(1)).alias("n"))
-    if targets:
-        wanted = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
-        named = F.col("name").isin(*targets)
-    else:
-        largest = sizes.where("name is not null").orderBy(F.desc("n"), "name").limit(NAMED_SOURCES)
-        sizes = sizes.join(F.broadcast(largest.select("name", F.lit(True).alias("large"))), "name", "left")
-        named = F.col("large")
-    streams = sizes.groupBy(F.when(named, F.col("name")).alias("name")).agg(F.sum("n").alias("n"))
-    rest = max(0.0, 1 - sum(targets.values())) if targets else None
-    weight = F.coalesce(wanted[F.col("name")], F.lit(rest)) if targets else F.pow("n", F.lit(SMOOTHING))
-    # A window over at most as many rows as there are scheduled sources, and one.
-    order = Window.partitionBy(F.lit(0)).orderBy(F.col("name").asc_nulls_last())
-    return streams.select("name", "n", weight.alias("weight"), (F.row_number().over(order) - 1).alias("stream"))
-
-
-def cycle_schedule(streams: DataFrame) -> DataFrame:
-    """For each block of a cycle its ``stream``, ``turn`` (from 0), ``slot``, and the stream's and cycle's sizes."""
-    whole = streams.agg(F.sort_array(F.collect_list(F.struct("stream", "weight"))).alias("all")).where(F.size("all") > 0)
-    total = F.aggregate("all", F.lit(0.0), lambda s, x: s + x.weight)
-    share = F.transform("all", lambda x: F.greatest(F.lit(1), F.round(CYCLE_SLOTS * x.weight / total).cast("int")))
-    planned = whole.select(share.alias("shares")).withColumn(
-        "slots", F.aggregate("shares", F.lit(0), lambda s, x: s + x)
-    )
-    turn = Window.partitionBy("stream").orderBy("slot")
-    return planned.select(
-        "shares", "slots", F.posexplode(_earliest_deadline_first(F.col("shares"), F.col("slots"))).alias("slot", "stream")
-    ).select("stream", "slot", "slots", F.col("shares")[F.col("stream")].alias("share"),
-             (F.row_number().over(turn) - 1).alias("turn"))
+    """``name``, number (``stream``), size (``n``) and ``merges`` of each source; rows without one have the name null."""
+    counted = docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = {r["name"]: r["n"] for r in sorted(counted, key=lambda r: (r["name"] is None, r["name"]))}
+    paths = merge_paths(list(source_weights(sizes, targets).values()))
+    rows = [
+        {"name": name, "stream": i, "n": n, "merges": path} for i, ((name, n), path) in enumerate(zip(sizes.items(), paths))
+    ]
+    return docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _STREAMS))
 
 
 def mix_sources(
@@ -91,21 +104,17 @@ def mix_sources(
 
     ``targets`` gives weights by source name, and what is left of 1 goes to
     the other sources together.  Without it, a source's weight is the square
-    root of its size.  Rows without a source count among the others.  A
-    source with a tiny or zero weight still gets one slot in a cycle, so its
-    documents come, late.  ``position`` is unique and has gaps where a source
-    had run out.
+    root of its size.  Rows without a source count as one source.  A source
+    with a zero weight comes last.  ``position`` is unique and has gaps where
+    a source had run out.
     """
-    streams = source_streams(docs, source, targets)
+    streams = F.broadcast(source_streams(docs, source, targets))
     row = F.struct(*[docs[c] for c in docs.columns])
+    known = docs.select(row.alias("row"), docs[source].cast("string").alias("of"))
     ranges = F.greatest(F.lit(1), F.ceil(F.col("n") / RANGE_ROWS))
-    known = docs.select(row.alias("row"), docs[source].cast("string").alias("name"))
-    other = F.broadcast(streams.where("name is null").select("stream", "n"))
-    named = known.join(F.broadcast(streams.where("name is not null").select("name", "stream", "n")), "name", "left")
     numbered = (
-        named.join(other.select(F.col("stream").alias("rest"), F.col("n").alias("rest_n")), F.lit(True), "left")
-        .select("row", F.xxhash64("row").alias("hash"), F.coalesce("stream", "rest").alias("stream"),
-                F.coalesce("n", "rest_n").alias("n"))
+        known.join(streams.select("name", "stream", "n"), F.col("of").eqNullSafe(F.col("name")))
+        .select("row", F.xxhash64("row").alias("hash"), "stream", "n")
         .withColumn("range", F.floor((F.shiftrightunsigned("hash", 33) / float(1 << 31)) * ranges))
     )
     before = Window.partitionBy("stream").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,13 +125,10 @@ def mix_sources(
         numbered.withColumn("own", F.row_number().over(within) - 1)
         .join(offsets, ["stream", "range"])
         .withColumn("number", F.col("offset") + F.col("own"))
-        .withColumn("block", F.floor(F.col("number") / block))
+        .join(streams.select("stream", "merges"), "stream")
     )
-    schedule = F.broadcast(cycle_schedule(streams).withColumnRenamed("stream", "of"))
-    on = (placed.stream == schedule.of) & (placed.block % schedule.share == schedule.turn)
-    slot = F.floor(placed.block / schedule.share) * F.col("slots") + F.col("slot")
-    return placed.join(schedule, on).select(
-        "row", slot.alias("slot"), (slot * block + F.col("number") % block).alias("position")
+    return placed.withColumn("slot", _slot(F.floor(F.col("number") / block), F.col("merges"))).select(
+        "row", "slot", (F.col("slot") * block + F.col("number") % block).alias("position")
     )
 
 

@@ -212,6 +212,27 @@ def test_mixture_stays_within_one_block_of_its_targets(spark, docs, none):
     assert mixing.in_mixed_order(none).count() == 0
 
 
+def largest_deviation(mixed, weights, until):
+    """Most blocks that a source was ahead of or behind its weight in the first slots."""
+    slots = mixed.groupBy("slot").agg(F.min("row.source").alias("source")).orderBy("slot").limit(until).collect()
+    assert [r.slot for r in slots] == list(range(until))
+    had, most = Counter(), 0
+    for t, r in enumerate(slots, 1):
+        had[r.source] += 1
+        most = max(most, *(abs(had[s] - w * t) for s, w in weights.items()))
+    return most
+
+
+def test_mixture_does_not_drift_from_weights_that_are_no_round_numbers(spark):
+    # One source with a third of the rows and 19 equal others, one row a block.
+    rows = spark.range(171_000).select(
+        F.when(F.col("id") < 57_000, "s0").otherwise(F.concat(F.lit("s"), F.col("id") % 19 + 1)).alias("source"), "id"
+    )
+    roots = {f"s{i}": math.sqrt(57_000 if i == 0 else 6_000) for i in range(20)}
+    weights = {s: root / sum(roots.values()) for s, root in roots.items()}
+    assert largest_deviation(mixing.mix_sources(rows, block=1), weights, 120_000) < 1
+
+
 def test_classifiers_learn_held_out_documents(spark, docs, none):
     # Made-up sentences: one insult in ten, and lines of marks as junk.
     rng = np.random.default_rng(4)
