@@ -233,6 +233,11 @@ def test_mixture_does_not_drift_from_weights_that_are_no_round_numbers(spark):
     assert largest_deviation(mixing.mix_sources(rows, block=1), weights, 120_000) < 1
 
 
+def test_every_source_of_many_has_its_own_weight(spark):
+    rows = spark.range(20_000).select((F.col("id") % 1000).cast("string").alias("source"), "id")
+    assert largest_deviation(mixing.mix_sources(rows, block=1), {str(i): 0.001 for i in range(1000)}, 20_000) < 1
+
+
 def test_classifiers_learn_held_out_documents(spark, docs, none):
     # Made-up sentences: one insult in ten, and lines of marks as junk.
     rng = np.random.default_rng(4)
