@@ -1,7 +1,7 @@
 """Find licence notices with ordered signature rules, in DataFrame expressions only.
 
-A text is reduced to its words.  Only rules whose keyword is among them are
-tried, so most texts meet no pattern at all.  Matches are intervals of words;
+A text is reduced to its words.  Only rules with a keyword among them are tried,
+so most texts meet no pattern at all.  Matches are intervals of words;
 one that lies inside a match of a higher rank is suppressed.  Everything
 happens within a row: no shuffle, and no row depends on another.
 """
@@ -26,7 +26,7 @@ OPEN, CLOSE = "\x01", "\x02"  # mark a match; never part of a word
 class Rule(NamedTuple):
     rank: int
     label: str
-    keyword: str
+    keywords: list[str]  # every match holds one of them
     pattern: str
 
 
@@ -38,8 +38,8 @@ def signature_rules() -> list[Rule]:
         if heading := re.match(r"= rank (\d)", line):
             rank = int(heading[1])
         elif line and line[0] != "#":
-            label, keyword, pattern = line.split(" ", 2)
-            rules.append(Rule(rank, label, keyword, f"(?<![^ ])(?:{pattern})(?![^ ])"))
+            label, keywords, pattern = line.split(" ", 2)
+            rules.append(Rule(rank, label, keywords.split("|"), f"(?<![^ ])(?:{pattern})(?![^ ])"))
     return rules
 
 
@@ -89,13 +89,13 @@ def scan_licenses(docs: DataFrame, text: str = "text", to: str = "licenses") ->
     """
     rules = signature_rules()
     table = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in rule._asdict().items()]) for rule in rules])
-    keywords = F.array(*[F.lit(k) for k in sorted({rule.keyword for rule in rules})])
+    keywords = F.array(*[F.lit(k) for k in sorted({k for rule in rules for k in rule.keywords})])
     none = F.array().cast("array<struct<rank: int, label: string, start: int, stop: int>>")
 
     def found(text: Column, words: Column) -> Column:
         return _let(F.array_intersect(words, keywords), lambda present: F.when(F.size(present) > 0, _let(
             F.flatten(F.filter(
-                F.transform(F.filter(table, lambda r: F.array_contains(present, r.keyword)), lambda r: _matches(text, r)),
+                F.transform(F.filter(table, lambda r: F.arrays_overlap(present, r.keywords)), lambda r: _matches(text, r)),
                 lambda spans: spans.isNotNull(),
             )),
             _outranking,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -67,6 +68,35 @@ def test_licence_scan_counts_base_phrases_and_suppresses_inner_matches(spark, do
     assert len(licenses.signature_rules()) > 200
 
 
+def examples(pattern):
+    """Texts that a parsed pattern matches: every alternative, with and without each optional part."""
+    texts = [""]
+    for kind, value in pattern:
+        more = {
+            "LITERAL": lambda: [chr(value)],
+            "IN": lambda: [chr(v) if str(k) == "LITERAL" else "7" for k, v in value],
+            "SUBPATTERN": lambda: examples(value[3]),
+            "BRANCH": lambda: [text for branch in value[1] for text in examples(branch)],
+            "MAX_REPEAT": lambda: [text * n for n in {value[0], 1} for text in examples(value[2])],
+            "ASSERT_NOT": lambda: [""],
+        }[str(kind)]()
+        texts = [a + b for a in texts for b in more]
+    return texts
+
+
+def test_every_licence_rule_finds_all_that_its_pattern_matches(spark):
+    for rule in licenses.signature_rules():
+        for text in examples(re._parser.parse(rule.pattern)):
+            assert re.search(rule.pattern, text) and set(rule.keywords) & set(text.split()), text
+    # Made-up notices.
+    made = {"For noncommercial use only.": "non-commercial", "CreativeML OpenRAIL-M license": "bigscience-rail",
+            "the FreeBSD License": "bsd-2", "PSF license": "psf", "Etalab 2.0": "etalab-2",
+            "End-user license agreement": "proprietary", "No part of this book may be reproduced": "proprietary",
+            "without prior written permission": "proprietary"}
+    found = licenses.scan_licenses(spark.createDataFrame([(t,) for t in made], "text STRING"))
+    assert {r.text: r.labels for r in found.select("text", licenses.joined_labels(F.col("licenses.matches")).alias("labels")).collect()} == made
+
+
 def test_simhash_equals_plain_version(spark, docs, none):
     def plain(text):
         w = words(text)
