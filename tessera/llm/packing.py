@@ -8,7 +8,9 @@ one is compatible, or opens a new one.  Documents come longest first.
 
 The corpus is dealt by hash into shards of a few thousand documents that are
 packed apart: bins of different shards never share anything, so a source or
-cluster that holds much of the corpus is spread over all of them.
+cluster that holds much of the corpus is spread over all of them.  A corpus
+stored in an order worth keeping, such as a source mixture, is cut into
+consecutive stretches instead, and bins are numbered along them.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from bisect import bisect_left, insort
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +68,7 @@ def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capaci
     return bins, offsets
 
 
-def _pack_shard(shard: pd.DataFrame, capacity: int) -> pd.DataFrame:
+def _pack_shard(shard: pd.DataFrame, capacity: int, shuffled: bool) -> pd.DataFrame:
     shard = shard.reset_index(drop=True)
     pieces = (-(-shard["length"] // capacity)).to_numpy()
     item = np.repeat(np.arange(len(shard)), pieces)
@@ -74,6 +77,8 @@ def _pack_shard(shard: pd.DataFrame, capacity: int) -> pd.DataFrame:
     length = np.minimum(shard["length"].to_numpy()[item] - start, capacity)
     sources, clusters = _bits(shard["source"]), _bits(shard["cluster"])
     bins, offsets = best_fit(length.tolist(), [sources[i] for i in item], [clusters[i] for i in item], capacity)
+    if shuffled:  # bins are opened for long documents first, and some sources have longer ones than others
+        bins = np.random.default_rng(int(shard["shard"][0])).permutation(max(bins) + 1)[bins]
     return pd.DataFrame({
         "key": shard["key"].iloc[item].array, "source": shard["source"].iloc[item].array, "piece": piece,
         "start": start, "length": length, "bin_id": (int(shard["shard"][0]) << BIN_BITS) + np.array(bins, dtype=np.int64),
@@ -81,9 +86,24 @@ def _pack_shard(shard: pd.DataFrame, capacity: int) -> pd.DataFrame:
     })
 
 
+def _stretches(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """``docs`` with the number of rows in the files before each row's, and the row's stretch in stored order."""
+    name = F.col("_metadata.file_name")
+    sizes = {r["file"]: r["n"] for r in docs.groupBy(name.alias("file")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    names = sorted(sizes, key=lambda file: (len(file), file))  # part numbers have five digits or more
+    ends = np.cumsum([0, *(sizes[file] for file in names)])
+    before = pa.table({"__file": pa.array(names, pa.string()), "__before": pa.array(ends[:-1], pa.int64())})
+    placed = docs.select("*", name.alias("__file"), F.col("_metadata.row_index").alias("__row")).join(
+        F.broadcast(docs.sparkSession.createDataFrame(before)), "__file"
+    )
+    total = max(1, int(ends[-1]))
+    return placed, F.call_function("div", (F.col("__before") + F.col("__row")) * -(-total // SHARD_ROWS), F.lit(total))
+
+
 def pack_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
     length: Column | None = None, cluster: Column | None = None, capacity: int = CAPACITY,
+    stored_order: bool = False,
 ) -> DataFrame:
     """One row for each document, or piece of one longer than ``capacity``, with its place.
 
@@ -94,17 +114,25 @@ def pack_documents(
     so blank texts take one place; ``cluster`` is by default equal for exact
     copies.  Documents without a source or cluster conflict with none in it.
     Repeated rows are packed like others.
+
+    With ``stored_order``, ``docs`` must come straight from Parquet files; bins
+    then follow the order of the rows in them, from one stretch of about
+    ``SHARD_ROWS`` documents to the next.
     """
+    if stored_order:
+        docs, shard = _stretches(docs)
+    else:
+        shard = F.pmod(F.xxhash64("key", "length", "cluster"), F.lit(-(-docs.count() // SHARD_ROWS) or 1))
     narrow = docs.select(
         F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
         (word_length(F.col(text)) if length is None else length).cast("long").alias("length"),
         (copy_cluster(F.col(text)) if cluster is None else cluster).alias("cluster"),
+        *([shard.alias("shard")] if stored_order else []),
     )
-    shards = -(-docs.count() // SHARD_ROWS) or 1
-    dealt = narrow.withColumn("shard", F.pmod(F.xxhash64("key", "length", "cluster"), F.lit(shards)))
+    dealt = narrow if stored_order else narrow.withColumn("shard", shard)
     places = PLACES.format(key=narrow.schema["key"].dataType.simpleString())
     return (
         dealt.groupBy("shard")
-        .applyInPandas(lambda shard: _pack_shard(shard, capacity), places)
+        .applyInPandas(lambda shard: _pack_shard(shard, capacity, stored_order), places)
         .withColumnRenamed("key", key)
     )

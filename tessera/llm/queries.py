@@ -88,8 +88,8 @@ def in_source_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Each document's place in packed sequences."""
-    return packing.pack_documents(docs)
+    """Each document's place in packed sequences, which follow the stored order of the documents."""
+    return packing.pack_documents(docs, stored_order=True)
 
 
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:

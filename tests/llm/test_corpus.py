@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import (
-    ball_tree, embedding_links, features, language_model, licenses, mixing, packing, quality, simhash, token_matrix,
-    toxicity,
+    ball_tree, embedding_links, features, language_model, licenses, mixing, packing, quality, queries, simhash,
+    token_matrix, toxicity,
 )
 
 # Made-up documents: odd ids and texts, a column named like a result, a group of copies, one very long text.
@@ -268,6 +268,21 @@ def test_every_source_of_many_has_its_own_weight(spark):
     assert largest_deviation(mixing.mix_sources(rows, block=1), {str(i): 0.001 for i in range(1000)}, 20_000) < 1
 
 
+def test_packed_sequences_hold_the_mixture(spark, tmp_path):
+    # One source with a third of the rows and longer texts than the 19 others, which last for 18,600 rows of the mixture.
+    made = spark.range(24_000).select(
+        F.col("id").alias("doc_id"), F.expr("repeat('word ', if(id < 8000, 400, 100))").alias("text"),
+        F.expr("if(id < 8000, 's0', concat('s', id % 19 + 1))").alias("source"),
+    )
+    queries.in_source_mix(spark, made, "").write.parquet(f"{tmp_path}/mixed")
+    rows = queries.packed(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").select("bin_id", "source", "doc_id").collect()
+    assert len({r.doc_id for r in rows}) == len(rows) == 24_000
+    held = [r.source for r in sorted(rows)]
+    weight = math.sqrt(8000) / (math.sqrt(8000) + 19 * math.sqrt(16_000 / 19))
+    for start in range(0, 16_000, 1000):
+        assert abs(held[start : start + 1000].count("s0") / 1000 - weight) < 0.05
+
+
 def test_classifiers_learn_held_out_documents(spark, docs, none):
     # Made-up sentences: one insult in ten, and lines of marks as junk.
     rng = np.random.default_rng(4)
