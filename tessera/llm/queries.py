@@ -6,16 +6,25 @@ takes ``(spark, docs, base_dir)`` and keeps the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    ball_tree, embedding_links, language_model, licenses, mixing, packing, quality, simhash, token_matrix, toxicity,
+    ball_tree, embedding_links, fill_middle, language_model, licenses, manifest, mixing, packing, quality, simhash,
+    token_matrix, toxicity, url_filter,
 )
 from tessera.sources.tables import read_table
 
 TOXIC = 0.5
 GOOD = 0.3
+SITE_RULES = [
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+]
 
 
 def _fold(key: str, folds: int):
@@ -135,3 +144,41 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_matrices(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents as packed matrices of token ids, 2048 wide."""
     return token_matrix.pack_token_ids(read_table(spark, base_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digest, proof and root of each document, with a trial that lower-cases one text in three.
+
+    ``verified`` tells whether the document as it then stands still leads to the root.
+    """
+    docs = read_table(spark, base_dir, "documents")
+
+    def digest(text: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaves = docs.select("doc_id", "lang", digest(F.col("text")).alias("leaf"),
+                         F.when(_fold("doc_id", 3) == 0, digest(lowered)).alias("altered"))
+    proven = manifest.merkle_manifest(leaves, "leaf", "doc_id", "lang")
+    found = F.coalesce("row.altered", "row.leaf")
+    return proven.select(
+        "row.doc_id", "row.leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        manifest.folded(found, F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def middles_to_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of the result and of the text restored from it."""
+    docs = fill_middle.fill_in_middle(read_table(spark, base_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", "rearranged.*"
+    )
+    return docs.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by site rules or else by how its characters read."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, SITE_RULES).select("row.page_id", "host", "path", "rule", "verdict", "score")
