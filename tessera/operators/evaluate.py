@@ -1,17 +1,18 @@
 """Model evaluation over any (label, score) table: confusion counts, ratios,
 exact ROC area, the business-cost curve over thresholds and its minimum.
 
-Every metric is one grouped aggregate over the scored rows.  The ROC area
-groups by distinct score and uses a distributed running count, so it is
-exact without sorting all rows in one task; the cost curve buckets each
-score once on the threshold grid, so 101 thresholds cost one pass.
+Every metric is one grouped aggregate over the scored rows, for all of them or
+for each group of the columns ``by``.  The ROC area groups by distinct score
+and uses a distributed running count over all groups, so it is exact without
+sorting all rows, or all rows of a group, in one task; the cost curve buckets
+each score once on the threshold grid, so 101 thresholds cost one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import prefix_sum
@@ -63,8 +64,8 @@ def with_ratios(conf: DataFrame, suffix: str = "") -> DataFrame:
     })
 
 
-def binary_metrics(conf: DataFrame, betas: Sequence[float] = (1.0, 2.0, 0.5)) -> DataFrame:
-    """acuracia, precisao, recall and F-beta columns from one row of counts."""
+def binary_metrics(conf: DataFrame, betas: Sequence[float] = (1.0, 2.0, 0.5), by: Sequence[str] = ()) -> DataFrame:
+    """acuracia, precisao, recall and F-beta columns from each row of counts, beside its ``by`` columns."""
     tn, fp, fn, tp = (F.col(c) for c in ("tn", "fp", "fn", "tp"))
     cols = {
         "acuracia": _ratio(tp + tn, tp + tn + fp + fn),
@@ -73,13 +74,13 @@ def binary_metrics(conf: DataFrame, betas: Sequence[float] = (1.0, 2.0, 0.5)) ->
     }
     for b in betas:
         cols["f" + (str(int(b)) if float(b).is_integer() else str(b).replace(".", "_"))] = f_beta(tp, fp, fn, b)
-    return conf.select(*[v.alias(k) for k, v in cols.items()])
+    return conf.select(*by, *[v.alias(k) for k, v in cols.items()])
 
 
-def as_metric_table(wide: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """One row per metric: metrica, valor (double)."""
-    return wide.select(*[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
-        [], list(metrics), "metrica", "valor"
+def as_metric_table(wide: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per metric and row of ``wide``: the ``by`` columns, metrica, valor (double)."""
+    return wide.select(*by, *[F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
+        list(by), list(metrics), "metrica", "valor"
     )
 
 
@@ -122,28 +123,35 @@ def classification_report(df: DataFrame, label: str, pred: str, by: Sequence[str
     )
 
 
-def roc_auc(df: DataFrame, label: str, score: str) -> DataFrame:
-    """positivos, negativos and the exact ROC area (ties count one half).
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """positivos, negativos and the exact ROC area (ties count one half) per ``by`` group.
 
-    Null when a class is absent.  Rows are first counted per distinct
-    score; the running count of negatives below each score is distributed.
+    Null when a class is absent.  Rows are first counted per group and
+    distinct score.  One distributed running count of negatives covers all
+    groups in turn; what it had reached where a group begins is taken off,
+    in whole numbers, so no group needs a pass or a task of its own.
     """
     y = F.col(label)
-    per_score = df.where(F.col(score).isNotNull() & y.isNotNull()).groupBy(F.col(score).alias("__s")).agg(
+    per_score = df.where(F.col(score).isNotNull() & y.isNotNull()).groupBy(*by, F.col(score).alias("__s")).agg(
         F.count_if(y == 1).cast("long").alias("__pos"),
         F.count_if(y == 0).cast("long").alias("__neg"),
     )
-    ranked = prefix_sum(per_score, [F.col("__s").asc()], "__neg", "__neg_below")
-    pairs = F.col("__pos").cast("double") * (F.col("__neg_below") + F.col("__neg") / 2.0)
-    out = ranked.agg(
+    ranked = prefix_sum(per_score, [F.col(c).asc() for c in (*by, "__s")], "__neg", "__neg_below")
+
+    def exact(count: Column) -> Column:
+        return count.cast("decimal(19,0)")
+
+    # Twice the pairs in the right order, so that ties are whole numbers.
+    pairs = exact(F.col("__pos")) * exact(2 * F.col("__neg_below") + F.col("__neg"))
+    out = ranked.groupBy(*by).agg(
         F.coalesce(F.sum("__pos"), F.lit(0)).cast("long").alias("positivos"),
         F.coalesce(F.sum("__neg"), F.lit(0)).cast("long").alias("negativos"),
         F.sum(pairs).alias("__pairs"),
+        F.min("__neg_below").alias("__start"),
     )
-    den = F.col("positivos").cast("double") * F.col("negativos").cast("double")
-    return out.select(
-        "positivos", "negativos", F.when(den > 0, F.col("__pairs") / den).alias("auc")
-    )
+    own = F.col("__pairs") - exact(F.col("positivos")) * exact(2 * F.col("__start"))
+    den = 2 * F.col("positivos").cast("double") * F.col("negativos").cast("double")
+    return out.select(*by, "positivos", "negativos", F.when(den > 0, own.cast("double") / den).alias("auc"))
 
 
 def cost_curve(
@@ -153,8 +161,9 @@ def cost_curve(
     fp_cost: int = FALSE_POSITIVE_COST,
     fn_cost: int = FALSE_NEGATIVE_COST,
     steps: int = 101,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """passo, limiar, fp, fn and custo at thresholds i x step for i = 0..steps-1.
+    """passo, limiar, fp, fn and custo at thresholds i x step for i = 0..steps-1, per ``by`` group.
 
     A row is predicted positive at threshold t when score >= t.  Each score
     is placed once in the grid bucket of the largest threshold it reaches,
@@ -167,21 +176,26 @@ def cost_curve(
         F.when((c + 1) * step <= s, c + 1).when(c * step > s, c - 1).otherwise(c)
     )
     bucket = F.least(F.greatest(bucket, F.lit(-1)), F.lit(steps - 1))
-    counts = df.where(s.isNotNull() & y.isNotNull()).groupBy(bucket.alias("passo")).agg(
-        F.count_if(y == 0).cast("long").alias("__neg"),
-        F.count_if(y == 1).cast("long").alias("__pos"),
+    counts = df.where(s.isNotNull() & y.isNotNull()).groupBy(*by, bucket.alias("passo")).agg(
+        F.count_if(y == 0).cast("long").alias("neg"),
+        F.count_if(y == 1).cast("long").alias("pos"),
+    )
+    # Per group, a map with an entry for each bucket that holds rows.
+    held = F.map_from_entries(F.collect_list(F.struct("passo", F.struct("neg", "pos"))))
+    buckets = F.sequence(F.lit(-1), F.lit(steps - 1))
+    filled = counts.groupBy(*by).agg(held.alias("__held")).select(*by, "__held", F.explode(buckets).alias("passo")).select(
+        *by, "passo", *[F.coalesce(F.col("__held")[F.col("passo").cast("long")][c], F.lit(0)).alias(f"__{c}") for c in ("neg", "pos")]
     )
-    spark: SparkSession = df.sparkSession
-    grid = spark.range(-1, steps).select(F.col("id").cast("int").alias("passo"))
-    filled = grid.join(F.broadcast(counts), "passo", "left").na.fill(0, ["__neg", "__pos"])
-    above = Window.orderBy(F.col("passo").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    below = Window.orderBy("passo").rowsBetween(Window.unboundedPreceding, -1)
+    above = Window.partitionBy(*by).orderBy(F.col("passo").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    below = Window.partitionBy(*by).orderBy("passo").rowsBetween(Window.unboundedPreceding, -1)
     curve = filled.select(
+        *by,
         "passo",
         F.sum("__neg").over(above).cast("long").alias("fp"),
         F.coalesce(F.sum("__pos").over(below), F.lit(0)).cast("long").alias("fn"),
     ).where(F.col("passo") >= 0)
     return curve.select(
+        *by,
         F.col("passo").cast("int").alias("passo"),
         (F.col("passo").cast("double") * F.lit(step)).alias("limiar"),
         "fp",
@@ -190,14 +204,15 @@ def cost_curve(
     )
 
 
-def best_threshold(curve: DataFrame, default_step: int = 50) -> DataFrame:
-    """melhor_limiar (cheapest, lowest on a tie), menor_custo, custo_padrao, economia."""
+def best_threshold(curve: DataFrame, default_step: int = 50, by: Sequence[str] = ()) -> DataFrame:
+    """melhor_limiar (cheapest, lowest on a tie), menor_custo, custo_padrao, economia per ``by`` group."""
     best = F.min_by(F.struct("limiar", "custo"), F.struct("custo", "passo"))
-    out = curve.agg(
+    out = curve.groupBy(*by).agg(
         best.alias("__best"),
         F.max(F.when(F.col("passo") == default_step, F.col("custo"))).alias("custo_padrao"),
     )
     return out.select(
+        *by,
         F.col("__best.limiar").alias("melhor_limiar"),
         F.col("__best.custo").alias("menor_custo"),
         "custo_padrao",

@@ -85,3 +85,32 @@ def test_classification_report_by_group(spark):
     assert report["a", "media_macro"] == pytest.approx((7 / 12, 7 / 12, 7 / 12, 5))
     assert report["a", "media_ponderada"] == pytest.approx((0.6, 0.6, 0.6, 5))
     assert report["b", "1"] == (0.0, 0.0, 0.0, 0) and len(report) == 10
+
+
+def test_metrics_by_group_equal_those_of_each_group(spark):
+    # Made-up scores: groups of many and few rows, one with a single class, one without a name.
+    rng = random.Random(9)
+    rows = [(g, h, rng.randint(0, 1) if g != "one class" else 1, round(rng.random(), 2))
+            for g, n in {"a": 300, "b": 7, None: 90, "one class": 20}.items() for h in (1, 2) for _ in range(n)]
+    df = spark.createDataFrame(rows, "g STRING, h INT, y INT, score DOUBLE").repartition(5)
+    by = ["g", "h"]
+    areas = {(r.g, r.h): r[2:] for r in ev.roc_auc(df, "y", "score", by).collect()}
+    curve = ev.cost_curve(df, "y", "score", by=by)
+    best = {(r.g, r.h): r[2:] for r in ev.best_threshold(curve, by=by).collect()}
+    decided = df.withColumn("p", ev.apply_threshold(F.col("score"), 0.4))
+    metrics = {(r.g, r.h): r[2:] for r in ev.binary_metrics(ev.confusion(decided, "y", "p", by), by=by).collect()}
+    assert len(areas) == len(best) == len(metrics) == 8 and curve.count() == 8 * 101
+    for g, h in areas:
+        pos, neg = ([s for a, b, y, s in rows if (a, b, y) == (g, h, k)] for k in (1, 0))
+        wins = sum(2 * (p > n) + (p == n) for p in pos for n in neg)
+        assert areas[g, h] == (len(pos), len(neg), wins / (2 * len(pos) * len(neg)) if neg else None)
+        own = decided.where(F.col("g").eqNullSafe(F.lit(g)) & (F.col("h") == h))
+        assert best[g, h] == tuple(ev.best_threshold(ev.cost_curve(own, "y", "score")).first())
+        assert metrics[g, h] == tuple(ev.binary_metrics(ev.confusion(own, "y", "p")).first())
+
+
+def test_metrics_of_no_rows(spark):
+    none = spark.createDataFrame([], "g STRING, y INT, score DOUBLE")
+    assert tuple(ev.roc_auc(none, "y", "score").first()) == (0, 0, None)
+    assert {tuple(r)[2:] for r in ev.cost_curve(none, "y", "score").collect()} == {(0, 0, 0)}
+    assert ev.roc_auc(none, "y", "score", ["g"]).count() == ev.cost_curve(none, "y", "score", by=["g"]).count() == 0
