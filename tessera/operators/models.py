@@ -1,36 +1,39 @@
-"""Random-forest training, scoring, importances and out-of-bag accuracy on MLlib.
+"""Random-forest training, scoring, importances and out-of-bag scores on MLlib.
 
 Training is MLlib's distributed forest: executors aggregate split
 statistics per tree level and only the trees reach the driver.  Models are
 ``PipelineModel``s whose ``VectorAssembler`` remembers the feature names
 and their order, so a saved model carries everything scoring needs.
 
-Out-of-bag accuracy needs to know which rows each tree saw, which MLlib
-does not expose.  ``oob_accuracy`` therefore bags explicitly: each (row,
-tree) gets a Poisson(1) count drawn from a hash of (seed, tree, id), each
-tree is fitted on its positively weighted rows, and each row is scored
-only by the trees that drew it zero times.  That is one fit per tree, run
-concurrently, so it is an opt-in measurement rather than part of training.
+A ``BaggedForest`` also knows which rows each of its trees never saw, which
+MLlib does not tell.  Its trees come in bags that share a bootstrap sample:
+each (row, bag) gets a Poisson(1) count drawn from a hash of (seed, bag, id),
+so the sample can be worked out again at any time and is never stored.  A row's
+out-of-bag score is the mean over the trees of the bags that drew it zero
+times, one running sum and count within the row.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir, run_folder
+from tessera.session import checkpoint_dir
 
 MAX_DEPTH = 30  # MLlib's deepest tree; stands for "grow as deep as allowed"
-ROWS_PER_TREE_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 1_000_000  # of a table that many small fits read
+BAGS = 20
+FITS_AT_ONCE = 8
 DEEP_TREE = 12  # above this depth node ids are cached during training
 
 
@@ -81,13 +84,13 @@ def train_forest(
     return forest_pipeline(features, label, trees, depth, weight_col, seed).fit(data)
 
 
-def train_together(*jobs) -> list[PipelineModel]:
-    """Run independent ``train_forest`` calls as concurrent Spark jobs.
+def train_together(*jobs: Callable) -> list:
+    """Run independent fits as concurrent Spark jobs, a few at a time.
 
     Each job is a zero-argument callable.  The fits share the cluster instead
     of waiting for each other's small final stages.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), FITS_AT_ONCE))) as pool:
         return list(pool.map(lambda job: job(), jobs))
 
 
@@ -138,80 +141,111 @@ def _poisson_one(u: Column, max_k: int = 20) -> Column:
     return expr
 
 
-def bootstrap_count(id_col: str, tree: Column | int, seed: int) -> Column:
-    """How many times row ``id`` is drawn for ``tree``: Poisson(1) from a hash."""
-    t = tree if isinstance(tree, Column) else F.lit(tree)
-    h = F.xxhash64(F.lit(seed), t, F.col(id_col))
+def bootstrap_count(id_col: str, bag: Column | int, seed: int) -> Column:
+    """How many times row ``id`` is drawn for ``bag``: Poisson(1) from a hash."""
+    b = bag if isinstance(bag, Column) else F.lit(bag)
+    h = F.xxhash64(F.lit(seed), b, F.col(id_col))
     u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
     return _poisson_one(u)
 
 
-def bootstrap_counts(id_col: str, trees: int, seed: int) -> Column:
-    """Array of the row's draw count for each of ``trees`` trees."""
-    return F.transform(F.sequence(F.lit(0), F.lit(trees - 1)), lambda t: bootstrap_count(id_col, t, seed))
-
-
-def oob_accuracy(
-    train: DataFrame,
-    id_col: str,
-    features: Sequence[str],
-    label: str,
-    trees: int,
-    depth: int | None,
-    balanced: bool = False,
-    seed: int = 42,
-    parallelism: int = 16,
-) -> tuple[int, float | None]:
-    """(rows scored, out-of-bag accuracy) of an explicitly bagged forest.
-
-    Rows drawn by every tree are left out.  A row is predicted 1 when its
-    mean class-1 probability over the trees that never drew it exceeds 0.5.
-    Features are assembled and every tree's draw counted once, in one
-    persisted table sized by its row count; each tree then only filters it.
-    """
-    data = train.withColumn("__label", F.col(label).cast("double"))
-    if balanced:
-        data = with_class_weights(data, label, "__class_weight")
-    else:
-        data = data.withColumn("__class_weight", F.lit(1.0))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="__features", handleInvalid="keep")
-    draws = bootstrap_counts(id_col, trees, seed)
-    data = assembler.transform(data).select(id_col, "__label", "__class_weight", "__features",
-                                            draws.alias("__draws"))
-    rows = data.count()
-    data = data.repartition(max(1, math.ceil(rows / ROWS_PER_TREE_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
-    out = run_folder(train.sparkSession, "oob")
-
-    def one_tree(t: int) -> DataFrame:
-        drawn = F.col("__draws")[t]
-        fitted = data.where(drawn > 0).withColumn("__w", drawn.cast("double") * F.col("__class_weight"))
-        forest = RandomForestClassifier(
-            featuresCol="__features", labelCol="__label", weightCol="__w", numTrees=1,
-            maxDepth=depth or MAX_DEPTH, impurity="gini", featureSubsetStrategy="sqrt",
-            bootstrap=False, seed=seed + t, probabilityCol="__probability", rawPredictionCol="__raw",
-            predictionCol="__prediction",
+@dataclass
+class BaggedForest:
+    """Trees in bags: ``models`` has a forest for each bootstrap sample, ``trees`` how many trees it has."""
+
+    features: list[str]
+    key: str
+    seed: int
+    trees: list[int]
+    models: list[RandomForestClassificationModel]
+
+    @classmethod
+    def fit(
+        cls,
+        train: DataFrame,
+        key: str,
+        features: Sequence[str],
+        label: str,
+        trees: int,
+        depth: int | None,
+        weight_col: str | None = None,
+        seed: int = 42,
+        bags: int = BAGS,
+    ) -> BaggedForest:
+        """Fit ``trees`` Gini trees with sqrt feature sampling, dealt over ``bags`` bootstrap samples.
+
+        Rows are drawn by ``key``, so rows that share one are drawn together.
+        With as many bags as trees, each tree has a sample of its own.
+        """
+        checkpoint_dir(train.sparkSession)
+        bags = min(bags, trees)
+        weight = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+        data = cls._assembled(train, features).select(
+            key, F.col(label).cast("double").alias("__label"), weight.alias("__weight"), "__features"
         )
-        model = forest.fit(fitted)
-        unseen = model.transform(data.where(drawn == 0))
-        return unseen.select(id_col, "__label", _class_one("__probability").alias("score"))
-
-    def worker(batch: list[int]) -> None:
-        frames = [one_tree(t) for t in batch]
-        merged = frames[0]
-        for f in frames[1:]:
-            merged = merged.unionByName(f)
-        merged.write.parquet(f"{out}/lote={batch[0]}")
-
-    size = math.ceil(trees / parallelism)
-    batches = [list(range(i, min(i + size, trees))) for i in range(0, trees, size)]
-    try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            list(pool.map(worker, batches))
-    finally:
-        data.unpersist()
-    votes = train.sparkSession.read.parquet(out).groupBy(id_col, "__label").agg(F.avg("score").alias("p"))
-    summary = votes.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(((F.col("p") > 0.5).cast("double") == F.col("__label")).cast("double")).alias("acc"),
-    ).first()
-    return int(summary["n"]), summary["acc"]
+        rows = data.count()
+        data = data.repartition(max(1, math.ceil(rows / ROWS_PER_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
+        share = [trees // bags + (b < trees % bags) for b in range(bags)]
+
+        def one_bag(b: int) -> RandomForestClassificationModel:
+            drawn = data.withColumn("__drawn", bootstrap_count(key, b, seed)).where("__drawn > 0")
+            forest = RandomForestClassifier(
+                featuresCol="__features", labelCol="__label", weightCol="__drawn_weight", numTrees=share[b],
+                maxDepth=depth or MAX_DEPTH, impurity="gini", featureSubsetStrategy="sqrt", bootstrap=False,
+                seed=seed + b, probabilityCol=f"__bag{b}", rawPredictionCol="", predictionCol="",
+            )
+            return forest.fit(drawn.withColumn("__drawn_weight", F.col("__drawn") * F.col("__weight")))
+
+        try:
+            models = train_together(*[lambda b=b: one_bag(b) for b in range(bags)])
+        finally:
+            data.unpersist()
+        return cls(list(features), key, seed, share, models)
+
+    @staticmethod
+    def _assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:
+        return VectorAssembler(inputCols=list(features), outputCol="__features", handleInvalid="keep").transform(df)
+
+    def _mean(self, df: DataFrame, counts: Callable[[int], Column]) -> DataFrame:
+        """``df`` plus ``score``: the mean over the trees of the bags for which ``counts`` is true."""
+        out = self._assembled(df, self.features)
+        for model in self.models:
+            out = model.transform(out)
+        total, trees = F.lit(0.0), F.lit(0)
+        for b, size in enumerate(self.trees):
+            total = total + F.when(counts(b), _class_one(f"__bag{b}") * size).otherwise(0.0)
+            trees = trees + F.when(counts(b), size).otherwise(0)
+        return out.select(*[F.col(c) for c in df.columns if c != "score"], F.when(trees > 0, total / trees).alias("score"))
+
+    def score(self, df: DataFrame) -> DataFrame:
+        """``df`` plus ``score``: the class-1 probability, the mean over all trees."""
+        return self._mean(df, lambda b: F.lit(True))
+
+    def score_unseen(self, train: DataFrame) -> DataFrame:
+        """The training rows plus ``score`` by the trees that never saw them, null where every tree did."""
+        return self._mean(train, lambda b: bootstrap_count(self.key, b, self.seed) == 0)
+
+    def importances(self) -> list[tuple[str, float]]:
+        """(feature, impurity importance) pairs; the importances sum to 1."""
+        total = sum(model.featureImportances.toArray() * n for model, n in zip(self.models, self.trees))
+        return list(zip(self.features, (float(v) for v in total / (total.sum() or 1))))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        for b, model in enumerate(self.models):
+            model.write().save(f"{folder}/bag-{b}")
+        about = [(self.features, self.key, self.seed, self.trees)]
+        spark.createDataFrame(about, "features ARRAY<STRING>, key STRING, seed LONG, trees ARRAY<INT>").write.parquet(f"{folder}/about")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BaggedForest:
+        about = spark.read.parquet(f"{folder}/about").first()
+        models = [RandomForestClassificationModel.load(f"{folder}/bag-{b}") for b in range(len(about["trees"]))]
+        return cls(list(about["features"]), about["key"], about["seed"], list(about["trees"]), models)
+
+
+def unseen_accuracy(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """``avaliados`` rows with a score and the share whose class (1 when it exceeds 0.5) is right, per ``by`` group."""
+    right = ((F.col("score") > 0.5).cast("int") == F.col(label)).cast("double")
+    return scored.where(F.col("score").isNotNull()).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("avaliados"), F.avg(right).alias("oob_acuracia")
+    )

@@ -11,23 +11,17 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import class_distribution
-from tessera.operators.evaluate import apply_threshold, argmax_class, classification_report, confusion, roc_auc, with_ratios
-from tessera.operators.features import stratified_split
-from tessera.operators.models import (
-    feature_importances,
-    oob_accuracy,
-    positive_probability,
-    train_forest,
-    train_together,
-    with_class_weights,
+from tessera.operators.evaluate import (
+    apply_threshold, argmax_class, as_metric_table, classification_report, confusion, roc_auc, with_ratios,
 )
+from tessera.operators.features import stratified_split
+from tessera.operators.models import BaggedForest, train_together, unseen_accuracy, with_class_weights
 from tessera.plans.scorecard import CREDIT_FEATURES, CREDIT_LABEL, complete_credit, read_credit
-from tessera.session import output_root
+from tessera.session import checkpointed, output_root
 from tessera.sources.store import TableStore
 
 TREES = 200
@@ -58,35 +52,30 @@ class CreditStudy:
         return self.split.where(F.col("teste"))
 
     @cached_property
-    def _forests(self) -> tuple[PipelineModel, PipelineModel]:
-        train = self.train
-        weighted = with_class_weights(train, CREDIT_LABEL)
-        plain, balanced = train_together(
-            lambda: train_forest(train, CREDIT_FEATURES, CREDIT_LABEL, TREES, DEPTH, seed=SEED),
-            lambda: train_forest(weighted, CREDIT_FEATURES, CREDIT_LABEL, TREES, DEPTH, "__weight", SEED),
-        )
-        return plain, balanced
+    def forests(self) -> dict[str, BaggedForest]:
+        """200 trees, depth 8, Gini, bootstrap, sqrt features, seed 42: plain, and with balanced class weights."""
+        weighted = with_class_weights(self.train, CREDIT_LABEL)
 
-    @property
-    def plain(self) -> PipelineModel:
-        """200 trees, depth 8, Gini, bootstrap, sqrt features, seed 42."""
-        return self._forests[0]
+        def fitted(weight: str | None) -> BaggedForest:
+            return BaggedForest.fit(weighted, "id", CREDIT_FEATURES, CREDIT_LABEL, TREES, DEPTH, weight, SEED)
 
-    @property
-    def balanced(self) -> PipelineModel:
-        """The same forest trained with balanced class weights."""
-        return self._forests[1]
+        return dict(zip(VARIANTS, train_together(lambda: fitted(None), lambda: fitted("__weight"))))
+
+    def _scored(self, score) -> DataFrame:
+        """variante, id, Inadimplente and score of both forests."""
+        parts = [score(forest).select(F.lit(name).alias("variante"), "id", CREDIT_LABEL, "score")
+                 for name, forest in self.forests.items()]
+        return parts[0].unionByName(parts[1])
+
+    @cached_property
+    def test_scores(self) -> DataFrame:
+        """Both forests' scores of the test rows, computed once for all metrics."""
+        test = self.test.select("id", CREDIT_LABEL, *CREDIT_FEATURES)
+        return checkpointed(self._scored(lambda forest: forest.score(test)))
 
     def scores(self) -> DataFrame:
         """variante, id, Inadimplente, score and previsao for both forests."""
-        parts = []
-        for name, model in (("simples", self.plain), ("balanceada", self.balanced)):
-            scored = positive_probability(model, self.test.select("id", CREDIT_LABEL, *CREDIT_FEATURES))
-            parts.append(scored.select(
-                F.lit(name).alias("variante"), "id", CREDIT_LABEL, "score",
-                argmax_class(F.col("score")).alias("previsao"),
-            ))
-        return parts[0].unionByName(parts[1])
+        return self.test_scores.withColumn("previsao", argmax_class(F.col("score")))
 
     def decisions(self) -> DataFrame:
         """The three variants' predictions on the same test rows."""
@@ -105,35 +94,25 @@ class CreditStudy:
         )
 
     def importances(self) -> DataFrame:
-        pairs = feature_importances(self.plain)
+        pairs = self.forests["simples"].importances()
         df = self.spark.createDataFrame(pairs, "feature STRING, importancia DOUBLE")
         rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.col("importancia").desc(), "feature"))
         return df.withColumn("posicao", rank.cast("int"))
 
+    @cached_property
     def oob(self) -> DataFrame:
-        rows = []
-        for name, balanced in (("simples", False), ("balanceada", True)):
-            n, acc = oob_accuracy(
-                self.train, "id", CREDIT_FEATURES, CREDIT_LABEL, TREES, DEPTH, balanced=balanced, seed=SEED
-            )
-            rows.append((name, n, acc))
-        return self.spark.createDataFrame(rows, "variante STRING, avaliados BIGINT, oob_acuracia DOUBLE")
+        """Rows scored and accuracy, each training row scored by the same forests' trees that never saw it."""
+        train = self.train.select("id", CREDIT_LABEL, *CREDIT_FEATURES)
+        unseen = self._scored(lambda forest: forest.score_unseen(train))
+        return unseen_accuracy(unseen, CREDIT_LABEL, by=["variante"])
 
     def metrics(self) -> DataFrame:
         """variante, metrica, valor over the test rows, plus out-of-bag accuracy."""
-        comp = self.comparison()
-        long = comp.select("variante", F.inline(F.array(*[
-            F.struct(F.lit(m).alias("metrica"), F.col(m).cast("double").alias("valor"))
-            for m in ("acuracia", "precisao_1", "recall_1", "f1_1")
-        ])))
-        scores = self.scores()
-        aucs = []
-        for name in ("simples", "balanceada"):
-            auc = roc_auc(scores.where(F.col("variante") == name), CREDIT_LABEL, "score").first()["auc"]
-            aucs.append((name, "auc", auc))
-        oob = [(r["variante"], "oob_acuracia", r["oob_acuracia"]) for r in self.oob().collect()]
-        extra = self.spark.createDataFrame(aucs + oob, "variante STRING, metrica STRING, valor DOUBLE")
-        return long.unionByName(extra)
+        measured = self.comparison().select("variante", "acuracia", "precisao_1", "recall_1", "f1_1")
+        areas = roc_auc(self.test_scores, CREDIT_LABEL, "score", by=["variante"]).select("variante", "auc")
+        oob = self.oob.select("variante", "oob_acuracia")
+        parts = [as_metric_table(part, part.columns[1:], by=["variante"]) for part in (measured, areas, oob)]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 # ---------------------------------------------------------------- queries
@@ -165,7 +144,7 @@ def credit_forest_importances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def credit_oob_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Out-of-bag accuracy of the plain and balanced forests."""
-    return CreditStudy(spark, base_dir).oob()
+    return CreditStudy(spark, base_dir).oob
 
 
 def credit_imbalance_study(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +21,14 @@ from tessera.operators.evaluate import (
     roc_auc,
 )
 from tessera.operators.features import fit_scaler, scale, stratified_split
-from tessera.operators.models import oob_accuracy, positive_probability, train_forest, with_class_weights
+from tessera.operators.models import BaggedForest, unseen_accuracy, with_class_weights
 from tessera.session import checkpointed
 from tessera.sources.tables import FAILURE_SENSORS, read_table
 
 LABEL = "falha"
 TREES = 100
 SEED = 42
+OOB = "linhas_treino BIGINT, avaliados BIGINT, oob_acuracia DOUBLE"
 
 
 def read_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,25 +49,31 @@ class FailureJob:
         return fit_scaler(self.split.where(~F.col("teste")), FAILURE_SENSORS)
 
     @cached_property
-    def model(self) -> PipelineModel:
-        train = scale(self.split.where(~F.col("teste")), self.stats)
-        weighted = with_class_weights(train, LABEL)
-        return train_forest(weighted, FAILURE_SENSORS, LABEL, TREES, None, "__weight", SEED)
+    def train(self) -> DataFrame:
+        return checkpointed(scale(self.split.where(~F.col("teste")), self.stats))
+
+    @cached_property
+    def model(self) -> BaggedForest:
+        """100 trees as deep as allowed, with balanced class weights."""
+        weighted = with_class_weights(self.train, LABEL)
+        return BaggedForest.fit(weighted, "id", FAILURE_SENSORS, LABEL, TREES, None, "__weight", SEED)
 
     def scores(self) -> DataFrame:
         test = scale(self.split.where(F.col("teste")), self.stats)
-        scored = positive_probability(self.model, test.select("id", LABEL, *FAILURE_SENSORS))
+        scored = self.model.score(test.select("id", LABEL, *FAILURE_SENSORS))
         return scored.select("id", LABEL, "score", argmax_class(F.col("score")).alias("previsao"))
 
+    @cached_property
+    def unseen_scores(self) -> DataFrame:
+        """id, falha and score of each training row by the trees that never saw it; null where every tree did."""
+        return checkpointed(self.model.score_unseen(self.train).select("id", LABEL, "score"))
+
     def oob(self) -> DataFrame:
-        train = checkpointed(scale(self.split.where(~F.col("teste")), self.stats))
-        rows, scored, accuracy = train.count(), 0, None
-        if rows:
-            scored, accuracy = oob_accuracy(
-                train, "id", FAILURE_SENSORS, LABEL, TREES, None, balanced=True, seed=SEED
-            )
-        return self.spark.createDataFrame(
-            [(rows, scored, accuracy)], "linhas_treino BIGINT, avaliados BIGINT, oob_acuracia DOUBLE"
+        rows = self.train.count()
+        if not rows:
+            return self.spark.createDataFrame([(0, 0, None)], OOB)
+        return unseen_accuracy(self.unseen_scores, LABEL).select(
+            F.lit(rows).cast("long").alias("linhas_treino"), "avaliados", "oob_acuracia"
         )
 
     def metrics(self) -> DataFrame:

@@ -80,10 +80,30 @@ def test_forest_of_a_single_class_gives_no_chance_to_the_other(spark, planted):
     assert md.positive_probability(model, rows).agg(F.max("score")).first()[0] == 0.0
 
 
-def test_oob_accuracy_on_planted_signal(spark, planted):
-    n, acc = md.oob_accuracy(planted, "id", ["a", "b"], "y", trees=12, depth=5)
-    assert 0 < n <= 600
-    assert acc > 0.9
+def test_bagged_forest_scores_reloads_and_knows_its_samples(spark, planted, tmp_path):
+    forest = md.BaggedForest.fit(planted, "id", ["a", "b"], "y", trees=12, depth=5, bags=5)
+    assert forest.trees == [3, 3, 2, 2, 2] and [m.getNumTrees for m in forest.models] == forest.trees
+    forest.save(spark, str(tmp_path / "m"))
+    again = md.BaggedForest.load(spark, str(tmp_path / "m"))
+    scores = {r.id: r.score for r in forest.score(planted).collect()}
+    assert scores == {r.id: r.score for r in again.score(planted).collect()}
+    unseen = {r.id: r.score for r in again.score_unseen(planted).collect()}
+    # Each row's two scores, worked out from the single bags.
+    drawn = planted.select("id", F.array(*[md.bootstrap_count("id", b, 42) for b in range(5)]).alias("n"))
+    times = {r.id: r.n for r in drawn.collect()}
+    alone = []
+    for b in range(5):
+        one = md.BaggedForest(forest.features, "id", 42, [forest.trees[b]], [forest.models[b].copy()])
+        one.models[0].setProbabilityCol("__bag0")
+        alone.append({r.id: r.score for r in one.score(planted).collect()})
+    for i in scores:
+        every, free = range(5), [b for b in range(5) if times[i][b] == 0]
+        mean = lambda bags: sum(alone[b][i] * forest.trees[b] for b in bags) / sum(forest.trees[b] for b in bags)
+        assert scores[i] == pytest.approx(mean(every))
+        assert unseen[i] == (pytest.approx(mean(free)) if free else None)
+    found = md.unseen_accuracy(again.score_unseen(planted), "y").first()
+    assert found.avaliados == sum(v is not None for v in unseen.values()) < 600 and found.oob_acuracia > 0.9
+    assert dict(forest.importances())["a"] > 0.5
 
 
 def test_balanced_weights_raise_minority_recall(spark):
