@@ -129,7 +129,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, key: str =
     ``vector`` is an array of whole numbers whose inner products fit a long.
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id, and a query with fewer candidates gets all of them.  Rows
-    with the query's own key are no candidates.  Rows whose key, vector or a
+    with the query's own key are no candidates; other repeated rows are one each
+    time, while a repeated query has one result.  Rows whose key, vector or a
     component is null take no part, nor do empty vectors; vectors are
     compared with those of their own length.
     """
@@ -146,8 +147,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int, key: str =
     candidates = placed.select("id", "vector", "width", shard.alias("shard"),
                                F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     code = F.xxhash64("vector")
-    # New names for the same columns, so that Spark can tell both sides apart.
-    queries = placed.where("asks").select(
+    # A repeated query row is asked once.  New names for the same columns, so that Spark can tell both sides apart.
+    queries = placed.where("asks").dropDuplicates(["id", "vector"]).select(
         *[F.col(c).alias(c) for c in ("id", "vector", "width", "shards")], code.alias("code"),
         F.pmod(F.xxhash64("id", code), F.col("blocks")).alias("block"),
     )

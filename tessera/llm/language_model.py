@@ -10,7 +10,10 @@ dealt into blocks of bounded text.  A block sends its distinct n-grams, with
 their counts in it, to the task that owns their hash; the owner adds up all
 blocks and answers each with the totals alone, in the order it was asked.  An
 n-gram is sent once for a block however often it occurs there, so a frequent
-one is no hot key.
+one is no hot key.  A block writes to ``FAN`` owners at most.  With more blocks
+than that, an owner only merges the messages of ``FAN`` blocks, splits what it
+has between owners of its own and passes their answers on, so the number of
+messages grows with the corpus and no task gets more than about a block's worth.
 
 All of it is one query: counts, weights and scores share the shuffled texts
 and messages, and nothing but the number of blocks is computed beforehand.
@@ -30,6 +33,7 @@ from tessera.llm.text import MIX, coded_words, hashes, slices
 
 ORDER = 2
 BLOCK_BYTES = 12 << 20
+FAN = 128
 DELETED = 10  # one in so many learned documents is left out of the counts that weights are fitted on
 BUCKETS = 16  # of a context's count, by powers of two
 STEPS = 4  # histogram bins for each doubling of an estimate
@@ -110,7 +114,7 @@ def _parts(sizes: np.ndarray) -> list[slice]:
 
 def _counts(messages: pa.Table, name: str) -> np.ndarray:
     packed = zip(messages[name].to_pylist(), messages["n"].to_pylist())
-    return np.concatenate([np.zeros(0, np.int32), *(_unpacked(x, n, np.int32) for x, n in packed)])
+    return np.concatenate([np.zeros(0, np.int64), *(_unpacked(x, n, np.int64) for x, n in packed)])
 
 
 def _grams(messages: pa.Table) -> np.ndarray:
@@ -119,60 +123,111 @@ def _grams(messages: pa.Table) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
-def _by_owner(grams: list[Grams], owners: int) -> tuple[np.ndarray, np.ndarray]:
-    """Owner of each n-gram of all orders, and the order in which they are sent."""
-    owner = ((np.concatenate([g.distinct for g in grams]) >> ONE) % np.uint64(owners)).astype(np.int32)
-    return owner, np.argsort(owner, kind="stable")
+class Split(NamedTuple):
+    """How n-grams are split between owners: into ``width`` parts by their hash, of which ``used`` was used before."""
 
+    width: int
+    used: int = 1
 
-def _send(docs: pa.Table, order: int, owners: int) -> pa.Table:
-    """The distinct n-grams of a block with their counts in it, for each owner."""
-    grams = _block(docs["text"], np.asarray(docs["role"]), order).grams
-    owner, sending = _by_owner(grams, owners)
-    distinct, kept, held = (np.concatenate([getattr(g, f) for g in grams])[sending] for f in ("distinct", "kept", "held"))
-    present, sizes = np.unique(owner, return_counts=True)
-    parts = _parts(sizes)
+    def parts(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Part of each n-gram, and the order in which they are sent."""
+        part = ((grams >> ONE) // np.uint64(self.used) % np.uint64(self.width)).astype(np.int32)
+        return part, np.argsort(part, kind="stable")
+
+
+def _messages(grams: np.ndarray, kept: np.ndarray, held: np.ndarray, split: Split, owner: int, block: int) -> pa.Table:
+    """N-grams with their counts for each part that has any; the parts of ``owner`` are numbered from its own number."""
+    part, sending = split.parts(grams)
+    present, sizes = np.unique(part, return_counts=True)
+    own = [sending[p] for p in _parts(sizes)]
     return pa.table({
-        "owner": pa.array(present), "block": pa.array([docs["block"][0].as_py()] * len(present), pa.int32()),
+        "owner": pa.array(owner * split.width + present, pa.int32()), "block": pa.array([block] * len(present), pa.int32()),
         "n": pa.array(sizes, pa.int32()),
-        "grams": pa.array([_packed(np.diff(distinct[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
-        "kept": pa.array([_packed(kept[p]) for p in parts], pa.binary()),
-        "held": pa.array([_packed(held[p]) for p in parts], pa.binary()),
+        "grams": pa.array([_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in own], pa.binary()),
+        "kept": pa.array([_packed(kept[p].astype(np.int64)) for p in own], pa.binary()),
+        "held": pa.array([_packed(held[p].astype(np.int64)) for p in own], pa.binary()),
     })
 
 
-def _answer(sent: pa.Table) -> pa.Table:
-    """Totals over all blocks, to each block for what it has sent."""
+def _all(grams: list[Grams], field: str) -> np.ndarray:
+    return np.concatenate([getattr(g, field) for g in grams])
+
+
+def _send(docs: pa.Table, order: int, split: Split) -> pa.Table:
+    """The distinct n-grams of a block with their counts in it, for each owner."""
+    grams = _block(docs["text"], np.asarray(docs["role"]), order).grams
+    return _messages(_all(grams, "distinct"), _all(grams, "kept"), _all(grams, "held"), split, 0, docs["block"][0].as_py())
+
+
+def _added(sent: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Distinct n-grams of all messages, the place of each one sent among them, and both counts added up."""
     distinct, place = np.unique(_grams(sent), return_inverse=True)
+    # Sums of whole numbers are exact as doubles up to 2^53.
+    return distinct, place, [np.bincount(place, _counts(sent, c), len(distinct)).astype(np.int64) for c in ("kept", "held")]
+
+
+def _merge(sent: pa.Table, split: Split) -> pa.Table:
+    """One message for each part of an owner's n-grams, instead of those of several blocks."""
+    distinct, _, (kept, held) = _added(sent)
+    return _messages(distinct, kept, held, split, sent["owner"][0].as_py(), sent["group"][0].as_py())
+
+
+def _told(sent: pa.Table, place: np.ndarray, totals: list[np.ndarray]) -> pa.Table:
     answers, parts = sent.select(["owner", "block", "n"]), _parts(np.asarray(sent["n"]))
-    for name in ("kept", "held"):
-        total = np.bincount(place, _counts(sent, name), len(distinct))
-        told = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)[place]
-        answers = answers.append_column(name, pa.array([_packed(told[p]) for p in parts], pa.binary()))
+    for name, total in zip(("kept", "held"), totals):
+        answers = answers.append_column(name, pa.array([_packed(total[place[p]]) for p in parts], pa.binary()))
     return answers
 
 
-def _sums(sent: pa.Table) -> pa.Table:
+def _answer(sent: pa.Table) -> pa.Table:
+    """Totals over all blocks, to each block for what it has sent."""
+    _, place, totals = _added(sent)
+    return _told(sent, place, totals)
+
+
+def _in_order(answers: pa.Table, sending: np.ndarray) -> list[np.ndarray]:
+    """Both totals for n-grams that were sent in the order ``sending``."""
+    answers, totals = answers.sort_by("owner"), []
+    for name in ("kept", "held"):
+        total = np.empty(len(sending), dtype=np.int64)
+        total[sending] = _counts(answers, name)
+        totals.append(total)
+    return totals
+
+
+def _relay(sent: pa.Table, answers: pa.Table, split: Split) -> pa.Table:
+    """The answers to a merged message, to each block that it was merged from."""
+    distinct, place = np.unique(_grams(sent), return_inverse=True)
+    return _told(sent, place, _in_order(answers, split.parts(distinct)[1]))
+
+
+def _totalled(sent: DataFrame, blocks: int, used: int) -> tuple[DataFrame, DataFrame]:
+    """Answers to all messages of ``blocks`` senders, and the last messages, in which each n-gram has one owner."""
+    if blocks <= FAN:
+        return sent.groupBy("owner").applyInArrow(_answer, TOTALS), sent
+    groups = -(-blocks // FAN)
+    split = Split(min(FAN, groups), used)
+    keys = ["mine", "group"]
+    grouped = sent.withColumns({"mine": F.col("owner"), "group": F.floor(F.col("block") / FAN).cast("int")}).groupBy(*keys)
+    answers, last = _totalled(grouped.applyInArrow(lambda t: _merge(t, split), COUNTS), groups, used * split.width)
+    mine = F.floor(F.col("owner") / split.width).cast("int")
+    back = answers.withColumns({"mine": mine, "group": F.col("block")}).groupBy(*keys)
+    return grouped.cogroup(back).applyInArrow(lambda m, a: _relay(m, a, split), TOTALS), last
+
+
+def _sums(last: pa.Table) -> pa.Table:
     """How many single tokens an owner has, distinct and in all, with and without deleted texts."""
-    grams, kept, held = _grams(sent), _counts(sent, "kept"), _counts(sent, "held")
-    single = (grams & ONE == ONE) & (grams != START | ONE)
-    distinct, place = np.unique(grams[single], return_inverse=True)
-    all_kept, all_held = (np.bincount(place, x[single], len(distinct)).astype(np.int64) for x in (kept, held))
-    total = all_kept + all_held
-    sums = [(total > 0).sum(), total.sum(), (all_kept > 0).sum(), all_kept.sum()]
+    distinct, _, (kept, held) = _added(last)
+    single = (distinct & ONE == ONE) & (distinct != START | ONE)
+    kept, total = kept[single], (kept + held)[single]
+    sums = [(total > 0).sum(), total.sum(), (kept > 0).sum(), kept.sum()]
     return pa.table([pa.array([int(x)], pa.int64()) for x in sums], [field.split()[0] for field in SUMS.split(", ")])
 
 
-def _with_totals(block: Block, answers: pa.Table, owners: int) -> list[Grams]:
+def _with_totals(block: Block, answers: pa.Table, split: Split) -> list[Grams]:
     """The block's n-grams with counts over all blocks."""
-    _, sending = _by_owner(block.grams, owners)
-    answers = answers.sort_by("owner")
     ends = np.cumsum([len(g.distinct) for g in block.grams])[:-1]
-    totals = []
-    for name in ("kept", "held"):
-        total = np.empty(len(sending), dtype=np.int32)
-        total[sending] = _counts(answers, name)
-        totals.append(np.split(total, ends))
+    totals = [np.split(x, ends) for x in _in_order(answers, split.parts(_all(block.grams, "distinct"))[1])]
     return [g._replace(kept=kept, held=held) for g, kept, held in zip(block.grams, *totals)]
 
 
@@ -204,11 +259,11 @@ def _of_all(answers: pa.Table) -> Sums:
     return Sums(*(answers[name][0].as_py() for name in Sums._fields))
 
 
-def _histogram(docs: pa.Table, answers: pa.Table, order: int, owners: int) -> pa.Table:
+def _histogram(docs: pa.Table, answers: pa.Table, order: int, split: Split) -> pa.Table:
     """How many deleted tokens have which context bucket and estimates, in bins."""
     role, sums = np.asarray(docs["role"]), _of_all(answers)
     block = _block(docs["text"], role, order)
-    grams = _with_totals(block, answers, owners)
+    grams = _with_totals(block, answers, split)
     at, bucket, estimates = _estimates(block, [g.kept for g in grams], sums.tokens_kept, sums.distinct_kept)
     mine = role[block.doc[at]] == HELD
     with np.errstate(divide="ignore"):
@@ -237,10 +292,10 @@ def fit_weights(bins: np.ndarray, n: np.ndarray, order: int, uniform: float) ->
     return weights
 
 
-def _score(docs: pa.Table, answers: pa.Table, order: int, owners: int) -> pa.Table:
+def _score(docs: pa.Table, answers: pa.Table, order: int, split: Split) -> pa.Table:
     sums, weights = _of_all(answers), np.array(answers["weights"][0].as_py()).reshape(BUCKETS, order + 1)
     block = _block(docs["text"], np.asarray(docs["role"]), order)
-    counts = [g.kept.astype(np.int64) + g.held for g in _with_totals(block, answers, owners)]
+    counts = [g.kept + g.held for g in _with_totals(block, answers, split)]
     at, bucket, estimates = _estimates(block, counts, sums.tokens, sums.distinct)
     seen = counts[0][block.grams[0].place[at]]
     by_doc = lambda x: np.bincount(block.doc[at], x, len(docs))
@@ -270,11 +325,11 @@ def score_texts(
     dealt = docs.select(
         F.col(key).alias("key"), F.col(text).alias("text"), block.alias("block"), learn.alias("learn"),
     ).select("key", "text", "block", F.when(F.col("learn"), learned).otherwise(SCORED).alias("role"))
-    sent = dealt.groupBy("block").applyInArrow(lambda t: _send(t, order, blocks), COUNTS)
-    by_owner = sent.groupBy("owner")
+    split = Split(min(FAN, blocks))
+    answered, last = _totalled(dealt.groupBy("block").applyInArrow(lambda t: _send(t, order, split), COUNTS), blocks, split.width)
     # One row of sums and one of weights: safe to hand to every task.
-    sums = by_owner.applyInArrow(_sums, SUMS).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in Sums._fields])
-    answers = by_owner.applyInArrow(_answer, TOTALS).crossJoin(F.broadcast(sums))
+    sums = last.groupBy("owner").applyInArrow(_sums, SUMS).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in Sums._fields])
+    answers = answered.crossJoin(F.broadcast(sums))
 
     @F.arrow_udf("array<double>")
     def weigh(tables: pa.Array, distinct: pa.Array) -> pa.Array:
@@ -288,14 +343,14 @@ def score_texts(
     weights = (
         dealt.where(F.col("block") % DELETED == 0).groupBy("block")
         .cogroup(answers.where(F.col("block") % DELETED == 0).groupBy("block"))
-        .applyInArrow(lambda d, a: _histogram(d, a, order, blocks), "bins array<long>, n long")
+        .applyInArrow(lambda d, a: _histogram(d, a, order, split), "bins array<long>, n long")
         .groupBy("bins").agg(F.sum("n").alias("n"))
         .agg(F.collect_list(F.struct("bins", "n")).alias("table"))  # as many as there are bins
         .crossJoin(sums.select(F.col("distinct_kept").alias("size")))
         .select(weigh("table", "size").alias("weights"))
     )
     scores = dealt.groupBy("block").cogroup(answers.crossJoin(F.broadcast(weights)).groupBy("block")).applyInArrow(
-        lambda d, a: _score(d, a, order, blocks),
+        lambda d, a: _score(d, a, order, split),
         f"key {docs.schema[key].dataType.simpleString()}, learned boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double",
     )

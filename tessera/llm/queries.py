@@ -134,7 +134,7 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log10 probability of each document under a bigram model; one document in seven is held out."""
-    learn = _fold("doc_id", 7) != 2
+    learn = F.coalesce(_fold("doc_id", 7) != 2, F.lit(True))
     scores = language_model.score_texts(read_table(spark, base_dir, "documents"), learn)
     return scores.withColumn("held_out", ~F.col("learned")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"

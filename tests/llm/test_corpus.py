@@ -8,6 +8,8 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 import tiktoken
 import xxhash
@@ -174,6 +176,21 @@ def test_top_inner_products_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, got)) == want
 
 
+def test_top_inner_products_with_repeated_rows(spark, none, monkeypatch):
+    monkeypatch.setattr(ball_tree, "SHARD_ROWS", 40)
+    x = np.random.default_rng(6).integers(-9, 10, (150, 4)).tolist()
+    rows = [(i, v, "x", 0) for i, v in enumerate(x)]
+    rows += 2 * rows[:30] + [rows[77]]  # queries and candidates given up to three times
+    df = spark.createDataFrame(rows, "vec_id LONG, vector ARRAY<LONG>, code STRING, rank INT").repartition(4)
+    got = ball_tree.top_inner_products(df, F.col("vec_id") % 10 == 0, 6).collect()
+    want = []
+    for q in range(0, 150, 10):
+        best = sorted((-sum(a * b for a, b in zip(x[q], v)), i) for i, v, *_ in rows if i != q)[:6]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == want
+    assert ball_tree.top_inner_products(df.limit(0), F.lit(True), 6).count() == 0
+
+
 def test_language_model_base_scores_and_mixture(docs, none):
     learn = F.col("doc_id") % 2 == 0
     got = language_model.score_texts(docs, learn).collect()
@@ -191,6 +208,27 @@ def test_language_model_base_scores_and_mixture(docs, none):
     assert language_model.score_texts(none, learn).count() == 0
 
 
+@pytest.mark.parametrize("fan", [2, 3])
+def test_language_model_is_the_same_however_messages_are_merged(docs, monkeypatch, fan):
+    learn = F.col("doc_id") % 2 == 0
+    rounded = lambda: sorted((r.doc_id is None, r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 9), round(r.score, 9))
+                             for r in language_model.score_texts(docs, learn, order=3).collect())
+    whole = rounded()
+    monkeypatch.setattr(language_model, "FAN", fan)  # ten blocks: three rounds of merging, or four
+    assert rounded() == whole
+
+
+def test_language_model_counts_and_messages_have_no_ceiling():
+    grams = np.arange(2, 2002, dtype=np.uint64)
+    most = np.full(2000, 3 << 30)
+    split = language_model.Split(8)
+    sent = pa.concat_tables([language_model._messages(grams, most, most + b, split, 0, b) for b in range(5)])
+    assert len(sent) == 5 * 8
+    mine = sent.filter(pc.equal(sent["owner"], 3))
+    told = language_model._counts(language_model._answer(mine), "held")
+    assert (told == 5 * (3 << 30) + 10).all() and len(told) == mine["n"].to_numpy().sum()
+
+
 def test_expectation_maximisation_prefers_the_better_estimate():
     bins = np.array([[3, -40, -4], [3, -40, -8]])
     weights = language_model.fit_weights(bins, np.array([50.0, 50.0]), 2, 1e-4)
@@ -304,8 +342,6 @@ def test_classifiers_learn_held_out_documents(spark, docs, none):
 
 
 def test_swap_penalty_evens_out_group_names():
-    import pyarrow as pa
-
     # Made-up labels that blame one group: without the penalty its name alone raises the score.
     texts = pa.array(["women nitwit", "women here", "men here", "men here"] * 100)
     x, y = features.text_features(texts), np.array([1.0, 0, 0, 0] * 100)
