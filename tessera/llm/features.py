@@ -6,6 +6,7 @@ four and last three bytes, and of binned statistics of its structure.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -66,6 +67,15 @@ def structure(texts: pa.Array) -> dict[str, np.ndarray]:
     return stats
 
 
+_MARKS_AROUND = re.compile(r"(\W*)(.*?)(\W*)", re.DOTALL)
+
+
+def swapped_word(word: str, swaps: dict[str, str]) -> str:
+    """The word that stands for this one, with the punctuation around it kept."""
+    before, core, after = _MARKS_AROUND.fullmatch(word).groups()
+    return before + swaps.get(core, core) + after
+
+
 def text_features(texts: pa.Array, swaps: dict[str, str] | None = None,
                   declared: pa.Array | None = None) -> Sparse:
     """Features of each text; ``swaps`` replaces words first, ``declared`` is a stated size.
@@ -75,7 +85,7 @@ def text_features(texts: pa.Array, swaps: dict[str, str] | None = None,
     words = coded_words(texts)
     vocabulary = words.vocabulary
     if swaps:
-        vocabulary = pa.array([swaps.get(w, w) for w in vocabulary.to_pylist()], pa.string())
+        vocabulary = pa.array([swapped_word(w, swaps) for w in vocabulary.to_pylist()], pa.string())
     kinds = [hashes(vocabulary), *word_edges(vocabulary, 4, 3)]
     pairs = [(words.doc << BUCKET_BITS) + _buckets(kind)[words.code] for kind in kinds]
     shape = structure(texts)
@@ -108,14 +118,17 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, key: str, ro
     """The labelled documents, or ``rows`` of them chosen by the hash of their key.
 
     Rows whose key or label is null, or whose label is neither 0 nor 1, teach
-    nothing.  The labels are cut to ``rows`` before they meet the texts.
+    nothing.  The labels are cut to ``rows`` before they meet the texts, and
+    of documents that share a key only one is taken, before any is moved.
     """
     chosen = (
         labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
         .groupBy(F.col(key).alias("__key")).agg(F.max(label).alias("__label"))
         .orderBy(F.xxhash64("__key"), "__key").limit(rows)
     )
-    return docs.join(F.broadcast(chosen), docs[key] == F.col("__key"))
+    labelled = docs.join(F.broadcast(chosen), docs[key] == F.col("__key"))
+    one = F.min_by(F.struct(*[docs[c] for c in docs.columns]), F.xxhash64(*[docs[c] for c in docs.columns]))
+    return labelled.groupBy("__key", "__label").agg(one.alias("__row")).select("__row.*", "__key", "__label")
 
 
 def frequent(count: np.ndarray, least: int = LEAST_DOCUMENTS) -> tuple[np.ndarray, np.ndarray]:

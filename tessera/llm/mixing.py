@@ -1,41 +1,38 @@
-"""Mix sources to target weights by merging them two at a time.
+"""Mix sources to target weights by scheduling their blocks, each between a release time and a deadline.
 
 Documents of a source form blocks, and each slot of the mixture takes one
-block.  The two lightest streams are merged into one that takes from both in
-proportion to their weights, then the next two, until one stream is left.  In
-a merge of weights a and b, a has had ``round(t * a / (a + b))`` of the first t
-blocks, so the slot of any block follows from its number and the weights alone,
-for any number of sources and blocks.
-
-While no source has run out, the blocks a source has had differ from its
-target by a fixed bound that no corpus size changes: less than one for up to
-three sources and for most mixtures, and less than 1.7 for any.  When a source
-runs out its slots stay empty and the others keep their proportions; no
-document is dropped or repeated.
+block.  Block i of a source with weight w may not come before slot
+``floor(i / w)`` and must have come by slot ``ceil((i + 1) / w)``.  Among the
+blocks that are released, the one with the earliest deadline goes first.  All
+deadlines are met then, so after any number of slots every source is less than
+one block ahead of its target or behind it.
+
+When a source has run out, time passes faster for the others, which keep their
+proportions; no document is dropped or repeated.
+
+The timetable lists blocks, not documents.  Blocks grow with the corpus, so
+that it never has more than ``SLOTS`` of them and is safe to hand to every task.
 
 Documents are numbered within their source in hash order: each source is cut
 into ranges of the hash, ranges are numbered apart and shifted by the sizes of
-those before them.  Only the list of sources is held in one place.
+those before them.
 """
 
 from __future__ import annotations
 
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 32
-WEIGHT_UNITS = 1 << 30  # weights are whole numbers of these; products of two fit a long
+BLOCK_ROWS = 32  # at least
+SLOTS = 1 << 18  # of the timetable, and one for each source
+WEIGHT_UNITS = 1 << 60  # weights are whole numbers of about these, so that times are exact
 SMOOTHING = 0.5
 RANGE_ROWS = 2_000
 
-_STREAMS = pa.schema([
-    ("name", pa.string()), ("stream", pa.int64()), ("n", pa.int64()),
-    ("merges", pa.list_(pa.struct([("own", pa.int64()), ("whole", pa.int64()), ("first", pa.int64())]))),
-])
-
 
 def source_weights(sizes: dict[str | None, int], targets: dict[str, float] | None = None) -> dict[str | None, float]:
     """Weight of each source, adding up to 1.
@@ -51,50 +48,30 @@ def source_weights(sizes: dict[str | None, int], targets: dict[str, float] | Non
     return {name: weight / total for name, weight in weights.items()}
 
 
-def merge_paths(weights: list[float]) -> list[list[dict[str, int]]]:
-    """The merges each stream goes through: its side's weight, that of both sides, and whether it goes first."""
-    whole = [max(1, round(WEIGHT_UNITS * weight)) for weight in weights]
-    lightest = [(weight, i) for i, weight in enumerate(whole)]
-    heapify(lightest)
-    merged: dict[int, tuple[int, int]] = {}
-    while len(lightest) > 1:
-        (a, i), (b, j) = heappop(lightest), heappop(lightest)
-        merged[i], merged[j] = (len(whole), 1), (len(whole), 0)
-        heappush(lightest, (a + b, len(whole)))
-        whole.append(a + b)
-    paths = []
-    for at in range(len(weights)):
-        path = []
-        while at in merged:
-            into, first = merged[at]
-            path.append({"own": whole[at], "whole": whole[into], "first": first})
-            at = into
-        paths.append(path)
-    return paths
-
-
-def _slot(block: Column, merges: Column) -> Column:
-    """Slot of a source's ``block`` (from 0): its place in each merged stream in turn, in whole numbers."""
-
-    def place(at: Column, merge: Column) -> Column:
-        # floor(((2 * at + 1) * whole - first) / (2 * own)), without a product that could overflow
-        odd, own = 2 * at + 1, 2 * merge.own
-        return F.call_function("div", odd, own) * merge.whole + F.call_function(
-            "div", odd % own * merge.whole - merge.first, own
-        )
-
-    return F.aggregate(merges, block.cast("long"), place)
-
-
-def source_streams(docs: DataFrame, source: str, targets: dict[str, float] | None) -> DataFrame:
-    """``name``, number (``stream``), size (``n``) and ``merges`` of each source; rows without one have the name null."""
-    counted = docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.count(F.lit(1)).alias("n")).collect()
-    sizes = {r["name"]: r["n"] for r in sorted(counted, key=lambda r: (r["name"] is None, r["name"]))}
-    paths = merge_paths(list(source_weights(sizes, targets).values()))
-    rows = [
-        {"name": name, "stream": i, "n": n, "merges": path} for i, ((name, n), path) in enumerate(zip(sizes.items(), paths))
-    ]
-    return docs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _STREAMS))
+def timetable(blocks: list[int], weights: list[float]) -> list[int]:
+    """The source of each slot, by earliest deadline among released blocks; a weight of zero comes last."""
+    units = [max(1, round(WEIGHT_UNITS * weight)) for weight in weights]
+    whole = left = sum(units)
+    had = [0] * len(blocks)
+    waiting = [(0, i) for i, n in enumerate(blocks) if n]  # (release, source) of each source's next block
+    heapify(waiting)
+    released: list[tuple[int, int]] = []  # (deadline, source)
+    slots, now = [], 0.0
+    for _ in range(sum(blocks)):
+        if not released:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            _, i = heappop(waiting)
+            heappush(released, (-(-(had[i] + 1) * whole // units[i]), i))
+        _, i = heappop(released)
+        slots.append(i)
+        had[i] += 1
+        if had[i] < blocks[i]:
+            heappush(waiting, (had[i] * whole // units[i], i))
+        else:
+            left -= units[i]
+        now += whole / max(left, 1)
+    return slots
 
 
 def mix_sources(
@@ -105,29 +82,43 @@ def mix_sources(
     ``targets`` gives weights by source name, and what is left of 1 goes to
     the other sources together.  Without it, a source's weight is the square
     root of its size.  Rows without a source count as one source.  A source
-    with a zero weight comes last.  ``position`` is unique and has gaps where
-    a source had run out.
+    with a zero weight comes last.  Blocks have ``block`` rows, or more where
+    the timetable would get too long; a source's last block may have fewer, so
+    ``position`` is unique but may have gaps.
     """
-    streams = F.broadcast(source_streams(docs, source, targets))
+    spark = docs.sparkSession
+    counted = docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = {r["name"]: r["n"] for r in sorted(counted, key=lambda r: (r["name"] is None, r["name"]))}
+    block = max(block, -(-sum(sizes.values()) // SLOTS))
+    slots = np.array(timetable([-(-n // block) for n in sizes.values()], list(source_weights(sizes, targets).values())), dtype=np.int64)
+    by_source = np.argsort(slots, kind="stable")
+    first = np.searchsorted(slots[by_source], slots[by_source])
+    streams = F.broadcast(spark.createDataFrame(pa.table({
+        "name": pa.array(list(sizes), pa.string()), "stream": pa.array(range(len(sizes)), pa.int64()),
+        "n": pa.array(list(sizes.values()), pa.int64()),
+    })))
+    times = F.broadcast(spark.createDataFrame(pa.table(
+        {"stream": slots[by_source], "block": np.arange(len(slots)) - first, "slot": by_source}
+    )))
     row = F.struct(*[docs[c] for c in docs.columns])
     known = docs.select(row.alias("row"), docs[source].cast("string").alias("of"))
     ranges = F.greatest(F.lit(1), F.ceil(F.col("n") / RANGE_ROWS))
     numbered = (
-        known.join(streams.select("name", "stream", "n"), F.col("of").eqNullSafe(F.col("name")))
+        known.join(streams, F.col("of").eqNullSafe(F.col("name")))
         .select("row", F.xxhash64("row").alias("hash"), "stream", "n")
         .withColumn("range", F.floor((F.shiftrightunsigned("hash", 33) / float(1 << 31)) * ranges))
     )
     before = Window.partitionBy("stream").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = numbered.groupBy("stream", "range").agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select("stream", "range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
+    of_range = numbered.groupBy("stream", "range").agg(F.count(F.lit(1)).alias("size"))
+    offsets = of_range.select("stream", "range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     within = Window.partitionBy("stream", "range").orderBy("hash")
     placed = (
         numbered.withColumn("own", F.row_number().over(within) - 1)
         .join(offsets, ["stream", "range"])
         .withColumn("number", F.col("offset") + F.col("own"))
-        .join(streams.select("stream", "merges"), "stream")
+        .withColumn("block", F.floor(F.col("number") / block))
     )
-    return placed.withColumn("slot", _slot(F.floor(F.col("number") / block), F.col("merges"))).select(
+    return placed.join(times, ["stream", "block"]).select(
         "row", "slot", (F.col("slot") * block + F.col("number") % block).alias("position")
     )
 

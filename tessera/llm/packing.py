@@ -119,18 +119,22 @@ def pack_documents(
     then follow the order of the rows in them, from one stretch of about
     ``SHARD_ROWS`` documents to the next.
     """
+    stretch = []
     if stored_order:
         docs, shard = _stretches(docs)
-    else:
-        shard = F.pmod(F.xxhash64("key", "length", "cluster"), F.lit(-(-docs.count() // SHARD_ROWS) or 1))
-    narrow = docs.select(
+        stretch = [shard.alias("shard")]
+    dealt = docs.select(
         F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
         (word_length(F.col(text)) if length is None else length).cast("long").alias("length"),
-        (copy_cluster(F.col(text)) if cluster is None else cluster).alias("cluster"),
-        *([shard.alias("shard")] if stored_order else []),
+        (copy_cluster(F.col(text)) if cluster is None else cluster).alias("cluster"), *stretch,
     )
-    dealt = narrow if stored_order else narrow.withColumn("shard", shard)
-    places = PLACES.format(key=narrow.schema["key"].dataType.simpleString())
+    if not stored_order:
+        # Equal rows are counted and numbered, so that any number of them is spread over all shards.
+        counted = dealt.groupBy(*dealt.columns).agg(F.count(F.lit(1)).alias("n"))
+        numbered = counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("n")))).drop("n")
+        shards = F.lit(-(-docs.count() // SHARD_ROWS) or 1)
+        dealt = numbered.withColumn("shard", F.pmod(F.xxhash64("key", "length", "cluster", "copy"), shards)).drop("copy")
+    places = PLACES.format(key=dealt.schema["key"].dataType.simpleString())
     return (
         dealt.groupBy("shard")
         .applyInPandas(lambda shard: _pack_shard(shard, capacity, stored_order), places)

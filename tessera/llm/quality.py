@@ -98,5 +98,6 @@ def fit_quality(
         return pa.concat_arrays(out)
 
     sample = training_sample(docs.select(key, text, stated), labels, label, key, rows)
-    table = sample.select(features(F.col(text), F.col(stated)).alias("x"), F.col("__label").alias("y")).toArrow()
+    found = sample.select(features(F.col(text), F.col(stated)).alias("x"), F.col("__label").alias("y"), "__key")
+    table = found.orderBy(F.xxhash64("__key"), "__key").toArrow()  # the same order each time, so the same model
     return fit_machine(from_lists(table["x"]), np.asarray(table["y"], dtype=float))

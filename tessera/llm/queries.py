@@ -70,8 +70,12 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each document's place in sequences of 2048 words without two copies or two documents of a source."""
-    return packing.pack_documents(read_table(spark, base_dir, "documents"))
+    """Each document's place in sequences of 2048 words without two near-copies or two documents of a source."""
+    docs = read_table(spark, base_dir, "documents")
+    groups = simhash.simhash_components(docs).groupBy(F.col("doc_id").alias("of")).agg(F.min("component_id").alias("cluster"))
+    sized = docs.select("doc_id", "source", packing.word_length(F.col("text")).alias("length"))
+    grouped = sized.join(groups, F.col("doc_id").eqNullSafe(F.col("of")))
+    return packing.pack_documents(grouped, length=F.col("length"), cluster=F.col("cluster"))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

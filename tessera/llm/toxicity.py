@@ -130,6 +130,6 @@ def fit_toxicity(
 
     sample = training_sample(docs.select(key, text), labels, label, key, rows)
     table = sample.select(
-        plain(F.col(text)).alias("x"), by_swap(F.col(text)).alias("changed"), F.col("__label").alias("y")
-    ).toArrow()
+        plain(F.col(text)).alias("x"), by_swap(F.col(text)).alias("changed"), F.col("__label").alias("y"), "__key"
+    ).orderBy(F.xxhash64("__key"), "__key").toArrow()  # the same order each time, so the same model
     return fit_weights(from_lists(table["x"]), from_lists(table["changed"]), np.asarray(table["y"], dtype=float))

@@ -265,6 +265,44 @@ def test_packing_keeps_everything_without_conflicts(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_equal_rows_are_packed_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 500)
+    rows = spark.range(20_000).select(F.lit(1).cast("long").alias("doc_id"), F.lit("a b").alias("text"), F.lit("s").alias("source"))
+    bins = packing.pack_documents(rows).groupBy(F.shiftright("bin_id", packing.BIN_BITS).alias("shard")).agg(
+        F.count("*").alias("n"), F.count_distinct("bin_id").alias("bins")).collect()
+    assert sum(r.n for r in bins) == sum(r.bins for r in bins) == 20_000
+    assert len(bins) == 40 and max(r.n for r in bins) < 700
+
+
+def test_no_sequence_holds_two_near_copies(spark, tmp_path):
+    # Made-up texts: groups of copies that differ in one word of many, each from another source.
+    text = lambda g, i: " ".join(f"w{g}x{j}" for j in range(300)) + f" end{i}"
+    rows = [(10 * g + i, text(g, i), f"s{10 * g + i}", 1) for g in range(12) for i in range(4)] + [(None, None, None, None), (5, "x", "y", 1)]
+    spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING, cluster INT").write.parquet(f"{tmp_path}/documents.parquet")
+    group = {r.doc_id: r.component_id for r in queries.near_copy_groups(spark, str(tmp_path)).collect()}
+    held = {}
+    for r in queries.packed_documents(spark, str(tmp_path)).collect():
+        held.setdefault(r.bin_id, []).append(group[r.doc_id])
+    assert sum(map(len, held.values())) == len(rows) and len(set(group.values())) < 20
+    assert all(len(g) == len(set(g)) for g in held.values()) and max(map(len, held.values())) > 3
+
+
+def test_tightest_free_bin_is_chosen():
+    rng = np.random.default_rng(3)
+    lengths, sources, clusters = rng.integers(1, 60, 300).tolist(), (1 << rng.integers(0, 9, 300)).tolist(), (1 << rng.integers(0, 40, 300)).tolist()
+    bins, offsets = packing.best_fit(lengths, sources, clusters, 100)
+    room, own = [], []
+    for i in sorted(range(300), key=lambda i: -lengths[i]):  # every bin is looked at for every document
+        free = [(left, b) for b, left in enumerate(room) if left >= lengths[i] and not any(
+            sources[j] & sources[i] or clusters[j] & clusters[i] for j in own[b])]
+        if not free:
+            free, _, _ = [(100, len(room))], room.append(100), own.append([])
+        left, b = min(free)
+        assert (bins[i], offsets[i]) == (b, 100 - left)
+        room[b] -= lengths[i]
+        own[b].append(i)
+
+
 def test_mixture_stays_within_one_block_of_its_targets(spark, docs, none):
     rows = [(i, "a" if i < 6000 else "b" if i < 9000 else None) for i in range(10000)]
     targets = {"a": 0.5, "b": 0.3}
@@ -280,6 +318,32 @@ def test_mixture_stays_within_one_block_of_its_targets(spark, docs, none):
     assert mixing.in_mixed_order(none).count() == 0
 
 
+def test_timetables_stay_within_one_block_and_equal_a_plain_scheduler():
+    rng = np.random.default_rng(8)
+    for trial in range(200):
+        n = int(rng.integers(2, 31))
+        weights = rng.random(n) ** rng.integers(1, 6) + 1e-3
+        weights = (weights / weights.sum()).tolist()
+        slots = mixing.timetable([2000] * n, weights)[:2000]  # none has run out by then
+        had = np.cumsum(np.eye(n)[slots], axis=0)
+        assert np.abs(had - np.outer(np.arange(1, 2001), weights)).max() < 1
+
+    def plain(blocks, shares, whole):
+        """Looks at every source in every slot; shares are whole numbers that add up to ``whole``."""
+        got, done = [], [0] * len(blocks)
+        while min(b - d for b, d in zip(blocks, done)) > 0:
+            free = [i for i, s in enumerate(shares) if done[i] * whole // s <= len(got)]
+            i = min(free, key=lambda i: (math.ceil((done[i] + 1) * whole / shares[i]), i))
+            got.append(i)
+            done[i] += 1
+        return got
+
+    for shares in ([8, 4, 4], [1, 15], [5, 6, 1, 4], [1] * 16):
+        want = plain([40] * len(shares), shares, 16)
+        assert mixing.timetable([40] * len(shares), [s / 16 for s in shares])[: len(want)] == want
+    assert mixing.timetable([3, 0, 2], [1.0, 0.0, 0.0]) == [0, 0, 0, 2, 2] and mixing.timetable([], []) == []
+
+
 def largest_deviation(mixed, weights, until):
     """Most blocks that a source was ahead of or behind its weight in the first slots."""
     slots = mixed.groupBy("slot").agg(F.min("row.source").alias("source")).orderBy("slot").limit(until).collect()
@@ -341,6 +405,27 @@ def test_classifiers_learn_held_out_documents(spark, docs, none):
     assert len(scores) == len(ROWS) and all(0 <= r.s <= 1 for r in scores)
 
 
+def test_one_document_for_each_label_and_swaps_next_to_punctuation(spark):
+    docs = spark.range(50_000).select((F.col("id") % 2 * F.col("id") % 10).alias("doc_id"), F.lit("text").alias("text"), "id")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(10)], "doc_id LONG, toxic INT")
+    assert features.training_sample(docs, labels, "toxic", "doc_id", 100).count() == docs.select("doc_id").distinct().count()
+    swaps = toxicity.swapped_terms()
+    assert features.swapped_word("(women,", swaps) == f"({swaps['women']},"
+    assert [features.swapped_word(w, swaps) for w in ("--", "nobody.", "")] == ["--", "nobody.", ""]
+
+
+def test_factorisation_machine_equals_the_sum_over_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    w, v = rng.normal(size=features.BUCKETS).astype(np.float32), rng.normal(size=(quality.RANK, features.BUCKETS)).astype(np.float32)
+    texts = ["", "one", "a few words, and a line\nmore", "word " * 50 + "x y z", None]
+    x = features.text_features(pa.array(texts, pa.string()))
+    z, _, scale = quality._sums(x, w, v)
+    for i in range(len(texts)):
+        own = x.column[x.row == i]
+        pairs = sum(float(v[:, a].astype(float) @ v[:, b]) for n, a in enumerate(own) for b in own[n + 1:])
+        assert z[i] == pytest.approx(scale[i] * w[own].sum() + scale[i] ** 2 * pairs, rel=1e-3, abs=1e-3)
+
+
 def test_swap_penalty_evens_out_group_names():
     # Made-up labels that blame one group: without the penalty its name alone raises the score.
     texts = pa.array(["women nitwit", "women here", "men here", "men here"] * 100)
