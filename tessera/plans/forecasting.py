@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.values import thousands_dots
@@ -24,6 +24,7 @@ SCENARIOS = {"base": 1.0, "otimista": 1.15, "pessimista": 0.75}
 SEASONAL_FACTORS = {11: 1.35, 12: 1.35}
 # Half-width of the uncertainty band at h = 1; it grows with sqrt(h).
 BAND_SCALE = 800.0
+ROUNDING = 1e-6  # by which an error may exceed a margin that equals it
 RUNNING_DECIMAL = "decimal(28,10)"
 
 
@@ -107,11 +108,10 @@ def scenario_forecast(
     )
 
 
-def backtest(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Errors, by horizon, of the forecasts each series would have had in each of its past months.
+def past_forecasts(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The forecasts each series would have had in each of its past months, where the month's sales (``vendido``) are known.
 
-    Every month but the first is the origin of a forecast made from the months
-    up to it.  ``erro_repetir`` is the error of repeating the origin's value.
+    Every month but the first is the origin of a forecast made from the months up to it.
     """
     observed = series.where(F.col("Vendas").isNotNull())
     upto = Window.partitionBy("serie_id").orderBy("Data").rowsBetween(Window.unboundedPreceding, 0)
@@ -121,10 +121,16 @@ def backtest(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
         "serie_id", F.col("Data").alias("ultimo_mes"), F.col("Vendas").alias("ultimo_valor"), drift.alias("drift")
     )
     sold = observed.select("serie_id", F.col("Data").alias("mes"), F.col("Vendas").alias("vendido"))
+    return scenario_forecast(origins, horizon, keep=["ultimo_valor"]).join(sold, ["serie_id", "mes"])
+
+
+def backtest(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Errors, by horizon, of each series' past forecasts.
+
+    ``erro_repetir`` is the error of repeating the origin's value.
+    """
     error = F.col("base") - F.col("vendido")
-    return scenario_forecast(origins, horizon, keep=["ultimo_valor"]).join(sold, ["serie_id", "mes"]).groupBy(
-        "serie_id", "h"
-    ).agg(
+    return past_forecasts(series, horizon).groupBy("serie_id", "h").agg(
         F.count(F.lit(1)).alias("comparacoes"),
         F.avg(error).alias("vies"),
         F.avg(F.abs(error)).alias("erro_medio"),
@@ -133,6 +139,42 @@ def backtest(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     )
 
 
+def _margin(errors: Column) -> Column:
+    """The margin that holds the next error nine times in ten: the ceil(9 (n + 1) / 10)-th smallest of n, else null."""
+    place = F.floor((9 * F.size(errors) + 18) / 10).cast("int")
+    return F.get(F.array_sort(errors), place - 1)
+
+
+def learned_band(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The base forecast with a band as wide as nine in ten past errors of the same series and horizon.
+
+    ``cobertura`` is how often such a band held: each past forecast is tried
+    with the errors that were known in its origin month, where those are
+    enough for a margin (``testados``).  A series has as many errors for a
+    horizon as it has months at most, so they are compared within one row.
+    """
+    made = F.struct("mes", F.add_months("mes", -F.col("h")).alias("origem"), F.abs(F.col("base") - F.col("vendido")).alias("erro"))
+    past = past_forecasts(series, horizon).groupBy("serie_id", "h").agg(F.collect_list(made).alias("feitas"))
+
+    def tried(one: Column) -> Column:
+        known = F.filter("feitas", lambda other: other["mes"] <= one["origem"])
+        return F.struct(one["erro"].alias("erro"), _margin(F.transform(known, lambda other: other["erro"])).alias("margem"))
+
+    trials = F.filter(F.transform("feitas", tried), lambda t: t["margem"].isNotNull())
+    held = F.size(F.filter("tentativas", lambda t: t["erro"] <= t["margem"] + ROUNDING))
+    learned = past.withColumn("tentativas", trials).select(
+        "serie_id", "h", F.size("feitas").cast("long").alias("erros"), _margin(F.col("feitas.erro")).alias("margem"),
+        F.size("tentativas").cast("long").alias("testados"), held.alias("__held"),
+    )
+    forecast = scenario_forecast(mean_step(series, "serie_id", "Data", "Vendas"), horizon).select("serie_id", "h", "mes", "base")
+    margin, tested = F.col("margem"), F.coalesce("testados", F.lit(0))
+    return forecast.join(learned, ["serie_id", "h"], "left").select(
+        "serie_id", "h", "mes", "base", F.coalesce("erros", F.lit(0)).alias("erros"), "margem",
+        (F.col("base") - margin).alias("inferior"), (F.col("base") + margin).alias("superior"),
+        tested.alias("testados"), F.when(tested > 0, F.col("__held") / tested).alias("cobertura"),
+    )
+
+
 # ---------------------------------------------------------------- queries
 
 def series_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -161,6 +203,11 @@ def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return backtest(read_series(spark, base_dir))
 
 
+def forecast_learned_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The base forecast with a 90% band learned from past errors, and how often such a band held."""
+    return learned_band(read_series(spark, base_dir))
+
+
 def forecast_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The base projection as MM/yyyy and whole units with dot separators."""
     forecast = sales_scenario_forecast(spark, base_dir)
@@ -230,3 +277,27 @@ SELECT b.serie_id, h, COUNT(*) AS comparacoes, AVG(base - Vendas) AS vies, AVG(a
   AVG(CASE WHEN Vendas BETWEEN base - 800.0 * sqrt(h) AND base + 800.0 * sqrt(h) THEN 1.0 ELSE 0.0 END) AS cobertura
 FROM b JOIN d ON b.serie_id = d.serie_id AND b.mes = d."Data" GROUP BY b.serie_id, h
 """
+
+LEARNED_BAND_SQL = """
+WITH d AS (SELECT DISTINCT serie_id, "Data", Vendas FROM vendas_mensais WHERE Vendas IS NOT NULL),
+o AS (SELECT serie_id, "Data" AS origem, Vendas AS l, ROW_NUMBER() OVER w - 1 AS n, first_value(Vendas) OVER w AS f,
+        ROW_NUMBER() OVER (PARTITION BY serie_id ORDER BY "Data" DESC) AS de_tras
+      FROM d WINDOW w AS (PARTITION BY serie_id ORDER BY "Data")),
+p AS (SELECT serie_id, origem, de_tras, CAST(h AS INTEGER) AS h, l, (l - f) / n AS dr,
+        CAST(date_trunc('month', origem) + to_months(CAST(h AS INTEGER)) AS DATE) AS mes
+      FROM o, range(1, 13) r(h) WHERE n > 0),
+b AS (SELECT *, (l + h * dr) * CASE WHEN month(mes) IN (11, 12) THEN 1.35 ELSE 1.0 END AS base FROM p),
+e AS (SELECT b.serie_id, h, origem, mes, abs(base - Vendas) AS erro
+      FROM b JOIN d ON b.serie_id = d.serie_id AND b.mes = d."Data"),
+m AS (SELECT serie_id, h, COUNT(*) AS erros, list_sort(list(erro))[CAST(ceil(9 * (COUNT(*) + 1) / 10) AS INTEGER)] AS margem
+      FROM e GROUP BY serie_id, h),
+t AS (SELECT a.serie_id, a.h, a.erro, list_sort(list(k.erro))[CAST(ceil(9 * (COUNT(*) + 1) / 10) AS INTEGER)] AS margem
+      FROM e a JOIN e k ON a.serie_id = k.serie_id AND a.h = k.h AND k.mes <= a.origem
+      GROUP BY a.serie_id, a.h, a.origem, a.erro),
+c AS (SELECT serie_id, h, COUNT(*) AS testados, AVG(CASE WHEN erro <= margem + 0.000001 THEN 1.0 ELSE 0.0 END) AS cobertura
+      FROM t WHERE margem IS NOT NULL GROUP BY serie_id, h)
+SELECT b.serie_id, b.h, b.mes, base, COALESCE(erros, 0) AS erros, margem, base - margem AS inferior,
+  base + margem AS superior, COALESCE(testados, 0) AS testados, cobertura
+FROM b LEFT JOIN m ON b.serie_id = m.serie_id AND b.h = m.h LEFT JOIN c ON b.serie_id = c.serie_id AND b.h = c.h
+WHERE de_tras = 1
+"""

@@ -9,18 +9,20 @@ publishes the star and exports each table as delimited text with a header.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key, year_month
 from tessera.operators.keys import surrogate_key
 from tessera.operators.quality import KeyViolationError, key_violations
-from tessera.operators.star import date_dimension, entity_dimension
+from tessera.operators.star import date_dimension, entity_dimension, merge_dimension
 from tessera.plans.shipments import stage
-from tessera.session import output_root, run_folder
+from tessera.session import checkpointed, output_root, run_folder
 from tessera.sources.store import TableStore
 from tessera.sources.tables import read_table
 
@@ -64,23 +66,29 @@ def require_keys(tables: OrderEntry) -> OrderEntry:
     return tables
 
 
+# Natural key, attributes, and names of the surrogate and natural key of both entity dimensions.
+CUSTOMER = ("cliente_id", ["nome", "cidade", "estado"], "sk_cliente", "nk_cliente")
+PRODUCT = ("produto_id", ["nome_produto", "categoria", "preco_unitario"], "sk_produto", "nk_produto")
+
+
 def customer_dimension(clientes: DataFrame) -> DataFrame:
-    return entity_dimension(clientes, "cliente_id", ["nome", "cidade", "estado"], "sk_cliente", "nk_cliente")
+    return entity_dimension(clientes, *CUSTOMER)
 
 
 def product_dimension(produtos: DataFrame) -> DataFrame:
-    return entity_dimension(
-        produtos, "produto_id", ["nome_produto", "categoria", "preco_unitario"], "sk_produto", "nk_produto"
-    )
+    return entity_dimension(produtos, *PRODUCT)
 
 
 def order_dates(pedidos: DataFrame) -> DataFrame:
     return date_dimension(pedidos, "data_pedido", with_month_name=True)
 
 
-def fact_lines(tables: OrderEntry, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+def fact_lines(
+    tables: OrderEntry, dim_customer: DataFrame, dim_product: DataFrame, keep: Sequence[Column] = ()
+) -> DataFrame:
     """Order lines with their dimension keys; lines missing an order, customer,
-    product or date drop out.  Revenue is the amount paid for the line."""
+    product or date drop out.  Revenue is the amount paid for the line.
+    Columns ``keep`` of the joined order-entry tables come last."""
     orders = tables.pedidos.where(F.col("data_pedido").isNotNull())
     lines = (
         tables.itens.join(orders, "pedido_id", "inner")
@@ -92,6 +100,7 @@ def fact_lines(tables: OrderEntry, dim_customer: DataFrame, dim_product: DataFra
             F.col("pedido_id").alias("nk_pedido_id"),
             "quantidade",
             F.col("valor_pago").alias("receita"),
+            *keep,
         )
     )
     return lines
@@ -190,6 +199,7 @@ def revenue_by_category(star: SalesStar) -> DataFrame:
     )
 
 
+STAR = "estrela"
 STAR_TABLES = ("fato_vendas", "dim_cliente", "dim_produto", "dim_tempo")
 
 
@@ -202,12 +212,43 @@ def export_star(spark: SparkSession, star: SalesStar, root: str) -> DataFrame:
     counts = []
     for name in STAR_TABLES:
         with stage(f"export {name}"):
-            table = getattr(star, name)
+            written = Observation()
+            table = getattr(star, name).observe(written, F.count(F.lit(1)).alias("linhas"))
             table.write.csv(f"{root}/{name}", header=True, escape='"')
-            counts.append((name, table.count()))
+            counts.append((name, written.get["linhas"]))
     return spark.createDataFrame(counts, "tabela STRING, linhas BIGINT")
 
 
+def refresh_star(tables: OrderEntry, store: TableStore) -> DataFrame:
+    """Bring a stored star up to date with the order-entry tables; returns the fact lines with all their keys.
+
+    Customers and products keep the surrogate keys of the stored star, also
+    those that the source no longer has, which no line points to.  The four
+    tables are switched together, so a run that fails changes nothing.
+    """
+    with stage("key check"):
+        require_keys(tables)
+    with stage("dimensions"):
+        merged = {}
+        stored = f"{store.current(STAR)[0]}/" if store.has(STAR) else None
+        for name, source, about in (("dim_cliente", tables.clientes, CUSTOMER), ("dim_produto", tables.produtos, PRODUCT)):
+            merged[name] = checkpointed(
+                merge_dimension(store.spark.read.parquet(stored + name), source, *about) if stored
+                else entity_dimension(source, *about)
+            )
+    with stage("fact"):
+        # Only members that the source still has.
+        customers = merged["dim_cliente"].join(tables.clientes.select(F.col("cliente_id").alias("nk_cliente")), "nk_cliente", "left_semi")
+        products = merged["dim_produto"].join(tables.produtos.select(F.col("produto_id").alias("nk_produto")), "nk_produto", "left_semi")
+        natural = [F.col("cliente_id").alias("nk_cliente"), F.col("produto_id").alias("nk_produto")]
+        lines = checkpointed(fact_lines(tables, customers, products, keep=natural))
+    with stage("write"):
+        store.publish_together(merged | {"dim_tempo": order_dates(tables.pedidos), "fato_vendas": key_fact(lines)}, STAR)
+    return lines.select(
+        "item_id", "nk_pedido_id", "sk_cliente", "nk_cliente", "sk_produto", "nk_produto", "sk_tempo", "quantidade", "receita"
+    )
+
+
 def publish_star(spark: SparkSession, star: SalesStar, root: str) -> dict[str, str]:
     store = TableStore(spark, root)
     written = {}
@@ -250,6 +291,14 @@ def sales_warehouse_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(written["fato_vendas"])
 
 
+def sales_warehouse_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring this source's stored sales star up to date, known customers and products keeping their keys."""
+    source = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    with stage("load"):
+        tables = read_order_entry(spark, base_dir)
+    return refresh_star(tables, TableStore(spark, f"{output_root(spark)}/warehouse/vendas_atualizadas/{source}"))
+
+
 def sales_fact_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact lines with customer, product and date attributes."""
     return enriched(build_star(read_order_entry(spark, base_dir)))

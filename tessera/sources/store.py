@@ -9,11 +9,14 @@ only after its write finished.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import new_version
 
+LOG = "version STRING, path STRING, format STRING"
+
 
 class TableStore:
     """A folder of named, versioned tables (Parquet or delimited text)."""
@@ -30,17 +33,41 @@ class TableStore:
         version = new_version()
         path = f"{self.root}/{name}/{version}"
         df.write.format(fmt).options(**options).save(path)
-        entry = self.spark.createDataFrame(
-            [(version, path, fmt)], "version STRING, path STRING, format STRING"
-        )
-        entry.coalesce(1).write.mode("append").json(self._log_path(name))
+        self._log(name, version, path, fmt)
+        return path
+
+    def publish_together(self, tables: dict[str, DataFrame], name: str) -> str:
+        """Write several tables as the new current version of ``name``, which readers see at once or not at all.
+
+        Each is a Parquet folder named after it in the version's folder, which is returned.
+        """
+        version = new_version()
+        path = f"{self.root}/{name}/{version}"
+        for table, df in tables.items():
+            df.write.parquet(f"{path}/{table}")
+        self._log(name, version, path, "parquet")
         return path
 
+    def has(self, name: str) -> bool:
+        """Whether any version of ``name`` was ever published."""
+        try:
+            self.current(name)
+        except FileNotFoundError:
+            return False
+        return True
+
+    def _log(self, name: str, version: str, path: str, fmt: str) -> None:
+        entry = self.spark.createDataFrame([(version, path, fmt)], LOG)
+        entry.coalesce(1).write.mode("append").json(self._log_path(name))
+
     def current(self, name: str) -> tuple[str, str]:
         """(folder, format) of the newest published version of ``name``."""
-        log = self.spark.read.schema("version STRING, path STRING, format STRING").json(
-            self._log_path(name)
-        )
+        try:
+            log = self.spark.read.schema(LOG).json(self._log_path(name))
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                raise FileNotFoundError(f"no published version of {name} under {self.root}") from exc
+            raise
         row = log.agg(F.max_by(F.struct("path", "format"), "version").alias("v")).first()
         if row is None or row["v"] is None:
             raise FileNotFoundError(f"no published version of {name} under {self.root}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from sqlcheck import assert_same_rows
 
 from tessera.plans import forecasting as fc
@@ -48,6 +49,7 @@ def test_report_text(spark):
     (fc.sales_running_total, fc.RUNNING_TOTAL_SQL),
     (fc.sales_scenario_forecast, fc.SCENARIO_FORECAST_SQL),
     (fc.forecast_backtest, fc.BACKTEST_SQL),
+    (fc.forecast_learned_band, fc.LEARNED_BAND_SQL),
 ])
 def test_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001, digits=6)
@@ -73,3 +75,20 @@ def test_backtest_of_three_made_up_months(spark):
         "serie_id", "CAST(Data AS DATE) AS Data", "Vendas"
     )
     assert [tuple(r) for r in fc.backtest(series).collect()] == [(1, 1, 1, 40.0, 40.0, 10.0, 1.0)]
+
+
+def test_learned_band_needs_nine_errors_and_holds_as_often_as_it_says(spark):
+    # Made-up sales: 30 series of 120 months that wander at random around a level.
+    import random
+
+    rng = random.Random(1)
+    rows = [(s, f"{2016 + m // 12}-{m % 12 + 1:02d}-01", 1000 + rng.gauss(0, 50)) for s in range(30) for m in range(120)]
+    rows += [(99, f"2026-{m:02d}-01", 10.0 * m) for m in range(1, 7)]
+    series = spark.createDataFrame(rows, "serie_id LONG, Data STRING, Vendas DOUBLE").withColumn("Data", F.col("Data").cast("date"))
+    got = fc.learned_band(series).collect()
+    short = [r for r in got if r.serie_id == 99]
+    assert [r.erros for r in sorted(short, key=lambda r: r.h)] == [4, 3, 2, 1] + [0] * 8
+    assert all(r.margem is None and r.inferior is None and r.testados == 0 and r.cobertura is None for r in short)
+    first = [r for r in got if r.h == 1 and r.serie_id != 99]
+    tried = sum(r.testados for r in first)
+    assert 0.85 < sum(r.cobertura * r.testados for r in first) / tried < 0.95

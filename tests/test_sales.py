@@ -12,6 +12,7 @@ from sqlcheck import assert_same_rows
 from tessera.operators.quality import KeyViolationError
 from tessera.plans import sales
 from tessera.plans.shipments import StageError
+from tessera.sources.store import TableStore
 
 
 @pytest.fixture
@@ -83,3 +84,34 @@ def test_export_reads_back_as_the_same_rows(spark, scratch):
     assert {r["linhas"] for r in counts.collect()} == {2}
     back = spark.read.csv(f"{scratch}/export/dim_cliente", header=True, escape='"', multiLine=True, schema=names.schema)
     assert sorted(back.collect()) == sorted(names.collect())
+
+
+def test_refresh_keeps_known_keys_and_numbers_new_members_after_them(spark, order_entry, scratch):
+    store = TableStore(spark, scratch)
+    key = lambda r: r.item_id
+    first = sorted(sales.refresh_star(order_entry, store).collect(), key=key)
+    assert [(r.item_id, r.sk_cliente, r.nk_cliente, r.sk_produto, r.nk_produto) for r in first] == [
+        (1, 1, 1, 1, 10), (2, 1, 1, 2, 11), (3, 2, 2, 3, 12), (4, 1, 1, 2, 11)]
+    assert sorted(sales.refresh_star(order_entry, store).collect(), key=key) == first
+
+    # Made-up changes: customer 1 is gone, 2 moved and has no city, 0 and 7 are new; a product is new and cheaper.
+    clientes = spark.createDataFrame([(7, "Caio", "Natal", "RN"), (2, "Bia", None, "SP"), (0, "Davi", "Belem", "PA")], order_entry.clientes.schema)
+    produtos = order_entry.produtos.where("produto_id <> 12").unionByName(
+        spark.createDataFrame([(9, "Cabo", "Perifericos", Decimal("9.00")), (12, "Monitor", "Monitores", Decimal("999.00"))], order_entry.produtos.schema))
+    pedidos = order_entry.pedidos.unionByName(spark.createDataFrame([(5004, 0, date(2026, 9, 1)), (5005, 7, date(2026, 9, 1))], order_entry.pedidos.schema))
+    itens = order_entry.itens.unionByName(spark.createDataFrame(
+        [(5, 5004, 9, 1, Decimal("9.00")), (6, 5005, 12, 1, Decimal("999.00"))], order_entry.itens.schema))
+    changed = sales.OrderEntry(clientes, produtos, pedidos, itens)
+    second = sorted(sales.refresh_star(changed, store).collect(), key=key)
+    assert [(r.item_id, r.sk_cliente, r.nk_cliente, r.sk_produto, r.nk_produto) for r in second] == [
+        (3, 2, 2, 3, 12), (5, 3, 0, 4, 9), (6, 4, 7, 3, 12)]
+    stored = store.current(sales.STAR)[0]
+    customers = {tuple(r) for r in spark.read.parquet(f"{stored}/dim_cliente").collect()}
+    assert customers == {(1, 1, "Ana", "Curitiba", "PR"), (2, 2, "Bia", None, "SP"), (3, 0, "Davi", "Belem", "PA"), (4, 7, "Caio", "Natal", "RN")}
+    assert {r.preco_unitario for r in spark.read.parquet(f"{stored}/dim_produto").where("nk_produto = 12").collect()} == {Decimal("999.00")}
+
+    # A run that fails changes nothing.
+    with pytest.raises(StageError):
+        sales.refresh_star(sales.OrderEntry(clientes.unionByName(clientes), produtos, pedidos, itens), store)
+    assert store.current(sales.STAR)[0] == stored
+    assert spark.read.parquet(f"{stored}/fato_vendas").count() == 3
