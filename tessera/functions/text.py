@@ -57,8 +57,9 @@ def _fold_ascii(values: pd.Series) -> pd.Series:
 def fold_text(c: Column | str) -> Column:
     """Repair mojibake, lower-case, decompose (NFKD) and keep only ASCII.
 
-    No trimming and no collapsing of spaces; null stays null.  The result is
-    idempotent: folding folded text changes nothing.  Pure-ASCII text (its
+    No trimming and no collapsing of spaces; null stays null.  Capitals that
+    only the decomposition brings out stay ('TM' from a trademark sign), so
+    folding again may lower-case those and changes nothing else.  Pure-ASCII text (its
     character count equals its byte count) has nothing to repair or
     decompose, so it is lower-cased natively and never sent to Python; only
     the other values cross into the Arrow-batched UDF.

@@ -87,6 +87,19 @@ class FailureJob:
         rows += [(k, float(best[k])) for k in ("melhor_limiar", "menor_custo", "custo_padrao", "economia")]
         return self.spark.createDataFrame(rows, "metrica STRING, valor DOUBLE")
 
+    def validated_threshold(self) -> DataFrame:
+        """The cheapest threshold by the training rows' unseen scores, and what it costs on the test rows."""
+        chosen = best_threshold(cost_curve(self.unseen_scores, LABEL, "score")).first()
+        cost = F.col("custo")
+        measured = cost_curve(self.scores(), LABEL, "score").agg(
+            F.max(F.when(F.col("limiar") == chosen["melhor_limiar"], cost)).alias("custo"),
+            F.max(F.when(F.col("passo") == 50, cost)).alias("custo_padrao"), F.min(cost).alias("menor_custo"),
+        )
+        return measured.select(
+            F.lit(chosen["melhor_limiar"]).alias("limiar"), F.lit(chosen["menor_custo"]).cast("long").alias("custo_treino"),
+            "custo", "custo_padrao", (F.col("custo_padrao") - F.col("custo")).alias("economia"), "menor_custo",
+        )
+
 
 # ---------------------------------------------------------------- queries
 
@@ -120,6 +133,11 @@ def failure_oob_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return FailureJob(spark, base_dir).oob()
 
 
+def failure_threshold_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What an alarm threshold chosen on training equipment alone saves on equipment it never saw."""
+    return FailureJob(spark, base_dir).validated_threshold()
+
+
 # ---------------------------------------------------------------- plain SQL of the results
 
 SCALER_STATS_SQL = " UNION ALL ".join(

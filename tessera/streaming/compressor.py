@@ -8,10 +8,11 @@ reading is scored again with the same result, and ``read_scores`` returns
 each reading once.
 
 ``start_latest`` keeps, per device, the five newest scored readings by
-(ts, reading_id) in bounded state (``applyInPandasWithState``).  Each update
-is appended with the device's state version; ``read_latest`` returns the
-newest version per device.  Late readings take their place by ts, so the
-final state does not depend on arrival order or on how batches were cut.
+(ts, reading_id) in bounded state (``applyInPandasWithState``).
+``read_latest`` reads that state itself, so it takes as long as there are
+devices, however many updates there were.  Late readings take their place by
+ts, so the final state does not depend on arrival order or on how batches were
+cut.
 """
 
 from __future__ import annotations
@@ -200,30 +201,31 @@ def start_latest(
     spark: SparkSession,
     source: str,
     model_store: str,
-    sink: str,
+    sink: str | None,
     checkpoint: str,
     every: str | None = TRIGGER,
     files_per_batch: int | None = None,
     pattern: str | None = None,
 ) -> StreamingQuery:
-    """Start keeping the latest five scored readings per device."""
-    models = load_models(spark, model_store)
-    scored = scored_view(reading_stream(spark, source, files_per_batch, pattern), models)
-    writer = (
-        latest_view(scored).writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    return _trigger(writer, every).start()
+    """Start keeping the latest five scored readings per device.
 
-
-def read_latest(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest state version of every device: device_id, posicao and the reading."""
-    rows = spark.read.parquet(sink)
-    newest = rows.groupBy("device_id").agg(F.max("versao").alias("versao"))
-    return rows.join(newest, ["device_id", "versao"]).dropDuplicates(["device_id", "posicao"]).select(
-        "device_id", "posicao", "reading_id", "ts", "status_operacao", "pressao_saida", "alerta"
+    They are kept in ``checkpoint``.  ``sink`` is a folder that also gets
+    every update, for those who want to follow them.
+    """
+    models = load_models(spark, model_store)
+    writer = latest_view(scored_view(reading_stream(spark, source, files_per_batch, pattern), models)).writeStream
+    writer = writer.format("parquet").option("path", sink) if sink else writer.format("noop")
+    return _trigger(writer.option("checkpointLocation", checkpoint).outputMode("append"), every).start()
+
+
+def read_latest(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """device_id, posicao and the reading: what the stream with this checkpoint holds for every device."""
+    held = spark.read.format("statestore").load(checkpoint).select("key.device_id", "value.groupState.*")
+    lists = [f.name for f in STATE_SCHEMA if f.name != "versao"]
+    rows = held.select("device_id", F.posexplode(F.arrays_zip(*lists)).alias("lugar", "leitura"))
+    return rows.select(
+        "device_id", (F.col("lugar") + 1).alias("posicao"), "leitura.reading_id",
+        F.timestamp_micros("leitura.ts_us").alias("ts"), "leitura.status_operacao", "leitura.pressao_saida", "leitura.alerta",
     )
 
 
@@ -243,7 +245,7 @@ def compressor_latest_five_stream(spark: SparkSession, base_dir: str) -> DataFra
     """Stream the readings into per-device state; the final five per device."""
     ensure_models(spark, base_dir)
     run = run_folder(spark, "streams", "compressor_latest")
-    query = start_latest(spark, table_stream_path(base_dir), model_store(spark, base_dir), f"{run}/saida", f"{run}/checkpoint",
+    query = start_latest(spark, table_stream_path(base_dir), model_store(spark, base_dir), None, f"{run}/checkpoint",
                          every=None)
     query.awaitTermination()
-    return read_latest(spark, f"{run}/saida")
+    return read_latest(spark, f"{run}/checkpoint")

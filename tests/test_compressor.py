@@ -95,22 +95,22 @@ def test_stream_equals_batch_across_batches_and_restart(spark, sf0001, trained,
     for lot in lots[:3]:
         ordered.where(F.col("__lote") == lot).drop("__lote").coalesce(1).write.parquet(f"{source}/lote={lot}")
     sink, ckpt = f"{scratch}/saida", f"{scratch}/checkpoint"
-    latest_sink, latest_ckpt = f"{scratch}/ultimos", f"{scratch}/checkpoint_ultimos"
+    latest_ckpt = f"{scratch}/checkpoint_ultimos"
     src = f"{source}/*"
     for q in (st.start_scoring(spark, src, store, sink, ckpt, every=None, files_per_batch=1),
-              st.start_latest(spark, src, store, latest_sink, latest_ckpt, every=None, files_per_batch=1)):
+              st.start_latest(spark, src, store, None, latest_ckpt, every=None, files_per_batch=1)):
         q.awaitTermination()
     for lot in lots[3:]:
         ordered.where(F.col("__lote") == lot).drop("__lote").coalesce(1).write.parquet(f"{source}/lote={lot}")
     for q in (st.start_scoring(spark, src, store, sink, ckpt, every=None, files_per_batch=1),
-              st.start_latest(spark, src, store, latest_sink, latest_ckpt, every=None, files_per_batch=1)):
+              st.start_latest(spark, src, store, None, latest_ckpt, every=None, files_per_batch=1)):
         q.awaitTermination()
     streamed = st.read_scores(spark, sink)
     scored = cp.score_readings(cp.distinct_readings(readings), cp.load_models(spark, store))
     batch = scored.withColumn("pressao_saida", F.round("pressao_saida", 2))
     assert streamed.count() == readings.select("reading_id").distinct().count()
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.select(*st.SCORED_COLUMNS).collect()))
-    final = {(r.device_id, r.posicao): (r.reading_id, r.alerta) for r in st.read_latest(spark, latest_sink).collect()}
+    final = {(r.device_id, r.posicao): (r.reading_id, r.alerta) for r in st.read_latest(spark, latest_ckpt).collect()}
     expected = cp.latest_readings(batch.select("device_id", "reading_id", "ts", "status_operacao", "pressao_saida", "alerta"))
     assert final == {(r.device_id, r.posicao): (r.reading_id, r.alerta) for r in expected.collect()}
 

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import evaluate as ev
 from tessera.operators import features as ft
 from tessera.operators import models as md
 from tessera.plans import credit, failures
@@ -149,6 +150,11 @@ def test_failure_study_obeys_its_laws(spark, sf001):
     assert metrics["menor_custo"] <= metrics["custo_padrao"]
     assert metrics["economia"] == metrics["custo_padrao"] - metrics["menor_custo"]
     assert 0.0 <= metrics["melhor_limiar"] <= 1.0
+    checked = job.validated_threshold().first()
+    assert (checked.custo_padrao, checked.menor_custo) == (metrics["custo_padrao"], metrics["menor_custo"])
+    assert checked.menor_custo <= checked.custo and checked.economia == checked.custo_padrao - checked.custo
+    curve = {r.limiar: r.custo for r in ev.cost_curve(job.unseen_scores, "falha", "score").collect()}
+    assert checked.custo_treino == min(curve.values()) == curve[checked.limiar]
     scores = job.scores()
     assert scores.select("id").subtract(job.split.where("teste").select("id")).count() == 0
     assert scores.count() == job.split.where("teste").count()
