@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.evaluate import apply_threshold
@@ -53,14 +53,11 @@ def positive_integer_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def intake_cleaning_run(spark: SparkSession, base_dir: str, limpar: bool = True) -> DataFrame:
     """Receive records, drop incomplete ones when cleaning is on, log the run."""
-    received, kept = Observation(), Observation()
-    size = F.count(F.lit(1)).alias("n")
-    records = read_records(spark, base_dir).observe(received, size)
-    # Both are counted while the kept records are written.
-    TableStore(spark, f"{output_root(spark)}/intake").publish(
-        drop_incomplete(records, REQUIRED, limpar).observe(kept, size), "registros_mantidos"
-    )
-    before, after = received.get["n"], kept.get["n"]
+    records = read_records(spark, base_dir)
+    store = TableStore(spark, f"{output_root(spark)}/intake")
+    store.publish(drop_incomplete(records, REQUIRED, limpar), "registros_mantidos")
+    # Both counts come from the files' footers, so the records are read once.
+    before, after = records.count(), store.read("registros_mantidos").count()
     run = spark.createDataFrame(
         [(limpar, before, before - after, after, "limpos" if limpar else "sujos")],
         "limpar BOOLEAN, recebidos BIGINT, removidos BIGINT, mantidos BIGINT, status_dados STRING",
