@@ -114,12 +114,23 @@ def dates_parsed(raw: DataFrame) -> DataFrame:
     return typed.select("linha_origem", "data_texto", parse_mixed_date("data_texto").alias("data_envio"))
 
 
-def first_per_code(raw: DataFrame) -> DataFrame:
-    """Typed landing rows, first per folded transaction code, text folded."""
-    typed = type_landing_rows(raw).withColumns(
+def fold_landing_rows(raw: DataFrame) -> DataFrame:
+    """Typed landing rows with transaction code and status folded, one output row per input row."""
+    return type_landing_rows(raw).withColumns(
         {"id_transacao": fold_text("id_transacao"), "status_texto": fold_text("status_texto")}
     )
-    return dedupe_keep_first(typed, ["id_transacao"], "linha_origem")
+
+
+def shipment_rows(folded: DataFrame) -> DataFrame:
+    """Folded landing rows as shipments, their dates parsed."""
+    return folded.select(
+        "id_transacao",
+        "linha_origem",
+        "id_cliente",
+        parse_mixed_date(fold_text("data_texto")).alias("data_envio"),
+        "valor_frete_usd",
+        F.col("status_texto").alias("status_entrega"),
+    )
 
 
 def code_groups(raw: DataFrame) -> DataFrame:
@@ -150,14 +161,7 @@ def clean_shipments(raw: DataFrame) -> CleanShipments:
     The deduplicated table is checkpointed once: the median, the output and
     the later star all read it, and a lost executor cannot change it.
     """
-    kept = checkpointed(first_per_code(raw).select(
-        "id_transacao",
-        "linha_origem",
-        "id_cliente",
-        parse_mixed_date(fold_text("data_texto")).alias("data_envio"),
-        "valor_frete_usd",
-        F.col("status_texto").alias("status_entrega"),
-    ))
+    kept = checkpointed(shipment_rows(dedupe_keep_first(fold_landing_rows(raw), ["id_transacao"], "linha_origem")))
     median, present, filled = exact_median(kept, "valor_frete_usd")
     rows = impute_constant(kept, "valor_frete_usd", median, FREIGHT_USD)
     return CleanShipments(rows, median, filled, present, raw, kept)
@@ -595,7 +599,7 @@ def _sql_repair(col: str) -> str:
     )
 
 
-def _sql_fold(col: str) -> str:
+def sql_fold(col: str) -> str:
     """Folding in SQL.  ``strip_accents`` stands in for NFKD, which agrees on
     accented Latin letters but not on ligatures or ordinal signs."""
     return f"regexp_replace(strip_accents(lower({_sql_repair(col)})), '[^\\x{{00}}-\\x{{7F}}]', '', 'g')"
@@ -616,32 +620,32 @@ FROM clientes_crm
 """
 
 TEXT_FOLD_SQL = f"""
-SELECT cliente_id, nome_completo AS nome_original, {_sql_fold('nome_completo')} AS nome_dobrado
+SELECT cliente_id, nome_completo AS nome_original, {sql_fold('nome_completo')} AS nome_dobrado
 FROM clientes_crm
 """
 
 _CRM_CLEAN = f"""
 crm_clean AS (
-  SELECT cliente_id, {_sql_fold('nome_completo')} AS nome_completo,
-    regexp_replace({_sql_fold('documento_cpf_cnpj')}, '[^\\p{{Nd}}]', '', 'g') AS documento_cpf_cnpj,
-    {_sql_fold('regiao_estado')} AS regiao_estado,
-    coalesce({_sql_fold('categoria_conta')}, 'nao informado') AS categoria_conta
+  SELECT cliente_id, {sql_fold('nome_completo')} AS nome_completo,
+    regexp_replace({sql_fold('documento_cpf_cnpj')}, '[^\\p{{Nd}}]', '', 'g') AS documento_cpf_cnpj,
+    {sql_fold('regiao_estado')} AS regiao_estado,
+    coalesce({sql_fold('categoria_conta')}, 'nao informado') AS categoria_conta
   FROM clientes_crm)"""
 
-_KEPT = f"""
+KEPT_CTE = f"""
 raw_typed AS (
   SELECT linha_origem, {_sql_missing('ID_Transacao')} AS t, {_sql_missing('ID_Cliente')} AS c,
     {_sql_missing('Data_Envio')} AS dt, {_sql_missing('Valor_Frete_USD')} AS v, {_sql_missing('Status_Entrega')} AS st
   FROM envios_brutos),
 folded AS (
-  SELECT linha_origem, {_sql_fold('t')} AS id_transacao,
+  SELECT linha_origem, {sql_fold('t')} AS id_transacao,
     CASE WHEN regexp_full_match(c, '[+-]?[0-9]+') THEN TRY_CAST(c AS BIGINT) END AS id_cliente,
     dt AS data_texto,
     CASE WHEN regexp_full_match(v, '[+-]?[0-9]+([.][0-9]+)?') THEN TRY_CAST(v AS DECIMAL(12,2)) END AS v,
-    {_sql_fold('st')} AS status_entrega
+    {sql_fold('st')} AS status_entrega
   FROM raw_typed),
 kept AS (
-  SELECT id_transacao, linha_origem, id_cliente, {_sql_parse_date(_sql_fold('data_texto'))} AS data_envio, v,
+  SELECT id_transacao, linha_origem, id_cliente, {_sql_parse_date(sql_fold('data_texto'))} AS data_envio, v,
     status_entrega
   FROM folded QUALIFY ROW_NUMBER() OVER (PARTITION BY id_transacao ORDER BY linha_origem) = 1),
 ranked AS (
@@ -654,7 +658,7 @@ clean AS (
     status_entrega
   FROM kept)"""
 
-_STAR = f"""
+STAR_CTE = f"""
 {_CRM_CLEAN},
 dim_cliente AS (
   SELECT ROW_NUMBER() OVER (ORDER BY cliente_id) AS sk_cliente, cliente_id AS nk_cliente, nome_completo,
@@ -671,28 +675,28 @@ fato AS (
   JOIN dim_status s ON c.status_entrega = s.descricao_status
   WHERE c.data_envio IS NOT NULL)"""
 
-SHIPMENT_CLEAN_SQL = f"WITH {_KEPT}\nSELECT * FROM clean"
+SHIPMENT_CLEAN_SQL = f"WITH {KEPT_CTE}\nSELECT * FROM clean"
 
-FREIGHT_MEDIAN_SQL = f"""WITH {_KEPT}
+FREIGHT_MEDIAN_SQL = f"""WITH {KEPT_CTE}
 SELECT (SELECT m FROM med) AS mediana_usd, COUNT(*) FILTER (WHERE v IS NULL) AS preenchidos,
   COUNT(*) FILTER (WHERE v IS NOT NULL) AS presentes
 FROM kept
 """
 
 DEDUPE_FIRST_SQL = f"""
-SELECT {_sql_fold('ID_Transacao')} AS id_transacao, MIN(linha_origem) AS linha_origem, COUNT(*) AS copias,
+SELECT {sql_fold('ID_Transacao')} AS id_transacao, MIN(linha_origem) AS linha_origem, COUNT(*) AS copias,
   COUNT(DISTINCT linha_origem) AS linhas_distintas
 FROM envios_brutos GROUP BY 1
 """
 
 TRANSACTION_KEY_VIOLATIONS_SQL = f"""
-SELECT {_sql_fold('ID_Transacao')} AS id_transacao, COUNT(*) AS linhas, MIN(linha_origem) AS primeira_linha,
+SELECT {sql_fold('ID_Transacao')} AS id_transacao, COUNT(*) AS linhas, MIN(linha_origem) AS primeira_linha,
   MAX(linha_origem) AS ultima_linha,
   COUNT(DISTINCT Status_Entrega) + MAX(CASE WHEN Status_Entrega IS NULL THEN 1 ELSE 0 END) AS status_distintos
 FROM (SELECT DISTINCT * FROM envios_brutos) GROUP BY 1 HAVING COUNT(*) >= 2
 """
 
-LANDING_AUDIT_SQL = f"""WITH {_KEPT}
+LANDING_AUDIT_SQL = f"""WITH {KEPT_CTE}
 SELECT (SELECT COUNT(*) FROM envios_brutos) AS recebidos,
   (SELECT COUNT(*) FROM envios_brutos) - (SELECT COUNT(DISTINCT linha_origem) FROM envios_brutos) AS cargas_duplas,
   COUNT(*) AS mantidos, (SELECT COUNT(*) FROM envios_brutos) - COUNT(*) AS removidos,
@@ -707,31 +711,31 @@ SELECT ROW_NUMBER() OVER (ORDER BY cliente_id) AS sk_cliente, cliente_id AS nk_c
   documento_cpf_cnpj, regiao_estado, categoria_conta FROM crm_clean
 """
 
-DATE_DIMENSION_SQL = f"""WITH {_KEPT}
+DATE_DIMENSION_SQL = f"""WITH {KEPT_CTE}
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS sk_tempo, d AS data_completa, CAST(year(d) AS BIGINT) AS ano,
   CAST(month(d) AS BIGINT) AS mes
 FROM (SELECT DISTINCT data_envio AS d FROM clean)
 """
 
-STATUS_DIMENSION_SQL = f"""WITH {_KEPT}
+STATUS_DIMENSION_SQL = f"""WITH {KEPT_CTE}
 SELECT ROW_NUMBER() OVER (ORDER BY s NULLS LAST) AS sk_status, s AS descricao_status
 FROM (SELECT DISTINCT status_entrega AS s FROM clean)
 """
 
-ENRICH_BRL_SQL = f"""WITH {_KEPT}, {_CRM_CLEAN}
+ENRICH_BRL_SQL = f"""WITH {KEPT_CTE}, {_CRM_CLEAN}
 SELECT c.id_transacao, c.id_cliente, c.data_envio, c.status_entrega, m.nome_completo, m.regiao_estado,
   m.categoria_conta, CAST(c.valor_frete_usd * 5.20 AS DECIMAL(18,5)) AS valor_frete_brl
 FROM clean c LEFT JOIN crm_clean m ON c.id_cliente = m.cliente_id
 """
 
-WAREHOUSE_FACT_SQL = f"WITH {_KEPT}, {_STAR}\nSELECT * FROM fato"
+WAREHOUSE_FACT_SQL = f"WITH {KEPT_CTE}, {STAR_CTE}\nSELECT * FROM fato"
 
-FREIGHT_BY_STATE_SQL = f"""WITH {_KEPT}, {_STAR}
+FREIGHT_BY_STATE_SQL = f"""WITH {KEPT_CTE}, {STAR_CTE}
 SELECT d.regiao_estado AS estado, CAST(ROUND(SUM(f.valor_frete_brl), 2) AS DOUBLE) AS total_frete_brl
 FROM fato f JOIN dim_cliente d ON f.sk_cliente = d.sk_cliente GROUP BY d.regiao_estado
 """
 
-STATUS_SHARE_SQL = f"""WITH {_KEPT}, {_STAR},
+STATUS_SHARE_SQL = f"""WITH {KEPT_CTE}, {STAR_CTE},
 g AS (SELECT substr(CAST(f.sk_tempo AS VARCHAR), 1, 4) || '-' || substr(CAST(f.sk_tempo AS VARCHAR), 5, 2) AS mes,
         s.descricao_status AS status_entrega, COUNT(*) AS quantidade_envios
       FROM fato f JOIN dim_status s ON f.sk_status = s.sk_status GROUP BY 1, 2)
@@ -740,7 +744,7 @@ SELECT mes, status_entrega, quantidade_envios,
 FROM g
 """
 
-FREIGHT_OUTLIERS_SQL = f"""WITH {_KEPT}, {_STAR},
+FREIGHT_OUTLIERS_SQL = f"""WITH {KEPT_CTE}, {STAR_CTE},
 f AS (SELECT f.nk_transacao, d.nk_cliente, d.regiao_estado AS estado, f.valor_frete_brl,
         substr(CAST(f.sk_tempo AS VARCHAR), 1, 4) || '-' || substr(CAST(f.sk_tempo AS VARCHAR), 5, 2) AS mes
       FROM fato f JOIN dim_cliente d ON f.sk_cliente = d.sk_cliente WHERE f.valor_frete_brl > 0),
@@ -753,7 +757,7 @@ SELECT nk_transacao, nk_cliente, estado, mes, valor_frete_brl, q1_brl, q3_brl, l
 FROM l WHERE CAST(valor_frete_brl AS DOUBLE) > limite_brl
 """
 
-FACT_LOSS_SQL = f"""WITH {_KEPT}
+FACT_LOSS_SQL = f"""WITH {KEPT_CTE}
 SELECT motivo, COUNT(*) AS linhas FROM (
   SELECT CASE WHEN m.cliente_id IS NULL THEN 'unknown_customer'
               WHEN c.data_envio IS NULL THEN 'null_date'

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.plans.compressor import (
@@ -80,13 +80,13 @@ def reading_stream(
     return reader.parquet(source)
 
 
-def table_stream_path(base_dir: str) -> str:
-    """Path of the readings table for a stream, whether it is one file or a folder of part files.
+def table_stream_path(base_dir: str, table: str = SOURCE) -> str:
+    """Path of a source table for a stream, whether it is one file or a folder of part files.
 
     A stream takes a single file only from a pattern, so the last letter is
     written as one; it matches nothing else.
     """
-    path = table_path(base_dir, SOURCE)
+    path = table_path(base_dir, table)
     return f"{path[:-1]}[{path[-1]}]"
 
 
@@ -100,7 +100,8 @@ def scored_view(readings: DataFrame, models: RegimeModels) -> DataFrame:
     )
 
 
-def _trigger(writer, every: str | None):
+def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
+    """``writer`` run every ``every``; None drains what is there and stops."""
     return writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
 
 
@@ -123,7 +124,7 @@ def start_scoring(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _trigger(writer, every).start()
+    return with_trigger(writer, every).start()
 
 
 def read_scores(spark: SparkSession, sink: str) -> DataFrame:
@@ -215,7 +216,7 @@ def start_latest(
     models = load_models(spark, model_store)
     writer = latest_view(scored_view(reading_stream(spark, source, files_per_batch, pattern), models)).writeStream
     writer = writer.format("parquet").option("path", sink) if sink else writer.format("noop")
-    return _trigger(writer.option("checkpointLocation", checkpoint).outputMode("append"), every).start()
+    return with_trigger(writer.option("checkpointLocation", checkpoint).outputMode("append"), every).start()
 
 
 def read_latest(spark: SparkSession, checkpoint: str) -> DataFrame:
