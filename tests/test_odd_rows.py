@@ -7,6 +7,7 @@ import pytest
 from sqlcheck import assert_same_rows
 
 from tessera.plans import compressor, forecasting, intake, sales, scorecard
+from tessera.streaming import shipments as shipment_stream
 
 CASES = [
     (compressor.compressor_regime_routing, compressor.ROUTING_SQL),
@@ -19,6 +20,7 @@ CASES = [
     (sales.sales_fact_loss_audit, sales.FACT_LOSS_SQL),
     (intake.positive_integer_records, intake.POSITIVE_INTEGERS_SQL),
     (intake.record_cleaning_audit, intake.CLEANING_AUDIT_SQL),
+    (shipment_stream.shipment_stream_intake, shipment_stream.STREAM_INTAKE_SQL),
     (scorecard.scorecard_confusion, scorecard.CONFUSION_SQL),
     (scorecard.scorecard_cost_curve, scorecard.COST_CURVE_SQL),
 ]
