@@ -1,5 +1,5 @@
-"""Feature preparation: stratified splits, standardisation, proxy and trailing
-features, and alignment of inputs to a model's training order.
+"""Feature preparation: stratified splits, standardisation, proxy features,
+and alignment of inputs to a model's training order.
 
 The split is exact and repeatable: rows are ordered inside their class by a
 hash of (seed, id), numbered without gaps by a distributed numbering (no
@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import surrogate_key
@@ -103,53 +103,3 @@ def align_features(df: DataFrame, names: Sequence[str]) -> DataFrame:
         for n in names
     ]
     return df.select(*[c for c in df.columns if c not in set(names)], *cols)
-
-
-def trailing_features(
-    df: DataFrame,
-    key: str,
-    ts: str,
-    signals: Sequence[str],
-    days: int = 7,
-) -> DataFrame:
-    """Per row and signal over [ts - days, ts] of the same key: mean, sample
-    deviation (0 for one value); adds ``<s>__media`` and ``<s>__std``.
-
-    A window is the part of the row's bucket up to the row and the part of the
-    bucket before it from the window start.  Count, mean and variance of each
-    come from running frames, which Spark evaluates incrementally, and are
-    combined without subtracting sums, so large steady values keep their digits.
-
-    A hot key is split by time: rows are grouped in ``days``-wide buckets,
-    each bucket also receives the previous bucket's rows as context, and the
-    windows run per (key, bucket).  No task holds more than two buckets of
-    one key.
-    """
-    width = days * 86400 * 1_000_000
-    base = df.withColumn("__us", F.unix_micros(F.col(ts))).withColumn(
-        "__bucket", F.floor(F.col("__us") / width).cast("long")
-    )
-    own = base.withColumn("__own", F.lit(True))
-    context = base.withColumn("__bucket", F.col("__bucket") + 1).withColumn("__own", F.lit(False))
-    both = own.unionByName(context)
-    ordered = Window.partitionBy(key, "__bucket")
-    upto = ordered.orderBy("__us").rangeBetween(Window.unboundedPreceding, 0)
-    since = ordered.orderBy(F.desc("__us")).rangeBetween(Window.unboundedPreceding, width)
-    stats = {}
-    for s in signals:
-        value = F.col(s).cast("double")
-        base = F.coalesce(F.min(value).over(ordered), F.lit(0.0))
-        x = value - base  # small numbers, and zeros for a steady signal
-
-        def part(own: bool, frame: WindowSpec) -> tuple[Column, Column, Column]:
-            mine = F.when(F.col("__own") == own, x)
-            return (F.count(mine).over(frame), F.coalesce(F.avg(mine).over(frame), F.lit(0.0)),
-                    F.coalesce(F.var_pop(mine).over(frame), F.lit(0.0)))
-
-        (n1, m1, v1), (n2, m2, v2) = part(True, upto), part(False, since)
-        n = n1 + n2
-        apart = (m1 - m2) * (m1 - m2) * n1 * n2 / n
-        stats[f"{s}__media"] = F.when(n > 0, base + (n1 * m1 + n2 * m2) / n)
-        stats[f"{s}__std"] = F.when(n == 1, F.lit(0.0)).when(n > 1, F.sqrt((n1 * v1 + n2 * v2 + apart) / (n - 1)))
-    out = both.withColumns(stats).where(F.col("__own"))
-    return out.drop("__us", "__bucket", "__own")

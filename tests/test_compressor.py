@@ -10,7 +10,8 @@ from sqlcheck import assert_same_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators.features import proxy_features, trailing_features
+from tessera.operators.features import proxy_features
+from tessera.operators.trailing import trailing_features
 from tessera.plans import compressor as cp
 from tessera.streaming import compressor as st
 
@@ -29,7 +30,8 @@ def test_proxy_features(spark):
     assert tuple(rows[1]) == (0.0, 0.0, 0.0, 0.0)
 
 
-def test_trailing_window_equals_brute_force(spark):
+@pytest.mark.parametrize("parts", [1, 7, 48])
+def test_trailing_window_equals_brute_force(spark, parts):
     # Made-up readings: one hot device, repeated timestamps, nulls, exact 7-day edges.
     t0 = datetime(2026, 5, 1)
     rows, rid = [], 0
@@ -40,7 +42,8 @@ def test_trailing_window_equals_brute_force(spark):
         rid += 1
         rows.append((rid, 2, ts, v))
     df = spark.createDataFrame(rows, "reading_id BIGINT, device_id BIGINT, ts TIMESTAMP, v DOUBLE")
-    got = {r.reading_id: (r.v__media, r.v__std) for r in trailing_features(df, "device_id", "ts", ["v"]).collect()}
+    got = {r.reading_id: (r.v__media, r.v__std) for r in trailing_features(df, "device_id", "ts", ["v"], parts=parts).collect()}
+    assert len(got) == len(rows)
     for rid_, dev, ts, _ in rows:
         window = [v for (_, d2, t2, v) in rows if d2 == dev and ts - timedelta(days=7) <= t2 <= ts and v is not None]
         mean, std = got[rid_]
