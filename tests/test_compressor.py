@@ -6,7 +6,7 @@ import math
 from datetime import datetime, timedelta
 
 import pytest
-from sqlcheck import assert_same_rows
+from sqlcheck import assert_same_rows, duckdb_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -55,6 +55,21 @@ def test_trailing_window_equals_brute_force(spark, parts):
         assert mean == pytest.approx(m) and std == pytest.approx(s)
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_trailing_statistics_match_sql(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    names, expected = duckdb_rows(cp.TRAILING_SQL, folder)
+    result = cp.compressor_trailing_features(spark, folder)
+    assert result.columns == names
+    by_signal = lambda rows: {(r[0], r[3]): r for r in rows}
+    got, want = by_signal(result.collect()), by_signal(expected)
+    assert len(expected) == len(want) and got.keys() == want.keys()
+    for key, row in want.items():
+        assert got[key][1] == row[1]
+        for a, b in zip(got[key][4:], row[4:]):
+            assert a is b is None or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6), (key, got[key], row)
+
+
 def test_routing_and_latest_five_match_sql(spark, sf001):
     assert_same_rows(cp.compressor_regime_routing(spark, sf001), cp.ROUTING_SQL, sf001)
     assert_same_rows(cp.compressor_latest_five(spark, sf001), cp.LATEST_FIVE_SQL, sf001)
