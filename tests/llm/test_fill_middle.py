@@ -40,6 +40,12 @@ def test_rearranged_texts_equal_plain_version_and_are_restored(spark):
     assert fill_middle.fill_in_middle(table.limit(0)).count() == 0
 
 
+def test_restoring_searches_no_text_for_a_pattern(spark, tmp_path):
+    spark.createDataFrame([(1, "a\nb\n")], "doc_id LONG, text STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    plan = queries.middles_to_fill(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert "substring_index(" in plan and "split(" not in plan
+
+
 def test_line_ends_are_found_in_any_memory():
     rng = np.random.default_rng(0)
     for size in (0, 1, 7, 8, 9, 64, 1000):
