@@ -10,6 +10,7 @@ from sqlcheck import assert_same_rows, duckdb_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.operators import trailing
 from tessera.operators.features import proxy_features
 from tessera.operators.trailing import trailing_features
 from tessera.plans import compressor as cp
@@ -55,6 +56,17 @@ def test_trailing_window_equals_brute_force(spark, parts):
         assert mean == pytest.approx(m) and std == pytest.approx(s)
 
 
+def test_trailing_windows_of_many_units_in_few_groups(spark, monkeypatch):
+    # Made-up readings: thirty units and one without a number, each with a single value of its own.
+    monkeypatch.setattr(trailing, "GROUPS_PER_PARTITION", 1)
+    t0 = datetime(2026, 5, 1)
+    rows = [(d or None, t0 + timedelta(hours=31 * k), float(d)) for d in range(31) for k in range(12)]
+    df = spark.createDataFrame(rows, "device_id BIGINT, ts TIMESTAMP, v DOUBLE").cache()
+    got = trailing_features(df, "device_id", "ts", ["v"]).collect()
+    assert sorted((r.device_id or 0, r.ts) for r in got) == sorted((d or 0, ts) for d, ts, _ in rows)
+    assert all(r.v == r.v__media == (r.device_id or 0) and r.v__std == 0 for r in got)
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_trailing_statistics_match_sql(spark, data_root, tables):
     folder = f"{data_root}/{tables}"
