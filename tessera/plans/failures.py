@@ -63,6 +63,11 @@ class FailureJob:
         scored = self.model.score(test.select("id", LABEL, *FAILURE_SENSORS))
         return scored.select("id", LABEL, "score", argmax_class(F.col("score")).alias("previsao"))
 
+    @cached_property
+    def test_scores(self) -> DataFrame:
+        """The scores of the test rows, computed once for all metrics."""
+        return checkpointed(self.scores())
+
     @cached_property
     def unseen_scores(self) -> DataFrame:
         """id, falha and score of each training row by the trees that never saw it; null where every tree did."""
@@ -77,7 +82,7 @@ class FailureJob:
         )
 
     def metrics(self) -> DataFrame:
-        scores = checkpointed(self.scores())
+        scores = self.test_scores
         pred = scores.withColumn("__pred", apply_threshold(F.col("score"), 0.5))
         ratios = binary_metrics(confusion(pred, LABEL, "__pred")).first().asDict()
         auc = roc_auc(scores, LABEL, "score").first()["auc"]
@@ -91,7 +96,7 @@ class FailureJob:
         """The cheapest threshold by the training rows' unseen scores, and what it costs on the test rows."""
         chosen = best_threshold(cost_curve(self.unseen_scores, LABEL, "score")).first()
         cost = F.col("custo")
-        measured = cost_curve(self.scores(), LABEL, "score").agg(
+        measured = cost_curve(self.test_scores, LABEL, "score").agg(
             F.max(F.when(F.col("limiar") == chosen["melhor_limiar"], cost)).alias("custo"),
             F.max(F.when(F.col("passo") == 50, cost)).alias("custo_padrao"), F.min(cost).alias("menor_custo"),
         )

@@ -173,3 +173,13 @@ def test_failure_out_of_bag_accuracy_covers_the_training_part(spark, sf0001):
 def test_failure_out_of_bag_accuracy_of_an_empty_table(spark, sf0001, scratch):
     failures.read_failures(spark, sf0001).limit(0).write.parquet(f"{scratch}/falhas_equipamento.parquet")
     assert tuple(failures.failure_oob_accuracy(spark, scratch).first()) == (0, 0, None)
+
+
+def test_failure_test_rows_are_scored_once_for_all_results(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(failures, "TREES", 4)
+    runs, score = [], md.BaggedForest.score
+    monkeypatch.setattr(md.BaggedForest, "score", lambda forest, df: runs.append(df) or score(forest, df))
+    job = failures.FailureJob(spark, sf0001)
+    job.metrics()
+    assert job.validated_threshold().count() == 1
+    assert len(runs) == 1
