@@ -141,12 +141,21 @@ def _poisson_one(u: Column, max_k: int = 20) -> Column:
     return expr
 
 
-def bootstrap_count(id_col: str, bag: Column | int, seed: int) -> Column:
-    """How many times row ``id`` is drawn for ``bag``: Poisson(1) from a hash."""
+def _draw(id_col: str, bag: Column | int, seed: int) -> Column:
+    """A number in [0, 1) from a hash of row and bag."""
     b = bag if isinstance(bag, Column) else F.lit(bag)
     h = F.xxhash64(F.lit(seed), b, F.col(id_col))
-    u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
-    return _poisson_one(u)
+    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+
+
+def bootstrap_count(id_col: str, bag: Column | int, seed: int) -> Column:
+    """How many times row ``id`` is drawn for ``bag``: Poisson(1) from a hash."""
+    return _poisson_one(_draw(id_col, bag, seed))
+
+
+def never_drawn(id_col: str, bag: Column | int, seed: int) -> Column:
+    """Whether ``bootstrap_count`` is 0, at the cost of one comparison."""
+    return _draw(id_col, bag, seed) < F.lit(math.exp(-1.0))
 
 
 @dataclass
@@ -223,7 +232,7 @@ class BaggedForest:
 
     def score_unseen(self, train: DataFrame) -> DataFrame:
         """The training rows plus ``score`` by the trees that never saw them, null where every tree did."""
-        return self._mean(train, lambda b: bootstrap_count(self.key, b, self.seed) == 0)
+        return self._mean(train, lambda b: never_drawn(self.key, b, self.seed))
 
     def importances(self) -> list[tuple[str, float]]:
         """(feature, impurity importance) pairs; the importances sum to 1."""
@@ -244,8 +253,11 @@ class BaggedForest:
 
 
 def unseen_accuracy(scored: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """``avaliados`` rows with a score and the share whose class (1 when it exceeds 0.5) is right, per ``by`` group."""
+    """``avaliados`` rows with a score and the share whose class (1 when it exceeds 0.5) is right, per ``by`` group.
+
+    Rows without a score are passed over by the aggregates: a filter would
+    make Spark score every row twice.
+    """
     right = ((F.col("score") > 0.5).cast("int") == F.col(label)).cast("double")
-    return scored.where(F.col("score").isNotNull()).groupBy(*by).agg(
-        F.count(F.lit(1)).alias("avaliados"), F.avg(right).alias("oob_acuracia")
-    )
+    found = scored.groupBy(*by).agg(F.count("score").alias("avaliados"), F.avg(right).alias("oob_acuracia"))
+    return found.where("avaliados > 0") if by else found

@@ -183,3 +183,13 @@ def test_failure_test_rows_are_scored_once_for_all_results(spark, sf0001, monkey
     job.metrics()
     assert job.validated_threshold().count() == 1
     assert len(runs) == 1
+
+
+def test_unseen_rows_are_found_and_counted_without_a_filter(spark):
+    draws = spark.range(3000).select((md.bootstrap_count("id", 3, 42) == 0).alias("a"), md.never_drawn("id", 3, 42).alias("b"))
+    assert draws.where("a").count() > 900 and draws.where("a != b").count() == 0
+    scored = spark.createDataFrame([("x", 1, 0.9), ("x", 0, 0.9), ("x", 1, None), ("y", 1, None)], "g STRING, label INT, score DOUBLE")
+    assert [tuple(r) for r in md.unseen_accuracy(scored, "label", by=["g"]).collect()] == [("x", 2, 0.5)]
+    whole = md.unseen_accuracy(scored, "label")
+    assert tuple(whole.first()) == (2, 0.5)
+    assert "Filter" not in whole._jdf.queryExecution().analyzed().toString()
