@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import balanced_weights
+from tessera.operators.deep_forest import DeepForest
 from tessera.operators.evaluate import (
     apply_threshold,
     argmax_class,
@@ -21,7 +22,7 @@ from tessera.operators.evaluate import (
     roc_auc,
 )
 from tessera.operators.features import fit_scaler, scale, stratified_split
-from tessera.operators.models import BaggedForest, unseen_accuracy, with_class_weights
+from tessera.operators.models import unseen_accuracy
 from tessera.session import checkpointed
 from tessera.sources.tables import FAILURE_SENSORS, read_table
 
@@ -53,10 +54,9 @@ class FailureJob:
         return checkpointed(scale(self.split.where(~F.col("teste")), self.stats))
 
     @cached_property
-    def model(self) -> BaggedForest:
+    def model(self) -> DeepForest:
         """100 trees as deep as allowed, with balanced class weights."""
-        weighted = with_class_weights(self.train, LABEL)
-        return BaggedForest.fit(weighted, "id", FAILURE_SENSORS, LABEL, TREES, None, "__weight", SEED)
+        return DeepForest.fit(self.train, "id", FAILURE_SENSORS, LABEL, TREES, balanced=True, seed=SEED)
 
     def scores(self) -> DataFrame:
         test = scale(self.split.where(F.col("teste")), self.stats)
